@@ -104,3 +104,20 @@ def with_carried(df: DataFrame, by: Sequence[str], order: Sequence[str],
     joined = _key_join(local, summary, by)
     outs = [F.coalesce(F.col(f"_l_{name}.v"), F.col(f"_c_{name}.v")).alias(name) for name in targets]
     return joined.select(*df.columns, *outs)
+
+
+def with_row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
+    """Number rows 1, 2, ... within ``by`` in ``order`` without gaps.
+
+    ``df`` must come from :func:`split_ordered`.  Each segment numbers its
+    rows locally; segment sizes (one small row per key and segment) give the
+    offset of every segment.  Rows that tie on the whole ordering key fall in
+    one segment and take consecutive numbers in either order.
+    """
+    window = _segment_window(by, order)
+    local = df.withColumn("_local_no", F.row_number().over(window))
+    sizes = local.groupBy(*by, SEGMENT).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*by).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, SEGMENT, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = _key_join(local, offsets, by)
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local_no")).cast("long").alias(name))

@@ -34,7 +34,7 @@ def partition_dir(path: str, values: dict) -> str:
     return path.rstrip("/") + "/" + "/".join(f"{k}={v}" for k, v in values.items())
 
 
-def replace_partition(spark: SparkSession, df: DataFrame, path: str, values: dict) -> None:
+def replace_partition(df: DataFrame, path: str, values: dict) -> None:
     """Replace one partition of a table, leaving it empty when ``df`` has no rows.
 
     The rows are written straight into the partition's own folder (the

@@ -117,3 +117,20 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
             .option("basePath", path)
             .parquet(path)
             .select(*cols))
+
+
+# The calendar is a handful of rows; refuse anything that is not a small table.
+MAX_CALENDAR_ROWS = 1000
+
+
+def calendar(spark: SparkSession, root: str) -> dict:
+    """Election calendar ``{round_no: election_day}`` from the ``election_rounds`` table.
+
+    It is turned into literals of the day-to-round expression, so the table is
+    read once on the driver; its size is checked first.
+    """
+    rows = election_rounds(spark, root).where("round_no IS NOT NULL AND election_day IS NOT NULL") \
+        .limit(MAX_CALENDAR_ROWS + 1).collect()
+    if len(rows) > MAX_CALENDAR_ROWS:
+        raise ValueError(f"election_rounds has more than {MAX_CALENDAR_ROWS} rows")
+    return {int(r["round_no"]): r["election_day"] for r in rows}
