@@ -106,18 +106,33 @@ def with_carried(df: DataFrame, by: Sequence[str], order: Sequence[str],
     return joined.select(*df.columns, *outs)
 
 
+def with_running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str],
+                      sums: Mapping[str, Column]) -> DataFrame:
+    """Add running totals: for each name, the sum of its expression over rows up to and including this one.
+
+    ``df`` must come from :func:`split_ordered`.  Each segment sums locally;
+    segment totals (one small row per key and segment) give the offsets.
+    Rows that tie on the whole ordering key fall in one segment and are summed
+    in either order.
+    """
+    window = _segment_window(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df
+    for name, expr in sums.items():
+        local = local.withColumn(f"_v_{name}", expr.cast("long"))
+        local = local.withColumn(f"_r_{name}", F.sum(F.col(f"_v_{name}")).over(window))
+    totals = local.groupBy(*by, SEGMENT).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
+    before = Window.partitionBy(*by).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, SEGMENT, *[
+        F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums])
+    joined = _key_join(local, offsets, by)
+    return joined.select(*df.columns, *[
+        (F.col(f"_o_{n}") + F.coalesce(F.col(f"_r_{n}"), F.lit(0))).cast("long").alias(n) for n in sums])
+
+
 def with_row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
     """Number rows 1, 2, ... within ``by`` in ``order`` without gaps.
 
-    ``df`` must come from :func:`split_ordered`.  Each segment numbers its
-    rows locally; segment sizes (one small row per key and segment) give the
-    offset of every segment.  Rows that tie on the whole ordering key fall in
-    one segment and take consecutive numbers in either order.
+    ``df`` must come from :func:`split_ordered`.  Identical ordering keys take
+    consecutive numbers in either order.
     """
-    window = _segment_window(by, order)
-    local = df.withColumn("_local_no", F.row_number().over(window))
-    sizes = local.groupBy(*by, SEGMENT).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*by, SEGMENT, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = _key_join(local, offsets, by)
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_local_no")).cast("long").alias(name))
+    return with_running_sums(df, by, order, {name: F.lit(1)})
