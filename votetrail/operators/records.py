@@ -47,6 +47,17 @@ def is_vote_marker(event: Column, message: Column) -> Column:
     return (event == F.lit(VOTE_EVENT)) & (message == F.lit(VOTE_MESSAGE))
 
 
+def _computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add ``columns`` through a one-row generator, so each is evaluated exactly once per row.
+
+    Catalyst inlines projected expressions into later filters and projections;
+    for the regular-expression parsing below that would repeat the costliest
+    work for every reference.  A generator's output cannot be inlined.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def classify_lines(lines: DataFrame, calendar: Mapping[int, dt.date]) -> DataFrame:
     """Judge every raw line; one output row per input row.
 
@@ -55,15 +66,16 @@ def classify_lines(lines: DataFrame, calendar: Mapping[int, dt.date]) -> DataFra
     trimmed text fields and ``is_vote``.
     """
     text = latin9_decode(F.col("line"))
-    staged = lines.withColumn("text", text).withColumn("_fields", split_fields(F.col("text")))
-    n_fields = F.size(F.col("_fields"))
-    six = n_fields == 6
-    ts = F.when(six, parse_record_time(F.col("_fields")[0]))
-    staged = staged.withColumn("n_fields", n_fields.cast("int")).withColumn("ts", ts)
+    staged = _computed_once(lines, {"text": text})
+    staged = _computed_once(staged, {"_fields": split_fields(F.col("text"))})
+    six = F.size(F.col("_fields")) == 6
+    parsed = {"n_fields": F.size(F.col("_fields")).cast("int"),
+              "ts": F.when(six, parse_record_time(F.col("_fields")[0]))}
+    for i, name in enumerate(TEXT_FIELDS, start=1):
+        parsed[name] = F.when(six, trim_field(F.col("_fields")[i]))
+    staged = _computed_once(staged, parsed)
     staged = staged.withColumn("day", F.to_date(F.col("ts")))
     staged = staged.withColumn("_round", round_of_day(F.col("day"), calendar))
-    for i, name in enumerate(TEXT_FIELDS, start=1):
-        staged = staged.withColumn(name, F.when(six, trim_field(F.col("_fields")[i])))
     too_wide = None
     for name in TEXT_FIELDS:
         over = F.length(F.col(name)) > F.lit(FIELD_WIDTHS[name])

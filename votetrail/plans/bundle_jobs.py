@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +21,6 @@ ACTION_ARCHIVE = "archive"
 ACTION_REJECT = "reject"
 
 
-def _opens_as_zip(payload: pd.Series) -> pd.Series:
-    return payload.map(A.opens_as_zip)
-
-
 def distinct_members(members: DataFrame) -> DataFrame:
     """One copy of each ``(region, member)``: later deliveries of the same file are copies."""
     return members.dropDuplicates(["region", "member"])
@@ -37,7 +32,7 @@ def member_listing(members: DataFrame) -> DataFrame:
                .select("region", "member", "size_bytes", F.lit(ACTION_SKIP).alias("action")))
     opened = (members.where(~A.is_skipped("member"))
               .select("region", "member", "size_bytes",
-                      F.when(F.pandas_udf(_opens_as_zip, "boolean")(F.col("payload")), F.lit(ACTION_ARCHIVE))
+                      F.when(F.pandas_udf(A.opens_as_zip_series, "boolean")(F.col("payload")), F.lit(ACTION_ARCHIVE))
                       .otherwise(F.lit(ACTION_REJECT)).alias("action")))
     return skipped.unionByName(opened)
 
@@ -87,6 +82,18 @@ def bundle_inventory(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("logs", F.lit(0)).cast("long").alias("logs"), "last_received"))
 
 
+def staged_expansion(spark: SparkSession, root: str, out_dir: str, region: str | None = None) -> DataFrame:
+    """Expand the bundles once and keep the logs found in ``out_dir/expanded``.
+
+    The expansion is the only Python step of the import; writing its output to
+    the shared folder lets the table, the rejects and the counts read it
+    instead of opening every archive again, and cuts the lineage there.
+    """
+    path = f"{out_dir}/expanded"
+    expanded(spark, root, region).write.mode("overwrite").parquet(path)
+    return spark.read.schema(A.EXPANDED_SCHEMA).parquet(path)
+
+
 def bundle_outputs(exp: DataFrame, cal: dict) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Numbered log table rows, all rejects and per-log counts of one expansion."""
     lines = A.log_lines_of(logs_of(exp))
@@ -115,7 +122,7 @@ def ingest_bundles(spark: SparkSession, root: str, out_dir: str | None = None) -
     below ``out_dir``, and returns the log table.
     """
     out_dir = out_dir or shared_dir(spark, "ingest_bundles")
-    table, rejects, counts = bundle_outputs(expanded(spark, root), calendar(spark, root))
+    table, rejects, counts = bundle_outputs(staged_expansion(spark, root, out_dir), calendar(spark, root))
     sinks.write_partitioned(table, f"{out_dir}/log_table", sort_cols=("is_vote", "source", "ts"))
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
     counts.write.mode("overwrite").parquet(f"{out_dir}/log_counts")
@@ -134,7 +141,7 @@ def ingest_region_round(spark: SparkSession, root: str, region: str = "SP", roun
     validate_round(round_no)
     out_dir = out_dir or shared_dir(spark, "ingest_region_round")
     cal = {k: v for k, v in calendar(spark, root).items() if k == round_no}
-    table, rejects, _ = bundle_outputs(expanded(spark, root, region), cal)
+    table, rejects, _ = bundle_outputs(staged_expansion(spark, root, out_dir, region), cal)
     sinks.replace_partition(table, f"{out_dir}/log_table", {"region": region, "round_no": round_no})
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/region={region}/round_no={round_no}")
     return read_log_table(spark, f"{out_dir}/log_table")

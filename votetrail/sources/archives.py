@@ -14,16 +14,22 @@ directory reads completely yields no log and one ``archive`` reject row.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from votetrail.constants import LOG_SUFFIX, SKIP_SUFFIXES
 
+# The functions below run in Python workers; shipping them by value means
+# executors need no copy of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Nesting deeper than this is treated as a damaged archive.
 MAX_DEPTH = 32
 
@@ -70,6 +76,11 @@ def opens_as_zip(data: bytes) -> bool:
     return _open_zip(bytes(data)) is not None
 
 
+def opens_as_zip_series(payload: pd.Series) -> pd.Series:
+    """Vectorised :func:`opens_as_zip` for a pandas UDF."""
+    return payload.map(opens_as_zip)
+
+
 def walk_archive(chain: list[str], data: bytes, depth: int = 0):
     """Yield ``(kind, chain, log_file, content, depth)`` for one archive and everything inside it.
 
