@@ -134,7 +134,7 @@ def test_ingest_bundles(spark, scale, tmp_path):
     table = BJ.ingest_bundles(spark, data_dir(scale), str(tmp_path / "out"))
     cols = ["ts", "level", "contest", "event", "message", "hash", "is_vote", "source", "region", "round_no"]
     assert_same_rows(rows_of_spark(table, cols), expected, "ingest_bundles")
-    assert table.select("region", "round_no", "id").distinct().count() == table.count()
+    assert table.select("id").distinct().count() == table.count()
     one = BJ.ingest_region_round(spark, data_dir(scale), "SP", 2, str(tmp_path / "one"))
     exp_one = [e for e in expected if e[8] == "SP" and e[9] == 2]
     assert_same_rows(rows_of_spark(one, cols), exp_one, "ingest_region_round")

@@ -47,9 +47,8 @@ def test_log_table_rows(spark, judged):
     cols = ["ts", "level", "contest", "event", "message", "hash", "is_vote", "source", "region", "round_no"]
     exp = [tuple(r["_j"][c] if c in r["_j"] else r[c] for c in cols) for r in rows if r["_j"]["status"] == "accepted"]
     assert_same_rows(rows_of_spark(df, cols), exp, "log table")
-    ids = df.groupBy("region", "round_no").agg({"id": "max", "*": "count"}).collect()
-    for r in ids:
-        assert r["max(id)"] == r["count(1)"]
+    ids = df.agg({"id": "max", "*": "count"}).collect()[0]
+    assert ids["max(id)"] == ids["count(1)"] == df.select("id").distinct().count()
 
 
 def test_record_ids(spark, judged):

@@ -115,6 +115,14 @@ def number_records(accepted: DataFrame, by: Sequence[str] = ("region", "round_no
     return with_row_numbers(seg, by, (*order, "_copy"), name="id").drop(SEGMENT, "_copy")
 
 
+def number_table_rows(accepted: DataFrame) -> DataFrame:
+    """Add ``id`` unique over the whole log table: 1, 2, ... in region, round and load order.
+
+    Within each machine ids ascend in load order (file, then line).
+    """
+    return number_records(accepted, by=(), order=("region", "round_no", "member", "log_file", "line_no"))
+
+
 def log_table_rows(numbered: DataFrame) -> DataFrame:
     """Project numbered accepted lines to the log table's columns."""
     return numbered.select(

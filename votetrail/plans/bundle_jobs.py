@@ -98,7 +98,7 @@ def bundle_outputs(exp: DataFrame, cal: dict) -> tuple[DataFrame, DataFrame, Dat
     """Numbered log table rows, all rejects and per-log counts of one expansion."""
     lines = A.log_lines_of(logs_of(exp))
     judged = R.classify_lines(lines, cal)
-    table = R.log_table_rows(R.number_records(R.accepted_rows(judged)))
+    table = R.log_table_rows(R.number_table_rows(R.accepted_rows(judged)))
     archive_rej = (exp.where(F.col("kind") == A.KIND_REJECT)
                    .select("region", "source", "member", F.lit(None).cast("string").alias("log_file"),
                            F.lit(None).cast("long").alias("line_no"), F.lit(None).cast("string").alias("line"),
@@ -151,8 +151,9 @@ def ingest_then_analyse(spark: SparkSession, root: str, out_dir: str | None = No
                         seconds: int = DEFAULT_BURST_SECONDS, min_run: int = DEFAULT_BURST_MIN_RUN) -> DataFrame:
     """Import all bundles, then write gap histograms and burst reports of every region and round.
 
-    Ids are assigned in member, log file and line order, so ordering votes by
-    time then id breaks equal times by load position.  Returns the burst rows.
+    Ids ascend in member, log file and line order within each region and
+    round, so ordering votes by time then id breaks equal times by load
+    position.  Returns the burst rows.
     """
     out_dir = out_dir or shared_dir(spark, "ingest_then_analyse")
     table = ingest_bundles(spark, root, out_dir)

@@ -27,11 +27,11 @@ def classified(spark: SparkSession, root: str, region: str | None = None) -> Dat
 
 def log_table_from_lines(spark: SparkSession, root: str, region: str | None = None,
                          round_no: int | None = None) -> DataFrame:
-    """Accepted lines as numbered log table rows (ids 1.. per region and round, load order)."""
+    """Accepted lines as log table rows with ids unique over the table, ascending in load order."""
     accepted = R.accepted_rows(classified(spark, root, region))
     if round_no is not None:
         accepted = accepted.where(F.col("round_no") == validate_round(round_no))
-    return R.log_table_rows(R.number_records(accepted))
+    return R.log_table_rows(R.number_table_rows(accepted))
 
 
 def ingest_log_lines(spark: SparkSession, root: str, table_dir: str | None = None,
