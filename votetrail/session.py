@@ -31,6 +31,18 @@ def build_session(master: str | None = None, app_name: str = "votetrail",
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, setting a temporary one only in local mode when none is set."""
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        base = tempfile.mkdtemp(prefix="votetrail-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir() or base
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder below the cluster's shared checkpoint folder.
 
@@ -39,14 +51,7 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     setting is absent and Spark runs in local mode, a temporary folder is set as
     the checkpoint folder; on a cluster the setting is required.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="votetrail-")
-        spark.sparkContext.setCheckpointDir(base)
+    base = ensure_checkpoint_dir(spark)
     path = "/".join([base.rstrip("/"), *parts, uuid.uuid4().hex])
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
