@@ -138,3 +138,23 @@ def test_ingest_bundles(spark, scale, tmp_path):
     one = BJ.ingest_region_round(spark, data_dir(scale), "SP", 2, str(tmp_path / "one"))
     exp_one = [e for e in expected if e[8] == "SP" and e[9] == 2]
     assert_same_rows(rows_of_spark(one, cols), exp_one, "ingest_region_round")
+
+
+def test_incremental_and_resume(spark, tmp_path):
+    root = data_dir("sf0.01")
+    cols = ["ts", "level", "contest", "event", "message", "hash", "is_vote", "source", "region", "round_no"]
+    whole = rows_of_spark(BJ.ingest_bundles(spark, root, str(tmp_path / "whole")), cols)
+    inc = BJ.incremental_bundle_ingest(spark, root, str(tmp_path / "inc"))
+    assert_same_rows(rows_of_spark(inc, cols), whole, "incremental")
+    assert inc.select("id").distinct().count() == inc.count()
+    out = str(tmp_path / "resume")
+    first = BJ.ingest_resume(spark, root, out, chunks=6, stop_after=2)
+    assert first.count() <= len(whole)
+    # A chunk that was cut short: rows written, commit not recorded.  The rows are made up for the test.
+    partial = spark.createDataFrame([(1, "XX", 1)], "id long, region string, round_no int")
+    partial.write.mode("overwrite").partitionBy("region", "round_no").parquet(f"{out}/log_table/chunk=5")
+    again = BJ.ingest_resume(spark, root, out, chunks=6, stop_after=1)
+    final = BJ.ingest_resume(spark, root, out, chunks=6)
+    assert_same_rows(rows_of_spark(final, cols), whole, "resume")
+    assert final.select("id").distinct().count() == final.count()
+    assert again.count() <= len(whole)

@@ -14,7 +14,7 @@ from votetrail.plans.gap_reports import write_gap_histogram_csv
 from votetrail.session import shared_dir
 from votetrail.sources import archives as A
 from votetrail.sources import sinks
-from votetrail.sources.tables import bundle_members, calendar, read_log_table
+from votetrail.sources.tables import LOG_TABLE_COLUMNS, bundle_members, calendar, read_log_table
 
 ACTION_SKIP = "skip"
 ACTION_ARCHIVE = "archive"
@@ -170,3 +170,106 @@ def ingest_then_analyse(spark: SparkSession, root: str, out_dir: str | None = No
                            header_names=("uf", "id", "arquivo", "data_hora", "segundos_depois"),
                            expected_partitions=expected)
     return rows
+
+
+# Ids of rows loaded in chunks or batches: the chunk or batch number above bit 40.
+CHUNK_ID_SHIFT = 40
+
+LOG_TABLE_DDL = ("id long, ts timestamp_ntz, level string, contest string, event string, message string, "
+                 "hash string, is_vote boolean, source string, region string, round_no int")
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+LEDGER_SCHEMA = "region string, member string, received_at timestamp_ntz, batch long"
+
+
+def incremental_bundle_ingest(spark: SparkSession, root: str, out_dir: str | None = None,
+                              cutoffs: list | None = None) -> DataFrame:
+    """Load bundle files in batches of arrival time, appending to the log table.
+
+    Batch ``i`` takes the files received up to ``cutoffs[i]`` (by default the
+    end of each day on which files arrived) that are newer than the latest
+    arrival already loaded and not loaded before under the same name.  Each
+    batch appends its rows, rejects and ledger entries; ids continue after the
+    largest id in the table.  The ledger records every loaded file with its
+    arrival time, so a later call resumes after the last batch.
+    """
+    out_dir = out_dir or shared_dir(spark, "incremental_bundle_ingest")
+    members = bundle_members(spark, root)
+    cal = calendar(spark, root)
+    if cutoffs is None:
+        days = [r["d"] for r in members.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
+        cutoffs = [F.lit(d).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY") for d in days]
+    else:
+        cutoffs = [F.lit(c).cast("timestamp_ntz") for c in cutoffs]
+    table_dir, ledger_dir = f"{out_dir}/log_table", f"{out_dir}/ledger"
+    for cutoff in cutoffs:
+        ledger = _read_or_empty(spark, ledger_dir, LEDGER_SCHEMA)
+        state = ledger.agg(F.max("received_at").alias("mark"), F.max("batch").alias("batch")).collect()[0]
+        batch_no = 0 if state["batch"] is None else state["batch"] + 1
+        todo = members.where(F.col("received_at") < cutoff)
+        if state["mark"] is not None:
+            todo = todo.where(F.col("received_at") > F.lit(state["mark"]))
+        todo = distinct_members(todo.join(ledger.select("region", "member"), ["region", "member"], "left_anti"))
+        if todo.limit(1).count() == 0:
+            continue
+        stage = f"{out_dir}/expanded/batch={batch_no}"
+        A.expand_members(todo).write.mode("overwrite").parquet(stage)
+        table, rejects, _ = bundle_outputs(spark.read.schema(A.EXPANDED_SCHEMA).parquet(stage), cal)
+        offset = _read_or_empty(spark, table_dir, "id long").agg(F.max("id")).collect()[0][0] or 0
+        (table.withColumn("id", F.col("id") + F.lit(offset))
+         .write.mode("append").partitionBy("region", "round_no").parquet(table_dir))
+        rejects.write.mode("append").parquet(f"{out_dir}/rejects")
+        (todo.select("region", "member", "received_at", F.lit(batch_no).cast("long").alias("batch"))
+         .write.mode("append").parquet(ledger_dir))
+    return _read_or_empty(spark, table_dir, LOG_TABLE_DDL).select(*LOG_TABLE_COLUMNS)
+
+
+def ingest_resume(spark: SparkSession, root: str, out_dir: str | None = None, chunks: int = 16,
+                  stop_after: int | None = None) -> DataFrame:
+    """The bundle import in restartable chunks of files.
+
+    Files are assigned to ``chunks`` chunks by a hash of region and name.  A
+    chunk's table rows (``log_table/chunk=K/region=../round_no=..``) and
+    rejects (``rejects/chunk=K``) are written by overwriting the chunk's own
+    folders, and only then is the chunk recorded in ``commits``.  A rerun
+    skips recorded chunks and redoes any other chunk whole, so a stop at any
+    point (``stop_after`` stops after that many chunks, as a stop would) and a
+    restart give exactly the rows of one uninterrupted run; the returned table
+    holds committed chunks only.
+    """
+    out_dir = out_dir or shared_dir(spark, "ingest_resume")
+    cal = calendar(spark, root)
+    members = distinct_members(bundle_members(spark, root)).withColumn(
+        "_chunk", F.pmod(F.xxhash64("region", "member"), F.lit(chunks)))
+    commits = f"{out_dir}/commits"
+    done = {r["chunk"] for r in _read_or_empty(spark, commits, "members long, chunk int").select("chunk")
+            .distinct().collect()}
+    processed = 0
+    for chunk in range(chunks):
+        if chunk in done:
+            continue
+        if stop_after is not None and processed >= stop_after:
+            break
+        part = members.where(F.col("_chunk") == chunk).drop("_chunk")
+        stage = f"{out_dir}/expanded/chunk={chunk}"
+        A.expand_members(part).write.mode("overwrite").parquet(stage)
+        table, rejects, _ = bundle_outputs(spark.read.schema(A.EXPANDED_SCHEMA).parquet(stage), cal)
+        (table.withColumn("id", F.col("id") + F.lit(chunk << CHUNK_ID_SHIFT))
+         .write.mode("overwrite").partitionBy("region", "round_no").parquet(f"{out_dir}/log_table/chunk={chunk}"))
+        rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/chunk={chunk}")
+        (part.agg(F.count(F.lit(1)).alias("members"))
+         .write.mode("overwrite").parquet(f"{commits}/chunk={chunk}"))
+        done.add(chunk)
+        processed += 1
+    stored = _read_or_empty(spark, f"{out_dir}/log_table", LOG_TABLE_DDL + ", chunk int")
+    committed = F.col("chunk").isin(*sorted(done)) if done else F.lit(False)
+    return stored.where(committed).select(*LOG_TABLE_COLUMNS)
