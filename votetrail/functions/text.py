@@ -42,9 +42,11 @@ def split_fields(text) -> Column:
     """
     col = F.col(text) if isinstance(text, str) else text
     raw = F.regexp_extract_all(F.concat(F.lit("\t"), col), F.lit(_FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.when(
+    quoted = F.transform(raw, lambda f: F.when(
         f.rlike(_QUOTED_PATTERN),
         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    # Lines without any double quote (nearly all) split on the tab character directly.
+    return F.when(F.instr(col, '"') == 0, F.split(col, "\t", -1)).otherwise(quoted)
 
 
 def trim_field(col) -> Column:
@@ -56,8 +58,8 @@ def trim_field(col) -> Column:
 def parse_record_time(text) -> Column:
     """Parse ``d/m/yyyy H:MM:SS`` into TIMESTAMP_NTZ; null unless it names a real date and time."""
     col = F.col(text) if isinstance(text, str) else text
-    part = [F.regexp_extract(col, _TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    day, month, year, hour, minute, second = part
+    part = F.split(col, "[/ :]", -1)
+    day, month, year, hour, minute, second = [part[i].cast("int") for i in range(6)]
     valid = col.rlike(_TIME_PATTERN) & (hour <= 23) & (minute <= 59) & (second <= 59)
     stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     return F.when(valid, stamp)

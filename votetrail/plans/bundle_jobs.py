@@ -14,7 +14,8 @@ from votetrail.plans.gap_reports import write_gap_histogram_csv
 from votetrail.session import shared_dir
 from votetrail.sources import archives as A
 from votetrail.sources import sinks
-from votetrail.sources.tables import LOG_TABLE_COLUMNS, bundle_members, calendar, read_log_table
+from votetrail.plans.line_reports import stage
+from votetrail.sources.tables import LOG_TABLE_COLUMNS, bundle_members, calendar, read_log_table, spread_for_cpu
 
 ACTION_SKIP = "skip"
 ACTION_ARCHIVE = "archive"
@@ -94,10 +95,16 @@ def staged_expansion(spark: SparkSession, root: str, out_dir: str, region: str |
     return spark.read.schema(A.EXPANDED_SCHEMA).parquet(path)
 
 
-def bundle_outputs(exp: DataFrame, cal: dict) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Numbered log table rows, all rejects and per-log counts of one expansion."""
+def bundle_outputs(exp: DataFrame, cal: dict, stage_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Numbered log table rows, all rejects and per-log counts of one expansion.
+
+    With ``stage_dir`` the judged lines are written there once and the three
+    outputs read them, instead of each parsing the lines again.
+    """
     lines = A.log_lines_of(logs_of(exp))
-    judged = R.classify_lines(lines, cal)
+    judged = R.classify_lines(spread_for_cpu(lines), cal)
+    if stage_dir:
+        judged = stage(exp.sparkSession, judged.drop("line"), stage_dir)
     table = R.log_table_rows(R.number_table_rows(R.accepted_rows(judged)))
     archive_rej = (exp.where(F.col("kind") == A.KIND_REJECT)
                    .select("region", "source", "member", F.lit(None).cast("string").alias("log_file"),
@@ -122,8 +129,9 @@ def ingest_bundles(spark: SparkSession, root: str, out_dir: str | None = None) -
     below ``out_dir``, and returns the log table.
     """
     out_dir = out_dir or shared_dir(spark, "ingest_bundles")
-    table, rejects, counts = bundle_outputs(staged_expansion(spark, root, out_dir), calendar(spark, root))
-    sinks.write_partitioned(table, f"{out_dir}/log_table", sort_cols=("is_vote", "source", "ts"))
+    table, rejects, counts = bundle_outputs(staged_expansion(spark, root, out_dir), calendar(spark, root),
+                                            f"{out_dir}/classified")
+    sinks.write_partitioned(table, f"{out_dir}/log_table", sort_cols=("is_vote", "source", "ts"), clustered=True)
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
     counts.write.mode("overwrite").parquet(f"{out_dir}/log_counts")
     return read_log_table(spark, f"{out_dir}/log_table")

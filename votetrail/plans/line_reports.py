@@ -15,14 +15,26 @@ from votetrail.functions.text import latin9_decode
 from votetrail.operators import records as R
 from votetrail.session import shared_dir
 from votetrail.sources import sinks
-from votetrail.sources.tables import LOG_TABLE_COLUMNS, calendar, log_lines, machine_log, read_log_table
+from votetrail.sources.tables import (LOG_TABLE_COLUMNS, calendar, log_lines, machine_log, read_log_table,
+                                      spread_for_cpu)
 
 
 def classified(spark: SparkSession, root: str, region: str | None = None) -> DataFrame:
     lines = log_lines(spark, root)
     if region is not None:
         lines = lines.where(F.col("region") == validate_region(region))
-    return R.classify_lines(lines, calendar(spark, root))
+    return R.classify_lines(spread_for_cpu(lines), calendar(spark, root))
+
+
+def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` in the shared folder and read it back with the same schema.
+
+    Used where one costly intermediate result (parsed lines) feeds several
+    outputs: it is computed once, survives the loss of any executor, and the
+    lineage of later stages starts at the written table.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def log_table_from_lines(spark: SparkSession, root: str, region: str | None = None,
@@ -43,8 +55,10 @@ def ingest_log_lines(spark: SparkSession, root: str, table_dir: str | None = Non
     """
     table_dir = table_dir or shared_dir(spark, "ingest_log_lines", "log_table")
     rejects_dir = rejects_dir or shared_dir(spark, "ingest_log_lines", "rejects")
-    sinks.write_partitioned(log_table_from_lines(spark, root), table_dir, sort_cols=("is_vote", "source", "ts"))
-    R.rejected_rows(classified(spark, root)).write.mode("overwrite").parquet(rejects_dir)
+    judged = stage(spark, classified(spark, root).drop("line"), shared_dir(spark, "ingest_log_lines", "classified"))
+    table = R.log_table_rows(R.number_table_rows(R.accepted_rows(judged)))
+    sinks.write_partitioned(table, table_dir, sort_cols=("is_vote", "source", "ts"), clustered=True)
+    R.rejected_rows(judged).write.mode("overwrite").parquet(rejects_dir)
     return read_log_table(spark, table_dir)
 
 

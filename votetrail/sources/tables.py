@@ -134,3 +134,15 @@ def calendar(spark: SparkSession, root: str) -> dict:
     if len(rows) > MAX_CALENDAR_ROWS:
         raise ValueError(f"election_rounds has more than {MAX_CALENDAR_ROWS} rows")
     return {int(r["round_no"]): r["election_day"] for r in rows}
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work when the scan yields too few tasks.
+
+    Large inputs are read as many splits and are left alone; a table stored as
+    one small file would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
