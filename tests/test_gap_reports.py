@@ -47,3 +47,26 @@ def test_bad_parameters_refused(spark):
         gap_reports.vote_bursts(spark, root, seconds=0)
     with pytest.raises(ValueError):
         gap_reports.vote_bursts(spark, root, min_run=2.5)
+
+
+def test_report_csv_files(spark, tmp_path):
+    """One sorted CSV per region-round with the report header; empty burst reports keep the header."""
+    import glob
+
+    root = data_dir("sf0.01")
+    hist = gap_reports.gap_histogram(spark, root)
+    gap_reports.write_gap_histogram_csv(hist, "file:" + str(tmp_path / "hist"))
+    files = glob.glob(str(tmp_path / "hist" / "region=*" / "round_no=*" / "*.csv"))
+    assert len(files) == hist.select("region", "round_no").distinct().count()
+    for f in files:
+        lines = open(f, encoding="utf-8").read().splitlines()
+        assert lines[0] == "uf;segundos_depois;frequencia"
+        gaps = [int(x.split(";")[1]) for x in lines[1:]]
+        assert gaps == sorted(gaps) and gaps[0] == -1
+    bursts = gap_reports.vote_bursts(spark, root, seconds=10, min_run=5)
+    gap_reports.write_bursts_csv(spark, root, bursts, str(tmp_path / "bursts"), 10, 5)
+    files = glob.glob(str(tmp_path / "bursts" / "s=10" / "q=5" / "region=*" / "round_no=*" / "*.csv"))
+    region_rounds = spark.read.parquet(f"{root}/machine_log.parquet").select("region", "round_no").distinct().count()
+    assert len({f.rsplit("/", 1)[0] for f in files}) == region_rounds
+    for f in files:
+        assert open(f, encoding="utf-8").readline().strip() == "uf;id;arquivo;data_hora;segundos_depois"

@@ -51,7 +51,11 @@ def write_text_files(files: Iterable[tuple[str, str]]) -> None:
     import pyarrow.fs as pafs
 
     for uri, text in files:
-        fs, p = pafs.FileSystem.from_uri(uri if "://" in uri else "file://" + uri)
+        if uri.startswith("file:") and not uri.startswith("file://"):
+            uri = "file://" + uri[len("file:"):]
+        elif "://" not in uri:
+            uri = "file://" + uri
+        fs, p = pafs.FileSystem.from_uri(uri)
         parent = p.rsplit("/", 1)[0]
         fs.create_dir(parent, recursive=True)
         with fs.open_output_stream(p) as out:
