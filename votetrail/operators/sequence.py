@@ -11,10 +11,11 @@ segments instead:
    ``(by..., order...)``.  The range bounds come from a sample, so a hot key
    is cut into many partitions; the partition number becomes a segment tag.
 2. Windows run per ``(by..., segment)``: every task sees a bounded slice.
-3. A per-segment summary (one row per key and segment, far smaller than the
-   data) carries the last values of earlier segments into the first rows of
-   the next one.  Adaptive execution broadcasts the summary when it is small
-   and falls back to a sort-merge join otherwise.
+3. The last row of every segment is its summary (one row per key and
+   segment, far smaller than the data); it carries the values of earlier
+   segments into the next ones.  Taking it from the same window keeps both
+   sides of the plan on one shuffle.  Adaptive execution broadcasts the
+   summary when it is small and falls back to a sort-merge join otherwise.
 
 The ordering columns must make the order total (for the log table, ``ts`` then
 the unique ``id``), otherwise ties may fall on either side of a segment edge.
@@ -60,13 +61,14 @@ def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str],
     """
     window = _segment_window(by, order)
     packed = F.struct(*[F.col(c).alias(c) for c in columns])
-    local = df.withColumn("_prev_local", F.lag(packed).over(window))
+    local = (df.withColumn("_packed", packed)
+             .withColumn("_prev_local", F.lag(F.col("_packed")).over(window))
+             .withColumn("_is_last", F.lead(F.lit(1)).over(window).isNull()))
 
-    # The last row of every segment, ordered like the data.
-    last = (local.groupBy(*by, SEGMENT)
-            .agg(F.max(F.struct(F.struct(*order).alias("k"), packed.alias("v"))).alias("_last")))
+    # The last row of every segment is its summary; earlier segments pass it on.
+    last = local.where(F.col("_is_last")).select(*by, SEGMENT, F.col("_packed").alias("_last"))
     carry = (last
-             .withColumn("_carry", F.lag(F.col("_last.v")).over(Window.partitionBy(*by).orderBy(SEGMENT)))
+             .withColumn("_carry", F.lag(F.col("_last")).over(Window.partitionBy(*by).orderBy(SEGMENT)))
              .select(*by, SEGMENT, "_carry"))
 
     joined = _key_join(local, carry, by)
@@ -85,24 +87,19 @@ def with_carried(df: DataFrame, by: Sequence[str], order: Sequence[str],
     within ``by``) whose ``mark`` is true, or null when there is none.
     ``df`` must come from :func:`split_ordered`.  All targets share one window.
     """
-    window = _segment_window(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    okey = F.struct(*order)
-    local = df
-    summary_aggs = []
+    window = _segment_window(by, order)
+    running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("_is_last", F.lead(F.lit(1)).over(window).isNull())
     for name, (mark, value) in targets.items():
-        marked = F.when(mark, F.struct(okey.alias("k"), value.alias("v")))
-        local = local.withColumn(f"_m_{name}", marked)
-        local = local.withColumn(f"_l_{name}", F.last(F.col(f"_m_{name}"), ignorenulls=True).over(window))
-        summary_aggs.append(F.max(F.col(f"_m_{name}")).alias(f"_s_{name}"))
+        local = local.withColumn(f"_l_{name}", F.last(F.when(mark, value), ignorenulls=True).over(running))
 
-    seg_window = Window.partitionBy(*by).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    summary = local.groupBy(*by, SEGMENT).agg(*summary_aggs)
-    summary = summary.select(*by, SEGMENT, *[
-        F.last(F.col(f"_s_{name}"), ignorenulls=True).over(seg_window).alias(f"_c_{name}")
-        for name in targets])
+    # A segment's last row holds its last marked value; later segments take the newest one before them.
+    before = Window.partitionBy(*by).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    summary = local.where(F.col("_is_last")).select(*by, SEGMENT, *[
+        F.last(F.col(f"_l_{name}"), ignorenulls=True).over(before).alias(f"_c_{name}") for name in targets])
 
     joined = _key_join(local, summary, by)
-    outs = [F.coalesce(F.col(f"_l_{name}.v"), F.col(f"_c_{name}.v")).alias(name) for name in targets]
+    outs = [F.coalesce(F.col(f"_l_{name}"), F.col(f"_c_{name}")).alias(name) for name in targets]
     return joined.select(*df.columns, *outs)
 
 
@@ -111,22 +108,21 @@ def with_running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str],
     """Add running totals: for each name, the sum of its expression over rows up to and including this one.
 
     ``df`` must come from :func:`split_ordered`.  Each segment sums locally;
-    segment totals (one small row per key and segment) give the offsets.
-    Rows that tie on the whole ordering key fall in one segment and are summed
-    in either order.
+    the running total at a segment's last row is the segment's total, and
+    the totals of earlier segments give the offsets.  Rows that tie on the
+    whole ordering key fall in one segment and are summed in either order.
     """
-    window = _segment_window(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df
+    window = _segment_window(by, order)
+    running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("_is_last", F.lead(F.lit(1)).over(window).isNull())
     for name, expr in sums.items():
-        local = local.withColumn(f"_v_{name}", expr.cast("long"))
-        local = local.withColumn(f"_r_{name}", F.sum(F.col(f"_v_{name}")).over(window))
-    totals = local.groupBy(*by, SEGMENT).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
+        local = local.withColumn(f"_r_{name}", F.coalesce(F.sum(expr.cast("long")).over(running), F.lit(0)))
     before = Window.partitionBy(*by).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, SEGMENT, *[
-        F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums])
+    offsets = local.where(F.col("_is_last")).select(*by, SEGMENT, *[
+        F.coalesce(F.sum(f"_r_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums])
     joined = _key_join(local, offsets, by)
     return joined.select(*df.columns, *[
-        (F.col(f"_o_{n}") + F.coalesce(F.col(f"_r_{n}"), F.lit(0))).cast("long").alias(n) for n in sums])
+        (F.col(f"_o_{n}") + F.col(f"_r_{n}")).cast("long").alias(n) for n in sums])
 
 
 def with_row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
