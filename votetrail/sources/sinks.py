@@ -46,16 +46,31 @@ def replace_partition(df: DataFrame, path: str, values: dict) -> None:
     df.drop(*values.keys()).write.mode("overwrite").parquet(partition_dir(path, values))
 
 
-def write_text_files(files: Iterable[tuple[str, str]]) -> None:
-    """Write small text files (such as report headers) to any filesystem URI."""
+def _filesystem(uri: str):
+    import pyarrow.fs as pafs
+
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    elif "://" not in uri:
+        uri = "file://" + uri
+    return pafs.FileSystem.from_uri(uri)
+
+
+def missing_folders(uris: Sequence[str]) -> list[str]:
+    """Those of ``uris`` that do not exist (one listing call per filesystem)."""
     import pyarrow.fs as pafs
 
+    if not uris:
+        return []
+    fs, _ = _filesystem(uris[0])
+    infos = fs.get_file_info([_filesystem(u)[1] for u in uris])
+    return [u for u, info in zip(uris, infos) if info.type == pafs.FileType.NotFound]
+
+
+def write_text_files(files: Iterable[tuple[str, str]]) -> None:
+    """Write small text files (such as report headers) to any filesystem URI."""
     for uri, text in files:
-        if uri.startswith("file:") and not uri.startswith("file://"):
-            uri = "file://" + uri[len("file:"):]
-        elif "://" not in uri:
-            uri = "file://" + uri
-        fs, p = pafs.FileSystem.from_uri(uri)
+        fs, p = _filesystem(uri)
         parent = p.rsplit("/", 1)[0]
         fs.create_dir(parent, recursive=True)
         with fs.open_output_stream(p) as out:
@@ -85,13 +100,9 @@ def write_csv_report(df: DataFrame, path: str, partition_cols: Sequence[str], co
      .option("timestampNTZFormat", timestamp_format)
      .partitionBy(*partition_cols)
      .csv(path))
-    present = {tuple(str(r[c]) for c in partition_cols)
-               for r in df.select(*partition_cols).distinct().collect()} if expected_partitions else set()
     header = ";".join(header_names) + "\n"
-    missing = [partition_dir(path, p) + "/part-00000-header.csv"
-               for p in expected_partitions
-               if tuple(str(p[c]) for c in partition_cols) not in present]
-    write_text_files((uri, header) for uri in missing)
+    folders = [partition_dir(path, {c: p[c] for c in partition_cols}) for p in expected_partitions]
+    write_text_files((folder + "/part-00000-header.csv", header) for folder in missing_folders(folders))
 
 
 def jdbc_write(df: DataFrame, url: str, table: str, properties: dict | None = None,
