@@ -11,7 +11,7 @@ from votetrail.plans.sql import load
 JOBS = [
     "gap_histogram", "prev_vote_gap", "zero_gap_votes", "gap_histogram_national", "histogram_round_diff",
     "fast_vote_candidates", "vote_bursts", "burst_runs", "burst_count", "burst_parameter_grid",
-    "machines_most_bursts_top", "burst_share_by_hour",
+    "machines_most_bursts_top", "burst_share_by_hour", "gap_cdf_by_region", "burst_rate_by_region",
 ]
 
 

@@ -178,3 +178,28 @@ def burst_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
                     F.col("votes").cast("long"),
                     F.coalesce("burst_votes", F.lit(0)).cast("long").alias("burst_votes"),
                     (F.coalesce("burst_votes", F.lit(0)) / F.col("votes")).cast("double").alias("share")))
+
+
+def gap_cdf_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative distribution of gaps per region and round: share of gaps at or below each gap value.
+
+    Built on the histogram, so the running window sees one row per distinct
+    gap value of a region-round.
+    """
+    hist = gap_histogram(spark, root).where(F.col("gap_s") != G.NULL_GAP)
+    upto = Window.partitionBy("region", "round_no").orderBy("gap_s").rowsBetween(Window.unboundedPreceding, 0)
+    total = Window.partitionBy("region", "round_no")
+    return hist.select("region", "round_no", "gap_s", "frequency",
+                       F.sum("frequency").over(upto).cast("long").alias("cumulative"),
+                       (F.sum("frequency").over(upto) / F.sum("frequency").over(total)).cast("double").alias("share"))
+
+
+def burst_rate_by_region(spark: SparkSession, root: str, seconds: int = DEFAULT_BURST_SECONDS,
+                         min_run: int = DEFAULT_BURST_MIN_RUN) -> DataFrame:
+    """Reported bursts and burst votes per thousand votes, per region and round with votes."""
+    counts = burst_count(spark, root, seconds, min_run)
+    votes = _votes(spark, root).groupBy("region", "round_no").agg(F.count(F.lit(1)).alias("votes"))
+    return (counts.join(votes, on=["region", "round_no"], how="inner")
+            .select("region", "round_no", "votes", "bursts", "burst_votes",
+                    (F.col("bursts") * 1000.0 / F.col("votes")).alias("bursts_per_1000"),
+                    (F.col("burst_votes") * 1000.0 / F.col("votes")).alias("burst_votes_per_1000")))
