@@ -158,3 +158,18 @@ def test_incremental_and_resume(spark, tmp_path):
     assert_same_rows(rows_of_spark(final, cols), whole, "resume")
     assert final.select("id").distinct().count() == final.count()
     assert again.count() <= len(whole)
+
+
+def test_region_round_rerun_empties_partition(spark, tmp_path):
+    """A run on a region without bundle files leaves that region-round empty, even after earlier rows."""
+    root = data_dir("sf0.01")
+    out = str(tmp_path / "rr")
+    first = BJ.ingest_region_round(spark, root, "SP", 1, out)
+    assert first.where("region = 'SP' AND round_no = 1").count() > 0
+    empty = BJ.ingest_region_round(spark, root, "AC", 1, out)
+    assert empty.where("region = 'AC'").count() == 0
+    assert empty.where("region = 'SP' AND round_no = 1").count() == first.count()
+    with pytest.raises(ValueError):
+        BJ.ingest_region_round(spark, root, "XX", 1, out)
+    with pytest.raises(ValueError):
+        BJ.ingest_region_round(spark, root, "SP", 3, out)

@@ -159,3 +159,25 @@ def test_latin9_and_duplicates(spark, judged):
         p[2] += 1
     exp = [(*k, len(v[0]), len(v[1]), v[2]) for k, v in per_source.items() if len(v[0]) > 1]
     assert_same_rows(rows_of_spark(L.merged_sources(spark, data_dir(scale))), exp, "merged_sources")
+
+
+def test_partition_replace(spark, tmp_path):
+    """Only the chosen region-round changes; with no new rows it is left empty."""
+    from votetrail.sources.tables import machine_log
+
+    root = data_dir("sf0.01")
+    cols = ["ts", "level", "contest", "event", "message", "hash", "is_vote", "source", "region", "round_no"]
+    log = machine_log(spark, root)
+    fresh = L.log_table_from_lines(spark, root)
+    out = L.partition_replace(spark, root, "SP", 2, str(tmp_path / "t1"))
+    kept = out.where("NOT (region = 'SP' AND round_no = 2)")
+    assert_same_rows(rows_of_spark(kept, ["id", *cols]),
+                     rows_of_spark(log.where("NOT (region = 'SP' AND round_no = 2)"), ["id", *cols]), "kept")
+    new = out.where("region = 'SP' AND round_no = 2")
+    assert_same_rows(rows_of_spark(new, cols), rows_of_spark(fresh.where("region = 'SP' AND round_no = 2"), cols),
+                     "replaced")
+    assert new.select("id").distinct().count() == new.count()
+    # AL has rows in the stored table but no raw lines: its partition ends up empty.
+    out = L.partition_replace(spark, root, "AL", 1, str(tmp_path / "t2"))
+    assert out.where("region = 'AL' AND round_no = 1").count() == 0
+    assert out.count() == log.where("NOT (region = 'AL' AND round_no = 1)").count()
