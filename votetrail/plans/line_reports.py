@@ -79,8 +79,9 @@ def reject_records(spark: SparkSession, root: str, rejects_dir: str | None = Non
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejects per region and reason, with the logs and sources affected."""
     rejects = R.rejected_rows(classified(spark, root))
-    return (rejects.groupBy("region", "reason")
-            .agg(F.count(F.lit(1)).alias("rejects"),
+    per_log = rejects.groupBy("region", "reason", "member", "log_file", "source").agg(F.count(F.lit(1)).alias("n"))
+    return (per_log.groupBy("region", "reason")
+            .agg(F.sum("n").cast("long").alias("rejects"),
                  F.count_distinct("member", "log_file").alias("logs"),
                  F.count_distinct("source").alias("sources")))
 
@@ -172,11 +173,12 @@ def duplicate_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def merged_sources(spark: SparkSession, root: str) -> DataFrame:
     """Machine keys whose lines come from more than one archive chain."""
-    lines = log_lines(spark, root)
-    return (lines.groupBy("region", "source")
+    per_log = log_lines(spark, root).groupBy("region", "source", "member", "log_file").agg(
+        F.count(F.lit(1)).alias("n"))
+    return (per_log.groupBy("region", "source")
             .agg(F.count_distinct("member").alias("members"),
-                 F.count_distinct("member", "log_file").alias("logs"),
-                 F.count(F.lit(1)).alias("lines"))
+                 F.count(F.lit(1)).alias("logs"),
+                 F.sum("n").cast("long").alias("lines"))
             .where(F.col("members") > 1))
 
 

@@ -170,12 +170,16 @@ def longest_pauses_top(spark: SparkSession, root: str, top: int = 5) -> DataFram
 
 
 def region_vote_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Machines, voting machines, records, votes and vote share for every region code and both rounds."""
-    log = machine_log(spark, root)
-    per = log.groupBy(*REGION_ROUND).agg(
-        F.count_distinct("source").alias("machines"),
-        F.count_distinct(F.when(F.col("is_vote"), F.col("source"))).alias("voting_machines"),
-        F.count(F.lit(1)).alias("records"), F.count_if(F.col("is_vote")).cast("long").alias("votes"))
+    """Machines, voting machines, records, votes and vote share for every region code and both rounds.
+
+    Rows are first counted per machine, so the distinct-machine counts are
+    plain counts over that much smaller table.
+    """
+    per_machine = machine_log(spark, root).groupBy(*REGION_ROUND, "source").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("is_vote")).alias("votes"))
+    per = per_machine.groupBy(*REGION_ROUND).agg(
+        F.count(F.lit(1)).alias("machines"), F.count_if(F.col("votes") > 0).alias("voting_machines"),
+        F.sum("records").alias("records"), F.sum("votes").alias("votes"))
     frame = uf_codes(spark, root).select(F.col("uf").alias("region"),
                                          F.explode(F.array(F.lit(1), F.lit(2))).alias("round_no"))
     full = frame.join(per, on=REGION_ROUND, how="left").select(
