@@ -23,8 +23,20 @@ ACTION_REJECT = "reject"
 
 
 def distinct_members(members: DataFrame) -> DataFrame:
-    """One copy of each ``(region, member)``: later deliveries of the same file are copies."""
-    return members.dropDuplicates(["region", "member"])
+    """One copy of each ``(region, member)``: later deliveries of the same file are copies.
+
+    The earliest copy is chosen on keys alone (arrival, size and a payload
+    hash break ties), and the payload rows are filtered against that small
+    key table with a semi join, which adaptive execution broadcasts when its
+    measured size allows; payload bytes move only if it does not.
+    """
+    keyed = members.withColumn("_h", F.xxhash64("payload"))
+    first = (keyed.groupBy("region", "member")
+             .agg(F.min(F.struct("received_at", "size_bytes", "_h")).alias("_k"))
+             .select("region", "member", F.col("_k.received_at").alias("received_at"),
+                     F.col("_k.size_bytes").alias("size_bytes"), F.col("_k._h").alias("_h")))
+    keys = ["region", "member", "received_at", "size_bytes", "_h"]
+    return keyed.join(first, on=keys, how="left_semi").drop("_h")
 
 
 def member_listing(members: DataFrame) -> DataFrame:

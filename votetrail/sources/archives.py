@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from votetrail.constants import LOG_SUFFIX, SKIP_SUFFIXES
+from votetrail.sources.tables import spread_for_cpu
 
 # The functions below run in Python workers; shipping them by value means
 # executors need no copy of this package installed.
@@ -123,14 +124,14 @@ def _expand_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def expand_members(members: DataFrame) -> DataFrame:
     """Walk every non-companion bundle member; one row per log found or archive rejected.
 
-    The members are spread evenly over tasks first, so a region with many
-    files is expanded by many tasks.  Each output row is one log (``kind =
-    'log'``, with its bytes) or one reject (``kind = 'reject'``, with the
-    chain down to the entry that failed and its depth).
+    Members are expanded where they are read: a large table arrives as many
+    scan splits, so payload bytes are never shuffled; only an input with
+    fewer splits than cores is spread first.  Each output row is one log
+    (``kind = 'log'``, with its bytes) or one reject (``kind = 'reject'``,
+    with the chain down to the entry that failed and its depth).
     """
     todo = members.where(~is_skipped("member")).select("region", "member", "payload", "received_at")
-    spread = todo.repartition(F.xxhash64("region", "member"))
-    return spread.mapInPandas(_expand_batches, EXPANDED_SCHEMA)
+    return spread_for_cpu(todo).mapInPandas(_expand_batches, EXPANDED_SCHEMA)
 
 
 def log_lines_of(logs: DataFrame) -> DataFrame:
