@@ -20,19 +20,20 @@ def value_counts(df: DataFrame, group: Sequence[str], value: str, name: str = "n
 
 
 def exact_quantiles(counts: DataFrame, group: Sequence[str], value: str, count: str,
-                    percents: Mapping[str, int | float]) -> DataFrame:
+                    percents: Mapping[str, int | float], extra: Sequence = ()) -> DataFrame:
     """Exact quantiles per group from a value histogram.
 
     The p-quantile is the value at 1-based position ``ceil(p * n)`` of the
     ascending values, with ``p = percent / 100``; positions use integer
     arithmetic, so no rounding error moves them.  Adds ``n`` (the number of
-    values) to the output.
+    values) to the output, and any ``extra`` aggregate columns over the
+    histogram rows.
     """
     cum = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*group)
     with_cum = (counts.withColumn("_cum", F.sum(count).over(cum))
                 .withColumn("_n", F.sum(count).over(whole)))
-    aggs = [F.first("_n").cast("long").alias("n")]
+    aggs = [F.first("_n").cast("long").alias("n"), *extra]
     for name, percent in percents.items():
         # ceil(n * percent / 100) with percent given in hundredths, as integers.
         hundredths = int(round(percent * 100))
