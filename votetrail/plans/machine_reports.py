@@ -15,7 +15,7 @@ from votetrail.constants import VOTE_EVENT, VOTE_MESSAGE, validate_region, valid
 from votetrail.functions.timecols import epoch_seconds, seconds_between, truncate_to_minute
 from votetrail.operators import gaps as G
 from votetrail.operators import profiles as P
-from votetrail.operators.sequence import SEGMENT, split_ordered, with_carried, with_previous, with_running_sums
+from votetrail.operators.sequence import SEGMENT, split_ordered, with_previous, with_running_sums
 from votetrail.session import shared_dir
 from votetrail.sources import sinks
 from votetrail.sources.tables import calendar, machine_log, restrict, uf_codes
@@ -103,25 +103,24 @@ def round_comparison_by_machine(spark: SparkSession, root: str) -> DataFrame:
 def lines_between_votes(spark: SparkSession, root: str) -> DataFrame:
     """For each vote after a machine's first: non-vote records since the previous vote, and enables among them.
 
-    One ordered scan over all rows: running counts of non-vote records and
-    enables, the last vote at or before each row (with those counts), and the
-    previous row's value of that, which for a vote is the vote before it.
+    Running counts of non-vote records and enables are taken over all rows;
+    the votes then carry the counts of the vote before them, so the
+    difference counts what lay between.
     """
     log = machine_log(spark, root).select(*MACHINE, "ts", "id", "is_vote", "event")
-    order = ("ts", "id")
-    seg = split_ordered(log, MACHINE, order)
+    seg = split_ordered(log, MACHINE, ("ts", "id"))
     nonvote = ~F.col("is_vote")
-    summed = with_running_sums(seg, MACHINE, order, {
+    summed = with_running_sums(seg, MACHINE, ("ts", "id"), {
         "cum_other": nonvote.cast("int"),
         "cum_enable": (nonvote & (F.col("event") == "HABILITA")).cast("int")})
-    marked = with_carried(summed, MACHINE, order, {
-        "last_vote": (F.col("is_vote"), F.struct("ts", "cum_other", "cum_enable"))})
-    prev = with_previous(marked, MACHINE, order, ["last_vote"])
-    return (prev.where(F.col("is_vote") & F.col("prev_last_vote").isNotNull())
+    votes = summed.where(F.col("is_vote")).drop(SEGMENT)
+    vseg = split_ordered(votes, MACHINE, ("ts", "id"))
+    prev = with_previous(vseg, MACHINE, ("ts", "id"), ["ts", "cum_other", "cum_enable"])
+    return (prev.where(F.col("prev_ts").isNotNull())
             .select("id", *MACHINE, "ts",
-                    seconds_between(F.col("prev_last_vote.ts"), F.col("ts")).alias("gap_s"),
-                    (F.col("cum_other") - F.col("prev_last_vote.cum_other")).cast("long").alias("between"),
-                    (F.col("cum_enable") - F.col("prev_last_vote.cum_enable")).cast("long").alias("enables")))
+                    seconds_between(F.col("prev_ts"), F.col("ts")).alias("gap_s"),
+                    (F.col("cum_other") - F.col("prev_cum_other")).cast("long").alias("between"),
+                    (F.col("cum_enable") - F.col("prev_cum_enable")).cast("long").alias("enables")))
 
 
 def out_of_order_records(spark: SparkSession, root: str) -> DataFrame:
