@@ -79,3 +79,15 @@ def test_results_ignore_input_order(spark):
     a = G.gap_histogram(G.with_gaps(G.votes_only(log))).collect()
     b = G.gap_histogram(G.with_gaps(G.votes_only(shuffled))).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_sized_conf():
+    import os
+
+    from votetrail.session import sized_conf, table_bytes
+
+    small = sized_conf(table_bytes(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")))
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = sized_conf(100 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 ** 2)
+    assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == big["spark.sql.shuffle.partitions"]

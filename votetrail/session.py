@@ -20,9 +20,52 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target size of one shuffle partition when sizing a session for its input.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sized_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Shuffle settings for jobs reading about ``input_bytes`` of Parquet.
+
+    Shuffles start with enough partitions for each to hold about
+    ``target_partition_bytes`` (ordered scans use the same count for their
+    range segments), and adaptive execution coalesces small ones back to the
+    advisory size, so one setting serves both small and very large inputs.
+    """
+    partitions = max(200, -(-int(input_bytes) // int(target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(target_partition_bytes)),
+        "spark.sql.files.maxPartitionBytes": str(int(target_partition_bytes)),
+    }
+
+
+def table_bytes(root: str, names: tuple = ("machine_log", "log_lines", "bundle_members")) -> int:
+    """Bytes of the named Parquet tables below ``root`` (files or folders), from one listing."""
+    import pyarrow.fs as pafs
+
+    uri = root if "://" in root else "file://" + os.path.abspath(root)
+    fs, base = pafs.FileSystem.from_uri(uri)
+    total = 0
+    for name in names:
+        path = f"{base.rstrip('/')}/{name}.parquet"
+        info = fs.get_file_info(path)
+        if info.type == pafs.FileType.File:
+            total += info.size
+        elif info.type == pafs.FileType.Directory:
+            total += sum(i.size or 0 for i in fs.get_file_info(pafs.FileSelector(path, recursive=True))
+                         if i.type == pafs.FileType.File)
+    return total
+
+
 def build_session(master: str | None = None, app_name: str = "votetrail",
                   conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+    """Create (or reuse) a session with the recommended settings.
+
+    For large inputs pass ``conf=sized_conf(table_bytes(root))`` (plus any
+    cluster settings) so shuffles and range segments are sized for the data.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
