@@ -181,3 +181,15 @@ def test_partition_replace(spark, tmp_path):
     out = L.partition_replace(spark, root, "AL", 1, str(tmp_path / "t2"))
     assert out.where("region = 'AL' AND round_no = 1").count() == 0
     assert out.count() == log.where("NOT (region = 'AL' AND round_no = 1)").count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job", [("duplicate_log_lines", L.duplicate_log_lines),
+                                      ("merged_sources", L.merged_sources),
+                                      ("latin9_decode", L.latin9_text)])
+def test_raw_audits_match_sql(spark, scale, name, job):
+    from conftest import duck, rows_of_duck
+    from votetrail.plans.sql import load
+
+    df = job(spark, data_dir(scale))
+    assert_same_rows(rows_of_spark(df), rows_of_duck(duck(scale), load(name), df.columns), name)
