@@ -193,3 +193,30 @@ def test_raw_audits_match_sql(spark, scale, name, job):
 
     df = job(spark, data_dir(scale))
     assert_same_rows(rows_of_spark(df), rows_of_duck(duck(scale), load(name), df.columns), name)
+
+
+SQL_JOBS = [("reject_records", L.reject_records), ("reject_summary", L.reject_summary),
+            ("line_accounting", L.line_accounting), ("ingest_counts_per_log", L.ingest_counts_per_log),
+            ("off_day_votes", L.off_day_votes), ("record_days", L.record_days),
+            ("near_miss_votes", L.near_miss_votes), ("record_ids", L.record_ids),
+            ("log_line_fields", L.log_line_fields)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job", SQL_JOBS)
+def test_line_jobs_match_sql(spark, scale, name, job):
+    from conftest import duck, rows_of_duck
+    from votetrail.plans.sql import load
+
+    df = job(spark, data_dir(scale))
+    assert_same_rows(rows_of_spark(df), rows_of_duck(duck(scale), load(name), df.columns), name)
+
+
+def test_ingest_and_replace_match_sql(spark, tmp_path):
+    from conftest import duck, rows_of_duck
+    from votetrail.plans.sql import load
+
+    root = data_dir("sf0.01")
+    for name, df in (("ingest_log_lines", L.ingest_log_lines(spark, root, str(tmp_path / "t"), str(tmp_path / "r"))),
+                     ("partition_replace", L.partition_replace(spark, root, "SP", 2, str(tmp_path / "p")))):
+        assert_same_rows(rows_of_spark(df), rows_of_duck(duck("sf0.01"), load(name), df.columns), name)
