@@ -81,3 +81,9 @@ def test_histogram_upsert(spark, tmp_path):
     assert_same_rows(rows_of_spark(out), rows_of_spark(expected, out.columns), "upsert")
     again = M.histogram_table_upsert(spark, root, table_dir=str(tmp_path / "hist"))
     assert_same_rows(rows_of_spark(again), rows_of_spark(expected, out.columns), "upsert rerun")
+
+
+def test_histogram_upsert_matches_sql(spark, tmp_path):
+    df = M.histogram_table_upsert(spark, data_dir("sf0.01"), table_dir=str(tmp_path / "h"))
+    assert_same_rows(rows_of_spark(df), rows_of_duck(duck("sf0.01"), load("histogram_table_upsert"), df.columns),
+                     "upsert")

@@ -98,3 +98,9 @@ def test_untangle(spark):
     for r in per_member:
         assert r["count(1)"] - r["count(gap_s)"] == 1
     assert df.where("gap_s < 0").count() == 0
+
+
+def test_untangle_matches_sql(spark):
+    df = models.merged_log_untangle(spark, data_dir("sf0.1"))
+    assert_same_rows(rows_of_spark(df), rows_of_duck(duck("sf0.1"), load("merged_log_untangle"), df.columns),
+                     "untangle")
