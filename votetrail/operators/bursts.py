@@ -47,7 +47,13 @@ def candidate_runs(votes: DataFrame, seconds: int, machine: Sequence[str] = MACH
                    order: Sequence[str] = ORDER) -> DataFrame:
     """Candidate rows with ``anchor_id`` and ``anchor_ts`` of their run."""
     validate_positive_int("S", seconds)
-    gaps = with_gaps(votes, machine, order, keep_segment=True)
+    return candidates_of_gaps(with_gaps(votes, machine, order, keep_segment=True), seconds, machine, order)
+
+
+def candidates_of_gaps(gaps: DataFrame, seconds: int, machine: Sequence[str] = MACHINE,
+                       order: Sequence[str] = ORDER) -> DataFrame:
+    """Candidate rows with their run's anchor, from votes that already carry gaps and scan segments."""
+    validate_positive_int("S", seconds)
     anchored = with_anchors(gaps, {"anchor": seconds}, machine, order).drop(SEGMENT)
     return (anchored.where(is_candidate(seconds))
             .withColumn("anchor_id", F.col("anchor.id"))

@@ -10,6 +10,7 @@ from votetrail.constants import (DEFAULT_BURST_MIN_RUN, DEFAULT_BURST_SECONDS, R
 from votetrail.operators import bursts as B
 from votetrail.operators import gaps as G
 from votetrail.operators import records as R
+from votetrail.operators.sequence import SEGMENT
 from votetrail.plans.gap_reports import write_gap_histogram_csv
 from votetrail.session import shared_dir
 from votetrail.sources import archives as A
@@ -177,11 +178,13 @@ def ingest_then_analyse(spark: SparkSession, root: str, out_dir: str | None = No
     """
     out_dir = out_dir or shared_dir(spark, "ingest_then_analyse")
     table = ingest_bundles(spark, root, out_dir)
-    votes = G.votes_only(table)
-    write_gap_histogram_csv(G.gap_histogram(G.with_gaps(votes)), f"{out_dir}/histograms")
-    cands = B.candidate_runs(votes, seconds)
+    # Gaps are computed once; the histogram and the bursts both read them.
+    gaps = stage(spark, G.with_gaps(G.votes_only(table), keep_segment=True), f"{out_dir}/vote_gaps")
+    write_gap_histogram_csv(G.gap_histogram(gaps.drop(SEGMENT)), f"{out_dir}/histograms")
+    cands = B.candidates_of_gaps(gaps, seconds)
     rows = B.burst_rows(cands, B.run_summary(cands, min_run)).select(
         "region", "round_no", "id", "source", "ts", "gap_s", "run_no")
+    rows = stage(spark, rows, f"{out_dir}/bursts_table")
     expected = [{"region": r["region"], "round_no": r["round_no"]}
                 for r in table.select("region", "round_no").distinct().collect()]
     sinks.write_csv_report(rows.withColumn("uf", F.col("region")), f"{out_dir}/bursts/s={seconds}/q={min_run}",
