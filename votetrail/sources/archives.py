@@ -111,14 +111,24 @@ def walk_archive(chain: list[str], data: bytes, depth: int = 0):
                 yield from walk_archive([*chain, name], content, depth + 1)
 
 
+# Expanded logs are handed back to Spark in chunks of about this many bytes.
+OUTPUT_CHUNK_BYTES = 64 * 1024 * 1024
+
+
 def _expand_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [f.name for f in EXPANDED_SCHEMA.fields]
+    out, size = [], 0
     for pdf in batches:
-        out = []
         for region, member, payload, received in zip(pdf["region"], pdf["member"], pdf["payload"],
                                                      pdf["received_at"]):
             for kind, chain, log_file, content, depth in walk_archive([member], bytes(payload)):
                 out.append((region, "/".join(chain), chain[-1], log_file, depth, kind, content, received))
-        yield pd.DataFrame(out, columns=[f.name for f in EXPANDED_SCHEMA.fields])
+                size += len(content or b"")
+                if size >= OUTPUT_CHUNK_BYTES:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, size = [], 0
+    if out:
+        yield pd.DataFrame(out, columns=columns)
 
 
 def expand_members(members: DataFrame) -> DataFrame:
