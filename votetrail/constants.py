@@ -1,18 +1,13 @@
-"""Fixed values of the log format and of the election calendar."""
+"""Fixed values of the log format, the region codes and the burst defaults."""
 
 from __future__ import annotations
 
-import datetime as _dt
-
 # The 28 region codes in their fixed order; ZZ stands for votes cast abroad.
 REGION_CODES = (
     "AC", "AL", "AM", "AP", "BA", "CE", "DF", "ES", "GO", "MA", "MG", "MS", "MT", "PA",
     "PB", "PE", "PI", "PR", "RJ", "RN", "RO", "RR", "RS", "SC", "SE", "SP", "TO", "ZZ",
 )
 
-# Rounds of the election and their days (used when no calendar table is given).
-DEFAULT_CALENDAR = {1: _dt.date(2022, 10, 2), 2: _dt.date(2022, 10, 30)}
-
 # A record is a completed vote exactly when event and message equal these texts.
 VOTE_EVENT = "VOTA"
 VOTE_MESSAGE = "O voto do eleitor foi computado"
@@ -26,9 +21,6 @@ LOG_SUFFIX = ".dat"
 # Maximum widths of the text fields of a log record, in characters.
 FIELD_WIDTHS = {"level": 10, "contest": 8, "event": 15, "message": 255, "hash": 16}
 
-# Names of the six tab-separated fields of a raw log line, in order.
-RAW_FIELDS = ("ts_text", "level", "contest", "event", "message", "hash")
-
 # Reject reasons.
 REASON_ARCHIVE = "archive"
 REASON_ARITY = "arity"

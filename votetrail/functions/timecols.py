@@ -32,7 +32,3 @@ def truncate_to_minute(ts) -> Column:
     c = _col(ts)
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0))
 
-
-def ntz_date(ts) -> Column:
-    """Calendar date of a wall-clock timestamp."""
-    return F.to_date(_col(ts))

@@ -29,7 +29,6 @@ STATUS_OTHER_DAY = "other_day"
 STATUS_ACCEPTED = "accepted"
 REJECT_REASONS = (REASON_ARITY, REASON_TIMESTAMP, REASON_WIDTH)
 
-ORIGIN = ("region", "member", "source", "log_file", "line_no")
 TEXT_FIELDS = ("level", "contest", "event", "message", "hash")
 
 

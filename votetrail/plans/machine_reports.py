@@ -22,7 +22,6 @@ from votetrail.sources.tables import calendar, machine_log, restrict, uf_codes
 
 MACHINE = list(G.MACHINE)
 REGION_ROUND = ["region", "round_no"]
-GAP_BINS = ((0, 10), (11, 30), (31, 60), (61, 120), (121, 600), (601, None))
 
 
 def partition_scan(spark: SparkSession, root: str, region: str = "SP", round_no: int = 2) -> DataFrame:

@@ -27,11 +27,6 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] =
      .parquet(path))
 
 
-def append_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] = ("region", "round_no")) -> None:
-    """Append ``df`` to a partitioned Parquet table."""
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
-
-
 def partition_dir(path: str, values: dict) -> str:
     return path.rstrip("/") + "/" + "/".join(f"{k}={v}" for k, v in values.items())
 
