@@ -17,8 +17,10 @@ segments instead:
    sides of the plan on one shuffle.  Adaptive execution broadcasts the
    summary when it is small and falls back to a sort-merge join otherwise.
 
-The ordering columns must make the order total (for the log table, ``ts`` then
-the unique ``id``), otherwise ties may fall on either side of a segment edge.
+Lags and carry-forwards need an ordering that is total (for the log table,
+``ts`` then the unique ``id``) so that "the previous row" is well defined.
+Rows with equal ordering keys always land in the same segment, which is why
+running sums and row numbers are exact even with ties.
 """
 
 from __future__ import annotations
