@@ -193,3 +193,30 @@ def test_ingest_then_analyse(spark, tmp_path):
     region_rounds = table.select("region", "round_no").distinct().count()
     assert len(glob.glob(f"{out}/histograms/region=*/round_no=*")) == region_rounds
     assert len(glob.glob(f"{out}/bursts/s=10/q=5/region=*/round_no=*")) == region_rounds
+
+
+def test_bundle_files_round_trip(spark, tmp_path):
+    """Members written into per-region ZIP bundles read back with the same bytes; companions are dropped."""
+    rows = pq.read_table(f"{data_dir('sf0.01')}/bundle_members.parquet").to_pylist()
+    by_region = {}
+    for r in rows:
+        by_region.setdefault(r["region"], {})[r["member"]] = r["payload"]
+    for region, members in by_region.items():
+        with zipfile.ZipFile(tmp_path / f"{region}.zip", "w") as z:
+            for name, payload in members.items():
+                z.writestr(name, payload)
+    got = A.bundle_files(spark, str(tmp_path)).collect()
+    expected = {(reg, m, bytes(p)) for reg, ms in by_region.items() for m, p in ms.items() if not m.endswith(SKIP)}
+    assert {(r["region"], r["member"], bytes(r["payload"])) for r in got} == expected
+    assert all(r["size_bytes"] == len(r["payload"]) and r["received_at"] is not None for r in got)
+
+
+def test_bundle_listing_reports_unreadable(spark, tmp_path):
+    # A bundle of random bytes, made up for the test.
+    (tmp_path / "AC.zip").write_bytes(b"not a zip at all")
+    with zipfile.ZipFile(tmp_path / "AL.zip", "w") as z:
+        z.writestr("m1.logjez", b"x")
+        z.writestr("m1.pdf", b"y")
+    rows = {(r["region"], r["member"]) for r in A.bundle_listing(spark, str(tmp_path)).collect()}
+    assert rows == {("AC", None), ("AL", "m1.logjez"), ("AL", "m1.pdf")}
+    assert {r["member"] for r in A.bundle_files(spark, str(tmp_path)).collect()} == {"m1.logjez"}

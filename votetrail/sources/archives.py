@@ -166,3 +166,84 @@ def line_count(content) -> F.Column:
     feeds = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
     unterminated = (F.length(text) > 0) & ~text.endswith("\n")
     return (feeds + F.when(unterminated, 1).otherwise(0)).cast("long")
+
+
+# ---------------------------------------------------------------- bundle files on storage
+
+LISTING_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("member", T.StringType()),
+    T.StructField("size_bytes", T.LongType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+])
+
+
+def _open_uri(uri: str):
+    import pyarrow.fs as pafs
+
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    fs, path = pafs.FileSystem.from_uri(uri)
+    return fs.open_input_file(path)
+
+
+def _list_bundles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [f.name for f in LISTING_SCHEMA.fields]
+    for pdf in batches:
+        out = []
+        for path, modified in zip(pdf["path"], pdf["modificationTime"]):
+            region = path.rsplit("/", 1)[-1].rsplit(".", 1)[0].upper()
+            received = pd.Timestamp(modified).tz_localize(None) if pd.Timestamp(modified).tzinfo else modified
+            try:
+                with _open_uri(path) as handle, zipfile.ZipFile(handle) as zf:
+                    for info in zf.infolist():
+                        if not info.is_dir():
+                            out.append((path, region, info.filename, info.file_size, received))
+            except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+                out.append((path, region, None, None, received))
+        yield pd.DataFrame(out, columns=columns)
+
+
+def _read_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["region", "member", "received_at", "size_bytes", "payload"]
+    out, size = [], 0
+    for pdf in batches:
+        for path, region, member, received in zip(pdf["path"], pdf["region"], pdf["member"], pdf["received_at"]):
+            with _open_uri(path) as handle, zipfile.ZipFile(handle) as zf:
+                payload = zf.read(member)
+            out.append((region, member, received, len(payload), payload))
+            size += len(payload)
+            if size >= OUTPUT_CHUNK_BYTES:
+                yield pd.DataFrame(out, columns=columns)
+                out, size = [], 0
+    if out:
+        yield pd.DataFrame(out, columns=columns)
+
+
+def bundle_listing(spark, path: str, glob: str = "*.zip"):
+    """Top-level members of region bundles stored as ZIP files (``<REGION>.zip``), without their bytes.
+
+    Bundle files are listed without loading their contents and each bundle's
+    directory is read by a task.  A bundle that is not a readable ZIP gives
+    one row with a null member, so it can be reported instead of vanishing.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+             .select("path", "modificationTime"))
+    return spread_for_cpu(files).mapInPandas(_list_bundles, LISTING_SCHEMA)
+
+
+def bundle_files(spark, path: str, glob: str = "*.zip"):
+    """Members of region bundles stored as ZIP files, as ``bundle_members`` rows.
+
+    The members listed by :func:`bundle_listing` are spread over the cluster
+    and every task reads only its own members from shared storage, so a
+    bundle of any size is read in parallel and never passes through one JVM
+    value.  Companion files are dropped before any member is read.
+    """
+    from votetrail.sources.tables import BUNDLE_MEMBERS_SCHEMA
+
+    listing = bundle_listing(spark, path, glob)
+    readable = listing.where(F.col("member").isNotNull() & ~is_skipped("member"))
+    spread = readable.repartition(F.xxhash64("path", "member"))
+    return spread.mapInPandas(_read_members, BUNDLE_MEMBERS_SCHEMA)
