@@ -220,3 +220,15 @@ def test_bundle_listing_reports_unreadable(spark, tmp_path):
     rows = {(r["region"], r["member"]) for r in A.bundle_listing(spark, str(tmp_path)).collect()}
     assert rows == {("AC", None), ("AL", "m1.logjez"), ("AL", "m1.pdf")}
     assert {r["member"] for r in A.bundle_files(spark, str(tmp_path)).collect()} == {"m1.logjez"}
+
+
+def test_loose_log_files(spark, tmp_path):
+    # Two short logs, made up for the test: one ends with LF, one with CRLF and no final line feed.
+    (tmp_path / "m1").mkdir()
+    (tmp_path / "m2").mkdir()
+    (tmp_path / "m1" / "logd.dat").write_bytes(b"a\tb\n\xa4\n")
+    (tmp_path / "m2" / "logd.dat").write_bytes(b"x\r\ny")
+    got = sorted((r["member"], r["log_file"], r["line_no"], bytes(r["line"]))
+                 for r in A.log_files(spark, str(tmp_path), "AC").collect())
+    assert got == [("m1", "logd.dat", 1, b"a\tb"), ("m1", "logd.dat", 2, b"\xa4"),
+                   ("m2", "logd.dat", 1, b"x\r"), ("m2", "logd.dat", 2, b"y")]

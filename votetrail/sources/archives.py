@@ -247,3 +247,21 @@ def bundle_files(spark, path: str, glob: str = "*.zip"):
     readable = listing.where(F.col("member").isNotNull() & ~is_skipped("member"))
     spread = readable.repartition(F.xxhash64("path", "member"))
     return spread.mapInPandas(_read_members, BUNDLE_MEMBERS_SCHEMA)
+
+
+def log_files(spark, path: str, region: str, glob: str = "*.dat"):
+    """Loose ``.dat`` logs on storage as raw lines, in the ``log_lines`` shape.
+
+    The folder that holds a log is its machine key (``member`` and
+    ``source``).  Each log is one value read by one task and split at LF in
+    Spark, exactly like logs found inside archives.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path))
+    parts = F.split(F.col("path"), "/")
+    logs = files.select(F.lit(region).alias("region"),
+                        F.element_at(parts, -2).alias("member"),
+                        F.element_at(parts, -2).alias("source"),
+                        F.element_at(parts, -1).alias("log_file"),
+                        F.col("content"))
+    return log_lines_of(logs)
