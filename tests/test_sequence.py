@@ -91,3 +91,21 @@ def test_sized_conf():
     big = sized_conf(100 * 1024 ** 4)
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 ** 2)
     assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == big["spark.sql.shuffle.partitions"]
+
+
+def test_hot_key_is_split_evenly(spark):
+    """A single machine key holding every row is spread over all segments, and gaps stay exact."""
+    from votetrail.operators import gaps as G
+
+    # One machine with 40,000 votes one second apart, made up for the test.
+    n = 40_000
+    votes = spark.range(n).select(
+        F.lit("SP").alias("region"), F.lit(2).alias("round_no"), F.lit("hot").alias("source"),
+        (F.lit("2022-10-30 08:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id"))).alias("ts"),
+        F.col("id"))
+    seg = split_ordered(votes, list(G.MACHINE), ["ts", "id"], partitions=8)
+    sizes = [r["count"] for r in seg.groupBy(SEGMENT).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * n / 8
+    gaps = G.with_gaps(votes)
+    hist = {r["gap_s"]: r["frequency"] for r in G.gap_histogram(gaps).collect()}
+    assert hist == {-1: 1, 1: n - 1}
