@@ -1,0 +1 @@
+"""Structured Streaming jobs: the import and the reports kept current as files arrive."""
