@@ -7,7 +7,7 @@ summaries (a scalar equation per region-round, four centres for k-means).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votetrail.functions.special import gamma_shape_series
@@ -79,10 +79,20 @@ def machine_gap_divergence(spark: SparkSession, root: str) -> DataFrame:
     terms = [F.when(F.col(f"b{i}") > 0, F.col(f"b{i}") * F.log(F.col(f"b{i}") / F.col(f"q{i}"))).otherwise(0.0)
              for i in range(len(GAP_BINS))]
     scored = shares.withColumn("divergence", sum(terms[1:], terms[0]))
-    rank = F.row_number().over(Window.partitionBy(*REGION_ROUND).orderBy(F.col("divergence").desc(),
-                                                                         F.col("source").asc()))
-    return scored.select(*MACHINE, F.col("gaps").cast("long"), F.col("divergence").cast("double"),
-                         rank.cast("int").alias("rank"))
+    ranked = _rank_desc(scored, "divergence")
+    return ranked.select(*MACHINE, F.col("gaps").cast("long"), F.col("divergence").cast("double"),
+                         F.col("rank").cast("int"))
+
+
+def _rank_desc(df: DataFrame, score: str) -> DataFrame:
+    """Add ``rank`` 1, 2, ... per region-round by ``score`` descending, then source.
+
+    Ranking uses the range-split row numbering, so a region-round with very
+    many machines is still ranked by many tasks.
+    """
+    keyed = df.withColumn("_neg", -F.col(score))
+    seg = split_ordered(keyed, REGION_ROUND, ("_neg", "source"))
+    return with_row_numbers(seg, REGION_ROUND, ("_neg", "source"), name="rank").drop(SEGMENT, "_neg")
 
 
 def _nearest(features: list, centres: list) -> tuple[F.Column, F.Column]:
@@ -165,10 +175,9 @@ def machine_anomaly_scores(spark: SparkSession, root: str, min_gaps: int = 5) ->
     z = [((F.col(f) - F.col(f"med_{f}")) / F.greatest(F.col(f"mad_{f}") * 1.4826, F.lit(1e-6)))
          for f in ANOMALY_FEATURES]
     score = F.sqrt(sum((c * c for c in z[1:]), z[0] * z[0]) / len(z))
-    rank = F.row_number().over(Window.partitionBy(*REGION_ROUND).orderBy(F.col("score").desc(), F.col("source")))
-    return (model.withColumn("score", score)
-            .select(*MACHINE, F.col("gaps").cast("long"), *ANOMALY_FEATURES, "score")
-            .withColumn("rank", rank.cast("int")))
+    scored = model.withColumn("score", score).select(*MACHINE, F.col("gaps").cast("long"), *ANOMALY_FEATURES,
+                                                     "score")
+    return _rank_desc(scored, "score").withColumn("rank", F.col("rank").cast("int"))
 
 
 # ---------------------------------------------------------------- merged keys
