@@ -189,7 +189,8 @@ def region_vote_totals(spark: SparkSession, root: str) -> DataFrame:
                                          F.explode(F.array(F.lit(1), F.lit(2))).alias("round_no"))
     full = frame.join(per, on=REGION_ROUND, how="left").select(
         "region", F.col("round_no").cast("int"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("machines", "voting_machines", "records", "votes")])
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+          for c in ("machines", "voting_machines", "records", "votes")])
     total = Window.partitionBy("round_no")
     round_votes = F.sum("votes").over(total)
     return full.withColumn("share", F.when(round_votes > 0, F.col("votes") / round_votes).otherwise(F.lit(0.0))
