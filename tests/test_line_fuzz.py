@@ -12,6 +12,7 @@ from votetrail.operators import records as R
 
 CALENDAR = {1: dt.date(2022, 10, 2), 2: dt.date(2022, 10, 30)}
 
+# Every generated line is made up for the test.
 # Text drawn from Latin-9: ASCII letters, spaces, tabs, a few accented and euro-range characters.
 chars = st.sampled_from(list("abcXYZ 09.:/") + ["\t", "é", "ç", "€", "Š", "Ÿ", "\x00", "\x0b"])
 plain = st.text(chars.filter(lambda c: c != "\t"), max_size=12)
