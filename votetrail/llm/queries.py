@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votetrail.llm import language_id, license_scan, quality_resample, secret_scan, source_mix, token_store
+from votetrail.llm import (
+    benchmark_leaks, domain_score, language_id, license_scan, nearest_vectors, quality_resample, secret_scan, simhash_groups,
+    source_mix, token_store)
 from votetrail.session import shared_dir
 
 
@@ -69,3 +71,23 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
         F.least(*[p["first"] for p in places]).alias("first_word"), F.greatest(*[p["last"] for p in places]).alias("last_word"),
         F.array_join("named", ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("named", "noticed")), ",").alias("labels"), "score")
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """List the documents that hold a benchmark item, with the item and how much of it."""
+    return benchmark_leaks.benchmark_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def domain_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document by how much more typical it is of good texts than of all texts."""
+    return domain_score.score_documents(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def nearest_vectors_of_every_20th(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of each vector whose id is divisible by 20."""
+    return nearest_vectors.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def simhash_components(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint every document and group those that are near duplicates of one another."""
+    return simhash_groups.near_duplicates(table(spark, root, "documents"))
