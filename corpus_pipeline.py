@@ -20,7 +20,7 @@ from votetrail.llm.benchmark_leaks import benchmark_leaks
 from votetrail.llm.quality_resample import resample
 from votetrail.llm.queries import table, tokenizer_json
 from votetrail.llm.simhash_groups import near_duplicates
-from votetrail.llm.source_mix import mix_sources
+from votetrail.llm.source_mix import mixed_documents
 from votetrail.llm.token_store import read_tokens, write_tokens
 from votetrail.session import shared_dir
 
@@ -40,11 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the mix leaves out go; those it takes twice are repeated."""
-    mix = mix_sources(docs)
-    times = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(1).cast("int")
-    taken = mix.select("doc_id", times.alias("times")).where("times > 0")
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns)
+    return mixed_documents(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

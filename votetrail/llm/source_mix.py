@@ -56,27 +56,55 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, total_share: floa
     return levels.select("source", "source_size", target.cast("double").alias("target"))
 
 
-def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
-                **targets) -> DataFrame:
-    """How much of each document the mix takes: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken``.
+def place(key: str) -> Column:
+    """The fixed place of a document among all others."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - PLACE_BITS)
 
-    ``taken`` is a whole multiple of ``size``: a target of 1.3 times its source
-    takes every document once and, by hash, documents with 30 % of the words once
-    more.  Null sources form one source; documents without words take 0; rows
-    that repeat a key are taken or left together.  An empty table gives no rows.
-    ``targets`` are the options of ``source_targets``.
+
+def plan_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
+             **targets) -> tuple[DataFrame, DataFrame]:
+    """Size and place of each document, and what the mix takes of each source.
+
+    The second frame has ``source``, ``source_size``, ``target``, ``full`` (how
+    often every document is taken) and ``threshold`` (places below it are taken
+    once more).  ``targets`` are the options of ``source_targets``.
     """
     written = writer(docs.sparkSession, shared_dir(docs.sparkSession, "source-mix"))
-    hashed = F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - PLACE_BITS)
     sizes = written(docs.select(F.col(key).alias("doc_id"), F.col(source).cast("string").alias("source"),
-                                word_count(F.col(text)).alias("size"), hashed.alias("place")), "sizes")
+                                word_count(F.col(text)).alias("size"), place(key).alias("place")), "sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = source_targets(totals, **targets).withColumn("full", full.cast("long"))
     plan = written(plan.withColumn("rest", F.col("target") - F.col("full") * F.col("source_size")), "targets")
     found = fill_budgets(sizes.withColumnRenamed("source", "part"),
                          plan.select(F.col("source").alias("part"), "rest"), written).withColumnRenamed("part", "at")
-    plan = written(plan.join(found, F.col("source").eqNullSafe(F.col("at"))).drop("rest", "at"), "plan")
-    again = (F.col("place") < F.col("threshold")).cast("long")
+    return sizes, written(plan.join(found, F.col("source").eqNullSafe(F.col("at"))).drop("rest", "at"), "plan")
+
+
+def times_taken(at: Column) -> Column:
+    return F.col("full") + (at < F.col("threshold")).cast("long")
+
+
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """How much of each document the mix takes: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken``.
+
+    ``taken`` is a whole multiple of ``size``: a target of 1.3 times its source
+    takes every document once and, by hash, documents with 30 % of the words once
+    more.  Null sources form one source; documents without words take 0; rows
+    that repeat a key are taken or left together.  An empty table gives no rows.
+    ``options`` are those of ``plan_mix``.
+    """
+    sizes, plan = plan_mix(docs, **options)
     return joined(sizes, plan, "source").select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("size") * (F.col("full") + again)).alias("taken"))
+        "doc_id", "source", "size", "source_size", "target", (F.col("size") * times_taken(F.col("place"))).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", **options) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, each as often as it takes them, with the same columns."""
+    plan = plan_mix(docs, key=key, source=source, **options)[1].select(
+        F.col("source").alias("mix_source"), "full", "threshold")
+    kept = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+    rows = docs.select(kept, F.col(source).cast("string").alias("mix_source"), place(key).alias("place"))
+    times = times_taken(F.col("place")).cast("int")
+    return (joined(rows, plan, "mix_source").select("row", times.alias("times")).where("times > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*"))
