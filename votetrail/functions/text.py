@@ -21,11 +21,13 @@ FIELD_TRIM_CHARS = " \t\n\r\x00\x0b"
 # field (doubled quotes inside, may hold tabs) ending at a tab or the line end,
 # or any run of characters other than tab.  The line is matched with one tab
 # put in front, so every field, the first included, starts at a consumed tab.
-_FIELD_PATTERN = r'\t("(?:[^"]|"")*"(?=\t|$)|[^\t]*)'
-_QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+# Possessive repetition keeps the stack flat for quoted fields of any length.
+_FIELD_PATTERN = r'\t("[^"]*+(?:""[^"]*+)*+"(?=\t|$)|[^\t]*)'
+_QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 # Record time: day/month/year hour:minute:second; day, month and hour may have one digit.
-_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
+# \z, unlike $, does not accept a line terminator (CR or byte 85) after the seconds.
+_TIME_PATTERN = r"\A(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})\z"
 
 
 def latin9_decode(raw) -> Column:
@@ -59,7 +61,7 @@ def parse_record_time(text) -> Column:
     """Parse ``d/m/yyyy H:MM:SS`` into TIMESTAMP_NTZ; null unless it names a real date and time."""
     col = F.col(text) if isinstance(text, str) else text
     part = F.split(col, "[/ :]", -1)
-    day, month, year, hour, minute, second = [part[i].cast("int") for i in range(6)]
+    day, month, year, hour, minute, second = [F.get(part, F.lit(i)).try_cast("int") for i in range(6)]
     valid = col.rlike(_TIME_PATTERN) & (hour <= 23) & (minute <= 59) & (second <= 59)
     stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     return F.when(valid, stamp)

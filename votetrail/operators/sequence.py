@@ -10,6 +10,8 @@ segments instead:
 1. ``split_ordered`` range-partitions rows on the full ordering key
    ``(by..., order...)``.  The range bounds come from a sample, so a hot key
    is cut into many partitions; the partition number becomes a segment tag.
+   The tagged rows are written to the shared folder once, so that everything
+   derived from them sees the same segments, also after an executor is lost.
 2. Windows run per ``(by..., segment)``: every task sees a bounded slice.
 3. The last row of every segment is its summary (one row per key and
    segment, far smaller than the data); it carries the values of earlier
@@ -30,15 +32,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from votetrail.session import shared_dir
+
 SEGMENT = "_segment"
 
 
 def split_ordered(df: DataFrame, by: Sequence[str], order: Sequence[str],
                   partitions: int | None = None) -> DataFrame:
-    """Range-partition ``df`` on ``by + order`` and tag each row with its segment."""
+    """Range-partition ``df`` on ``by + order``, tag each row with its segment and write the result once.
+
+    Range bounds come from a sample that differs between plans; reading the
+    written rows is what lets per-segment windows and summaries be combined.
+    """
     keys = [F.col(c) for c in (*by, *order)]
     parted = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    return parted.withColumn(SEGMENT, F.spark_partition_id())
+    tagged = parted.withColumn(SEGMENT, F.spark_partition_id())
+    path = shared_dir(df.sparkSession, "segments")
+    tagged.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(tagged.schema).parquet(path)
 
 
 def _segment_window(by: Sequence[str], order: Sequence[str]):

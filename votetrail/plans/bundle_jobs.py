@@ -240,7 +240,7 @@ def incremental_bundle_ingest(spark: SparkSession, root: str, out_dir: str | Non
         batch_no = 0 if state["batch"] is None else state["batch"] + 1
         todo = members.where(F.col("received_at") < cutoff)
         if state["mark"] is not None:
-            todo = todo.where(F.col("received_at") > F.lit(state["mark"]))
+            todo = todo.where(F.col("received_at") >= F.lit(state["mark"]))
         todo = distinct_members(todo.join(ledger.select("region", "member"), ["region", "member"], "left_anti"))
         if todo.limit(1).count() == 0:
             continue

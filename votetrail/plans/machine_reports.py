@@ -261,7 +261,7 @@ def message_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def hash_format_check(spark: SparkSession, root: str) -> DataFrame:
     """Records whose hash is null, empty, malformed or well formed (16 upper-case hex digits)."""
     h = F.col("hash")
-    good = h.rlike("^[0-9A-F]{16}$")
+    good = h.rlike(r"\A[0-9A-F]{16}\z")
     return (machine_log(spark, root).groupBy(*REGION_ROUND).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(h.isNull()).cast("long").alias("null_hash"),

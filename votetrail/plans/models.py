@@ -106,8 +106,7 @@ def _nearest(features: list, centres: list) -> tuple[F.Column, F.Column]:
     return best_i, F.sqrt(best_d)
 
 
-def machine_gap_profile_clusters(spark: SparkSession, root: str, clusters: int = CLUSTERS,
-                                 max_iterations: int = 100) -> DataFrame:
+def machine_gap_profile_clusters(spark: SparkSession, root: str, clusters: int = CLUSTERS) -> DataFrame:
     """Lloyd's k-means on the binned gap shares of machines, from deterministic starting centres.
 
     The machine features are checkpointed once (one row per machine); each
@@ -127,7 +126,7 @@ def machine_gap_profile_clusters(spark: SparkSession, root: str, clusters: int =
     picked = {r["pos"]: [r[n] for n in names] for r in feats.where(F.col("pos").isin(*starts)).collect()}
     centres = [picked[p] for p in starts]
     cols = [F.col(n) for n in names]
-    for _ in range(max_iterations):
+    while True:
         idx, _ = _nearest(cols, centres)
         assigned = feats.withColumn("cluster", idx)
         means = {r["cluster"]: [r[n] for n in names]

@@ -14,8 +14,10 @@ directory reads completely yields no log and one ``archive`` reject row.
 from __future__ import annotations
 
 import io
+import lzma
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,11 +33,13 @@ from votetrail.sources.tables import spread_for_cpu
 # executors need no copy of this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Nesting deeper than this is treated as a damaged archive.
-MAX_DEPTH = 32
+# What zipfile and its decompressors raise on damaged, encrypted or unsupported entries.
+BROKEN = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, ValueError, OSError, EOFError,
+          NotImplementedError, RuntimeError)
 
 KIND_LOG = "log"
 KIND_REJECT = "reject"
+KIND_UNREADABLE = "unreadable log"
 
 EXPANDED_SCHEMA = T.StructType([
     T.StructField("region", T.StringType()),
@@ -68,7 +72,7 @@ def _open_zip(data: bytes):
         zf = zipfile.ZipFile(io.BytesIO(data))
         zf.infolist()
         return zf
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, ValueError, OSError, EOFError, NotImplementedError):
+    except BROKEN:
         return None
 
 
@@ -82,33 +86,41 @@ def opens_as_zip_series(payload: pd.Series) -> pd.Series:
     return payload.map(opens_as_zip)
 
 
-def walk_archive(chain: list[str], data: bytes, depth: int = 0):
+def walk_archive(chain: list[str], data: bytes):
     """Yield ``(kind, chain, log_file, content, depth)`` for one archive and everything inside it.
 
     ``chain`` names the archive itself, from the bundle member down.  Logs are
     yielded with the chain of the archive that holds them; archives that do
-    not open are yielded once as rejects.
+    not open are yielded once as rejects, and logs that cannot be decompressed
+    as unreadable logs without content.  Archives may be nested to any depth.
     """
-    zf = _open_zip(data) if depth <= MAX_DEPTH else None
+    zf = _open_zip(data)
     if zf is None:
-        yield KIND_REJECT, chain, None, None, depth
+        yield KIND_REJECT, chain, None, None, 0
         return
-    with zf:
-        for info in zf.infolist():
-            name = info.filename
-            if info.is_dir() or _skipped(name):
-                continue
-            try:
-                content = zf.read(info)
-            except (zipfile.BadZipFile, ValueError, OSError, EOFError, NotImplementedError, RuntimeError):
-                if name.endswith(LOG_SUFFIX):
-                    continue
-                yield KIND_REJECT, [*chain, name], None, None, depth + 1
-                continue
-            if name.endswith(LOG_SUFFIX):
-                yield KIND_LOG, chain, name, content, depth
-            else:
-                yield from walk_archive([*chain, name], content, depth + 1)
+    held = [(zf, iter(zf.infolist()), chain)]
+    while held:
+        zf, entries, chain = held[-1]
+        info = next(entries, None)
+        if info is None:
+            zf.close()
+            held.pop()
+            continue
+        name, depth = info.filename, len(held) - 1
+        if info.is_dir() or _skipped(name):
+            continue
+        try:
+            content = zf.read(info)
+        except BROKEN:
+            content = None
+        if name.endswith(LOG_SUFFIX):
+            yield KIND_LOG if content is not None else KIND_UNREADABLE, chain, name, content, depth
+            continue
+        inner = None if content is None else _open_zip(content)
+        if inner is None:
+            yield KIND_REJECT, [*chain, name], None, None, depth + 1
+        else:
+            held.append((inner, iter(inner.infolist()), [*chain, name]))
 
 
 # Expanded logs are handed back to Spark in chunks of about this many bytes.
