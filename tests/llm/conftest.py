@@ -1,0 +1,30 @@
+"""Small document tables for the text operators.  All texts and credentials are made up for the tests."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+
+SCHEMA = "doc_id long, text string, lang string, source string, threshold int, part string"  # the last two clash with inner names
+
+
+def sentence(rng: random.Random, words: int = 40) -> str:
+    stems = "the of and river stone green walked under seven lamps window evening market slowly bright paper train".split()
+    return " ".join(rng.choice(stems) + rng.choice(["", "", "er", "ly"]) for _ in range(words)).capitalize() + "."
+
+
+@pytest.fixture(scope="session")
+def docs(spark):
+    """Clean, empty, null, very long, repeated and near-equal rows."""
+    rng = random.Random(7)
+    rows = [(i, sentence(rng), "en", f"s{i % 4}", i, "p") for i in range(120)]
+    rows += [(200, None, None, None, None, None), (201, "", "en", "s0", 1, "p"), (202, " \t\n", "en", None, 1, "p"),
+             (203, "Hi", "en", "s1", 1, "p"), (204, sentence(rng, 60_000), "en", "s2", 1, "p")]
+    rows += [(300 + i, rows[5][1], "en", "s3", 1, "p") for i in range(30)] + [(5, rows[5][1], "en", "s1", 5, "p")]
+    return spark.createDataFrame(rows, SCHEMA).repartition(5)
+
+
+@pytest.fixture(scope="session")
+def empty(spark):
+    return spark.createDataFrame([], SCHEMA)

@@ -12,7 +12,7 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK = 64  # queries whose surviving pairs are computed together
@@ -49,7 +49,7 @@ def nearest_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
             yield part_ids[i], list(zip((-exact[best]).tolist(), ids[column[best]].tolist()))
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 20, block_rows: int = 2048) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column | str, k: int = 20, block_rows: int = 2048) -> DataFrame:
     """(``query_id``, ``rank``, ``vec_id``, ``score``) of the ``k`` nearest of each row for which ``is_query`` holds.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Score is the inner product in
