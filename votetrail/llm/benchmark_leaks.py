@@ -44,7 +44,7 @@ def template_windows(texts: DataFrame, key: str, text: str, keep_values: bool) -
     ``values`` has the values of the placeholders in the window's places; it is
     null if there are none in the text or they aren't asked for.
     """
-    is_slot = lambda w: w < F.lit("\x04")
+    is_slot = lambda w: w < F.lit("\x04")
 
     def hashes(words: Column) -> Column:
         single = F.transform(words, lambda w: F.xxhash64(F.when(is_slot(w), F.substring(w, 1, 1)).otherwise(w) if keep_values else w))

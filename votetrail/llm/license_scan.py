@@ -70,7 +70,7 @@ def phrase_places(words: Column, phrase: str) -> Column:
     """(count, first, last) of the places of a phrase, as word numbers from 0; null if there are none."""
     length = len(phrase.split())
     # Between the places lie the parts of the text; spaces around the phrase stay with them.
-    parts = lambda: F.split(words, f"(?<= ){phrase}(?= )")
+    parts = lambda: F.split(words, f"(?<= ){phrase}(?= )")
     found = let(parts(), lambda p: F.struct(
         (F.size(p) - 1).cast("long").alias("n"), (spaces(p[0]) - 1).alias("first"),
         (spaces(words) - spaces(F.element_at(p, -1)) - length).alias("last")))
@@ -120,7 +120,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     places = F.struct(*[phrase_places(words, phrase).alias(label) for label, phrase in PHRASES.items()])
     notices = F.struct(*[notice_score(words, index[label], key, len(notice.split(key)[0].split())).alias(label)
                          for label, (notice, key) in NOTICES.items()])
-    labels = lambda group, names: F.array_compact(F.array(*[F.when(F.col(group)[n].isNotNull(), n) for n in names]))
+    labels = lambda group, names: F.array_compact(F.array(*[F.when(F.col(group)[n].isNotNull(), n) for n in names]))
     return (docs.withColumn("spaced_words", spaced_words(F.col(text)))
             .withColumn("found", F.explode(F.array(F.struct((spaces(words) - 1).alias("n_words"), places.alias("places"), notices.alias("notices")))))
             .drop("spaced_words")

@@ -73,7 +73,7 @@ def nearest(vectors: DataFrame, is_query: Column | str, k: int = 20, block_rows:
 
     queries, n_queries = blocks(usable.where(is_query), "q")
     candidates, n_candidates = blocks(usable, "c")
-    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     # Every query meets every candidate, as asked; a tile is the unit that tasks share.
     tiles = (queries.withColumn("c", each(n_candidates))
              .join(candidates.withColumn("q", each(n_queries)), ["length", "q", "c"]))

@@ -46,9 +46,9 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Count and place the secrets in every document."""
     found = secret_scan.scan(table(spark, root, "documents")).select("doc_id", "secrets")
     base = F.filter("secrets", lambda s: s["kind"] != "guess")
-    listed = lambda spans: F.array_join(F.transform(
+    listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
