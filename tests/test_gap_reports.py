@@ -70,3 +70,6 @@ def test_report_csv_files(spark, tmp_path):
     assert len({f.rsplit("/", 1)[0] for f in files}) == region_rounds
     for f in files:
         assert open(f, encoding="utf-8").readline().strip() == "uf;id;arquivo;data_hora;segundos_depois"
+    gap_reports.write_bursts_csv(spark, root, bursts.limit(0), str(tmp_path / "bursts"), 10, 5)
+    files = glob.glob(str(tmp_path / "bursts" / "s=10" / "q=5" / "region=*" / "round_no=*" / "*.csv"))
+    assert len(files) == region_rounds and all(len(open(f, encoding="utf-8").readlines()) == 1 for f in files)

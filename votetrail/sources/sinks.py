@@ -41,37 +41,6 @@ def replace_partition(df: DataFrame, path: str, values: dict) -> None:
     df.drop(*values.keys()).write.mode("overwrite").parquet(partition_dir(path, values))
 
 
-def _filesystem(uri: str):
-    import pyarrow.fs as pafs
-
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    elif "://" not in uri:
-        uri = "file://" + uri
-    return pafs.FileSystem.from_uri(uri)
-
-
-def missing_folders(uris: Sequence[str]) -> list[str]:
-    """Those of ``uris`` that do not exist (one listing call per filesystem)."""
-    import pyarrow.fs as pafs
-
-    if not uris:
-        return []
-    fs, _ = _filesystem(uris[0])
-    infos = fs.get_file_info([_filesystem(u)[1] for u in uris])
-    return [u for u, info in zip(uris, infos) if info.type == pafs.FileType.NotFound]
-
-
-def write_text_files(files: Iterable[tuple[str, str]]) -> None:
-    """Write small text files (such as report headers) to any filesystem URI."""
-    for uri, text in files:
-        fs, p = _filesystem(uri)
-        parent = p.rsplit("/", 1)[0]
-        fs.create_dir(parent, recursive=True)
-        with fs.open_output_stream(p) as out:
-            out.write(text.encode("utf-8"))
-
-
 def write_csv_report(df: DataFrame, path: str, partition_cols: Sequence[str], columns: Sequence[str],
                      sort_cols: Sequence[str], header_names: Sequence[str],
                      expected_partitions: Iterable[dict] = (),
@@ -88,6 +57,12 @@ def write_csv_report(df: DataFrame, path: str, partition_cols: Sequence[str], co
     out = (renamed.repartition(*[F.col(c) for c in partition_cols])
            .sortWithinPartitions(*partition_cols, *[f"_sort{i}" for i in range(len(sort_cols))])
            .drop(*[f"_sort{i}" for i in range(len(sort_cols))]))
+    if expected_partitions:
+        # Every expected report is reduced to its header first; those with rows are then replaced.
+        titles = [(*[p[c] for c in partition_cols], *header_names) for p in expected_partitions]
+        (df.sparkSession.createDataFrame(titles, [*partition_cols, *header_names]).coalesce(1)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("sep", ";").partitionBy(*partition_cols).csv(path))
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("header", True)
@@ -95,9 +70,6 @@ def write_csv_report(df: DataFrame, path: str, partition_cols: Sequence[str], co
      .option("timestampNTZFormat", timestamp_format)
      .partitionBy(*partition_cols)
      .csv(path))
-    header = ";".join(header_names) + "\n"
-    folders = [partition_dir(path, {c: p[c] for c in partition_cols}) for p in expected_partitions]
-    write_text_files((folder + "/part-00000-header.csv", header) for folder in missing_folders(folders))
 
 
 def jdbc_write(df: DataFrame, url: str, table: str, properties: dict | None = None,
