@@ -51,7 +51,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return round(float(f"{v:.12g}"), 9)  # doubles differ in their last digits by the order of sums
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):

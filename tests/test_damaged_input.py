@@ -70,3 +70,16 @@ def test_ids_are_unique_over_many_segments(spark, coalesce):
     finally:
         for name, value in zip(names, before):
             spark.conf.set(name, value)
+
+
+def test_integrity_check_names_the_damaged_entry(spark):
+    inner = zipped({"logd.dat": b"nested\n" * 30})
+    whole = zipped({"a.dat": b"first\n" * 50, "b.dat": b"second\n" * 50, "old.jez": inner, "x.pdf": b"left out"})
+    damaged = bytearray(whole)
+    damaged[whole.index(b"a.dat") + 7] ^= 0x55
+    rows = [("AC", "m.logjez", bytes(damaged)), ("AC", "n.logjez", whole), ("AC", "none.logjez", b"no archive")]
+    found = A.check_members(spark.createDataFrame(rows, "region string, member string, payload binary")).collect()
+    entries = [("a.dat", 300), ("b.dat", 350), ("old.jez", len(inner))]
+    expected = {(m, e, n, (m, e) != ("m.logjez", "a.dat")) for m in ("m.logjez", "n.logjez") for e, n in entries}
+    expected |= {(f"{m}/old.jez", "logd.dat", 210, True) for m in ("m.logjez", "n.logjez")}
+    assert {(r.member, r.entry, r.bytes, r.whole) for r in found} == expected and len(found) == 8

@@ -27,6 +27,9 @@ REASON_ARITY = "arity"
 REASON_TIMESTAMP = "timestamp"
 REASON_WIDTH = "width"
 
+# Numbers of an election's rounds.
+ROUNDS = (1, 2)
+
 # Burst defaults: gap bound S in seconds and run threshold Q.
 DEFAULT_BURST_SECONDS = 10
 DEFAULT_BURST_MIN_RUN = 5
@@ -41,7 +44,7 @@ def validate_region(region: str) -> str:
 
 def validate_round(round_no) -> int:
     """Return ``round_no`` as an int if it is 1 or 2, else raise ``ValueError``."""
-    if isinstance(round_no, bool) or not isinstance(round_no, int) or round_no not in (1, 2):
+    if isinstance(round_no, bool) or not isinstance(round_no, int) or round_no not in ROUNDS:
         raise ValueError(f"round must be 1 or 2, got {round_no!r}")
     return round_no
 

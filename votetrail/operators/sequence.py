@@ -9,15 +9,15 @@ segments instead:
 
 1. ``split_ordered`` range-partitions rows on the full ordering key
    ``(by..., order...)``.  The range bounds come from a sample, so a hot key
-   is cut into many partitions; the partition number becomes a segment tag.
+   is cut into many partitions; partition number and key become a segment tag.
    The tagged rows are written to the shared folder once, so that everything
    derived from them sees the same segments, also after an executor is lost.
-2. Windows run per ``(by..., segment)``: every task sees a bounded slice.
+2. Windows run per segment: every task sees a bounded slice.
 3. The last row of every segment is its summary (one row per key and
    segment, far smaller than the data); it carries the values of earlier
-   segments into the next ones.  Taking it from the same window keeps both
-   sides of the plan on one shuffle.  Adaptive execution broadcasts the
-   summary when it is small and falls back to a sort-merge join otherwise.
+   segments into the next ones.  Windows and joins use the tag alone, which
+   is never null, so the rows are shuffled once even if the summary is too
+   large for adaptive execution to broadcast it.
 
 Lags and carry-forwards need an ordering that is total (for the log table,
 ``ts`` then the unique ``id``) so that "the previous row" is well defined.
@@ -35,6 +35,19 @@ from pyspark.sql import functions as F
 from votetrail.session import shared_dir
 
 SEGMENT = "_segment"
+PART_DIGITS = 8
+
+
+def _segment_tag(by: Sequence[str]) -> Column:
+    """The number of the row's part, then its ``by`` values with their lengths (a dash for a null)."""
+    values = [F.col(c).cast("string") for c in by]
+    return F.concat(F.lpad(F.spark_partition_id().cast("string"), PART_DIGITS, "0"),
+                    *[F.coalesce(F.concat(F.length(v), F.lit(":"), v), F.lit("-")) for v in values])
+
+
+def segment_part() -> Column:
+    """The part of the range split that a tagged row lies in, whatever its key."""
+    return F.substring(SEGMENT, 1, PART_DIGITS)
 
 
 def split_ordered(df: DataFrame, by: Sequence[str], order: Sequence[str],
@@ -46,23 +59,14 @@ def split_ordered(df: DataFrame, by: Sequence[str], order: Sequence[str],
     """
     keys = [F.col(c) for c in (*by, *order)]
     parted = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    tagged = parted.withColumn(SEGMENT, F.spark_partition_id())
+    tagged = parted.withColumn(SEGMENT, _segment_tag(by))
     path = shared_dir(df.sparkSession, "segments")
     tagged.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(tagged.schema).parquet(path)
 
 
-def _segment_window(by: Sequence[str], order: Sequence[str]):
-    return Window.partitionBy(*by, SEGMENT).orderBy(*order)
-
-
-def _key_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Left join on ``by + segment`` where nulls in ``by`` match each other."""
-    keys = [*by, SEGMENT]
-    right = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                         *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(right[f"_r_{k}"]) for k in keys]
-    return left.join(right, on=cond, how="left").drop(*[f"_r_{k}" for k in keys])
+def _segment_window(order: Sequence[str]):
+    return Window.partitionBy(SEGMENT).orderBy(*order)
 
 
 def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str],
@@ -72,7 +76,7 @@ def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str],
     ``df`` must come from :func:`split_ordered` with the same ``by`` and ``order``.
     The first row of each ``by`` group gets nulls.
     """
-    window = _segment_window(by, order)
+    window = _segment_window(order)
     packed = F.struct(*[F.col(c).alias(c) for c in columns])
     local = (df.withColumn("_packed", packed)
              .withColumn("_prev_local", F.lag(F.col("_packed")).over(window))
@@ -82,9 +86,9 @@ def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str],
     last = local.where(F.col("_is_last")).select(*by, SEGMENT, F.col("_packed").alias("_last"))
     carry = (last
              .withColumn("_carry", F.lag(F.col("_last")).over(Window.partitionBy(*by).orderBy(SEGMENT)))
-             .select(*by, SEGMENT, "_carry"))
+             .select(SEGMENT, "_carry"))
 
-    joined = _key_join(local, carry, by)
+    joined = local.join(carry, SEGMENT, "left")
     prev = F.coalesce(F.col("_prev_local"), F.col("_carry"))
     return (joined
             .withColumn("_prev", prev)
@@ -100,7 +104,7 @@ def with_carried(df: DataFrame, by: Sequence[str], order: Sequence[str],
     within ``by``) whose ``mark`` is true, or null when there is none.
     ``df`` must come from :func:`split_ordered`.  All targets share one window.
     """
-    window = _segment_window(by, order)
+    window = _segment_window(order)
     running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = df.withColumn("_is_last", F.lead(F.lit(1)).over(window).isNull())
     for name, (mark, value) in targets.items():
@@ -108,10 +112,10 @@ def with_carried(df: DataFrame, by: Sequence[str], order: Sequence[str],
 
     # A segment's last row holds its last marked value; later segments take the newest one before them.
     before = Window.partitionBy(*by).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    summary = local.where(F.col("_is_last")).select(*by, SEGMENT, *[
+    summary = local.where(F.col("_is_last")).select(SEGMENT, *[
         F.last(F.col(f"_l_{name}"), ignorenulls=True).over(before).alias(f"_c_{name}") for name in targets])
 
-    joined = _key_join(local, summary, by)
+    joined = local.join(summary, SEGMENT, "left")
     outs = [F.coalesce(F.col(f"_l_{name}"), F.col(f"_c_{name}")).alias(name) for name in targets]
     return joined.select(*df.columns, *outs)
 
@@ -125,15 +129,15 @@ def with_running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str],
     the totals of earlier segments give the offsets.  Rows that tie on the
     whole ordering key fall in one segment and are summed in either order.
     """
-    window = _segment_window(by, order)
+    window = _segment_window(order)
     running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = df.withColumn("_is_last", F.lead(F.lit(1)).over(window).isNull())
     for name, expr in sums.items():
         local = local.withColumn(f"_r_{name}", F.coalesce(F.sum(expr.cast("long")).over(running), F.lit(0)))
     before = Window.partitionBy(*by).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = local.where(F.col("_is_last")).select(*by, SEGMENT, *[
+    offsets = local.where(F.col("_is_last")).select(SEGMENT, *[
         F.coalesce(F.sum(f"_r_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums])
-    joined = _key_join(local, offsets, by)
+    joined = local.join(offsets, SEGMENT, "left")
     return joined.select(*df.columns, *[
         (F.col(f"_o_{n}") + F.col(f"_r_{n}")).cast("long").alias(n) for n in sums])
 

@@ -80,6 +80,18 @@ def archive_rejects(spark: SparkSession, root: str) -> DataFrame:
             .select("region", "member", "depth", F.lit(REASON_ARCHIVE).alias("reason")))
 
 
+def bundle_integrity_check(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Unpack every file in the delivered archives and tell which are whole.
+
+    The damaged ones are also written as a table of their own, ``damaged``, so
+    that logs missing from an import can be asked for again.
+    """
+    out_dir = out_dir or shared_dir(spark, "bundle_integrity_check")
+    checked = stage(spark, A.check_members(distinct_members(bundle_members(spark, root))), f"{out_dir}/checked")
+    checked.where(~F.col("whole")).write.mode("overwrite").parquet(f"{out_dir}/damaged")
+    return checked
+
+
 def bundle_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per region: files by action, bytes, logs found and the latest arrival."""
     members = bundle_members(spark, root)

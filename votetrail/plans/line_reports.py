@@ -69,11 +69,8 @@ def record_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_records(spark: SparkSession, root: str, rejects_dir: str | None = None) -> DataFrame:
-    """Every malformed line with origin, decoded text and reason; also written as its own table."""
-    rejects = R.rejected_rows(classified(spark, root))
-    if rejects_dir:
-        rejects.write.mode("overwrite").parquet(rejects_dir)
-    return rejects
+    """Every malformed line with origin, decoded text and reason, written as a table of its own."""
+    return stage(spark, R.rejected_rows(classified(spark, root)), rejects_dir or shared_dir(spark, "reject_records"))
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from votetrail.constants import VOTE_EVENT, VOTE_MESSAGE, validate_region, valid
 from votetrail.functions.timecols import epoch_seconds, seconds_between, truncate_to_minute
 from votetrail.operators import gaps as G
 from votetrail.operators import profiles as P
-from votetrail.operators.sequence import SEGMENT, split_ordered, with_previous, with_running_sums
+from votetrail.operators.sequence import SEGMENT, segment_part, split_ordered, with_previous, with_running_sums
 from votetrail.session import shared_dir
 from votetrail.sources import sinks
 from votetrail.sources.tables import calendar, machine_log, restrict, uf_codes
@@ -161,12 +161,12 @@ def peak_minute_per_machine(spark: SparkSession, root: str) -> DataFrame:
 def longest_pauses_top(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
     """The ``top`` longest gaps per region and round, ties by time then id.
 
-    Ranked in two levels: first within each scan segment, then among the few
+    Ranked in two levels: first within each part of the scan, then among the few
     survivors of each region-round, so no region is ranked in one task.
     """
     gaps = _gaps(spark, root, keep_segment=True).where(F.col("gap_s").isNotNull())
     order = [F.col("gap_s").desc(), F.col("ts").asc(), F.col("id").asc()]
-    local = (gaps.withColumn("_r", F.row_number().over(Window.partitionBy(*REGION_ROUND, SEGMENT).orderBy(*order)))
+    local = (gaps.withColumn("_r", F.row_number().over(Window.partitionBy(*REGION_ROUND, segment_part()).orderBy(*order)))
              .where(F.col("_r") <= top))
     ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy(*REGION_ROUND).orderBy(*order)))
     return (ranked.where(F.col("rank") <= top)

@@ -21,6 +21,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,41 +87,56 @@ def opens_as_zip_series(payload: pd.Series) -> pd.Series:
     return payload.map(opens_as_zip)
 
 
-def walk_archive(chain: list[str], data: bytes):
-    """Yield ``(kind, chain, log_file, content, depth)`` for one archive and everything inside it.
+def archive_entries(chain: list[str], archive: zipfile.ZipFile, stated_length: bool = False):
+    """Yield ``(chain, info, content, opens)`` for every entry of an archive and of the archives inside it.
 
-    ``chain`` names the archive itself, from the bundle member down.  Logs are
-    yielded with the chain of the archive that holds them; archives that do
-    not open are yielded once as rejects, and logs that cannot be decompressed
-    as unreadable logs without content.  Archives may be nested to any depth.
+    Folders and companion files are left out unread.  ``chain`` names the
+    archives from the bundle member down to the one that holds the entry.
+    ``content`` is None if the entry cannot be unpacked or has another checksum
+    (or, with ``stated_length``, another length) than stated; ``opens`` tells whether an entry that is no log is an archive, whose
+    entries then follow.  Archives may be nested to any depth.
     """
-    zf = _open_zip(data)
-    if zf is None:
-        yield KIND_REJECT, chain, None, None, 0
-        return
-    held = [(zf, iter(zf.infolist()), chain)]
+    held = [(archive, iter(archive.infolist()), chain)]
     while held:
-        zf, entries, chain = held[-1]
+        archive, entries, chain = held[-1]
         info = next(entries, None)
         if info is None:
-            zf.close()
+            archive.close()
             held.pop()
             continue
-        name, depth = info.filename, len(held) - 1
-        if info.is_dir() or _skipped(name):
+        if info.is_dir() or _skipped(info.filename):
             continue
         try:
-            content = zf.read(info)
+            content = archive.read(info)
+            if stated_length and len(content) != info.file_size:
+                content = None
         except BROKEN:
             content = None
-        if name.endswith(LOG_SUFFIX):
-            yield KIND_LOG if content is not None else KIND_UNREADABLE, chain, name, content, depth
-            continue
-        inner = None if content is None else _open_zip(content)
-        if inner is None:
-            yield KIND_REJECT, [*chain, name], None, None, depth + 1
-        else:
-            held.append((inner, iter(inner.infolist()), [*chain, name]))
+        is_log = info.filename.endswith(LOG_SUFFIX)
+        inner = None if content is None or is_log else _open_zip(content)
+        yield chain, info, content, inner is not None
+        if inner is not None:
+            held.append((inner, iter(inner.infolist()), [*chain, info.filename]))
+
+
+def walk_archive(chain: list[str], data: bytes):
+    """Yield ``(kind, chain, log_file, content, depth)`` for one archive and everything inside it.
+
+    ``chain`` names the archive itself, from the bundle member down.  Logs are
+    yielded with the chain of the archive that holds them; archives that do
+    not open are yielded once as rejects, and logs that cannot be decompressed
+    as unreadable logs without content.
+    """
+    archive = _open_zip(data)
+    if archive is None:
+        yield KIND_REJECT, chain, None, None, 0
+        return
+    for holder, info, content, opens in archive_entries(chain, archive):
+        depth = len(holder) - len(chain)
+        if info.filename.endswith(LOG_SUFFIX):
+            yield KIND_LOG if content is not None else KIND_UNREADABLE, holder, info.filename, content, depth
+        elif not opens:
+            yield KIND_REJECT, [*holder, info.filename], None, None, depth + 1
 
 
 # Expanded logs are handed back to Spark in chunks of about this many bytes.
@@ -156,6 +172,27 @@ def expand_members(members: DataFrame) -> DataFrame:
     return spread_for_cpu(todo).mapInPandas(_expand_batches, EXPANDED_SCHEMA)
 
 
+CHECKED_SCHEMA = "region string, member string, entry string, bytes long, whole boolean"
+
+
+def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["region", "member", "entry", "bytes", "whole"]
+    for batch in batches:
+        for region, member, payload in zip(*(batch.column(c) for c in ("region", "member", "payload"))):
+            archive = _open_zip(payload.as_py())
+            found = [] if archive is None else [
+                (region.as_py(), "/".join(chain), info.filename, info.file_size, content is not None)
+                for chain, info, content, _ in archive_entries([member.as_py()], archive, stated_length=True)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=names)
+
+
+def check_members(members: DataFrame) -> DataFrame:
+    """Unpack every entry of the archives among ``members``; one row per entry, ``whole`` if it is undamaged."""
+    todo = members.where(~is_skipped("member")).select("region", "member", "payload")
+    return spread_for_cpu(todo).mapInArrow(_check_batches, CHECKED_SCHEMA)
+
+
 def log_lines_of(logs: DataFrame) -> DataFrame:
     """Split expanded logs at LF into numbered raw lines (a final LF ends the last line).
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from votetrail.constants import validate_region, validate_round
+from votetrail.constants import ROUNDS, validate_region, validate_round
 
 MACHINE_LOG_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -119,21 +119,15 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
             .select(*cols))
 
 
-# The calendar is a handful of rows; refuse anything that is not a small table.
-MAX_CALENDAR_ROWS = 1000
-
-
 def calendar(spark: SparkSession, root: str) -> dict:
     """Election calendar ``{round_no: election_day}`` from the ``election_rounds`` table.
 
-    It is turned into literals of the day-to-round expression, so the table is
-    read once on the driver; its size is checked first.
+    It becomes literals of the day-to-round expression.  An election has two
+    rounds, so two rows reach the driver at most, however long the table is.
     """
-    rows = election_rounds(spark, root).where("round_no IS NOT NULL AND election_day IS NOT NULL") \
-        .limit(MAX_CALENDAR_ROWS + 1).collect()
-    if len(rows) > MAX_CALENDAR_ROWS:
-        raise ValueError(f"election_rounds has more than {MAX_CALENDAR_ROWS} rows")
-    return {int(r["round_no"]): r["election_day"] for r in rows}
+    rows = (election_rounds(spark, root).where(F.col("round_no").isin(*ROUNDS) & F.col("election_day").isNotNull())
+            .groupBy("round_no").agg(F.max("election_day").alias("election_day")).collect())
+    return {r["round_no"]: r["election_day"] for r in rows}
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
