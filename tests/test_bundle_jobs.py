@@ -140,24 +140,55 @@ def test_ingest_bundles(spark, scale, tmp_path):
     assert_same_rows(rows_of_spark(one, cols), exp_one, "ingest_region_round")
 
 
-def test_incremental_and_resume(spark, tmp_path):
+COLUMNS = ["ts", "level", "contest", "event", "message", "hash", "is_vote", "source", "region", "round_no"]
+REJECTS = "region string, source string, member string, log_file string, line_no long, line string, reason string"
+
+
+@pytest.fixture(scope="module")
+def whole(spark, tmp_path_factory):
+    """Rows and rejects of one uninterrupted import."""
+    out = str(tmp_path_factory.mktemp("whole"))
+    rows = rows_of_spark(BJ.ingest_bundles(spark, data_dir("sf0.01"), out), COLUMNS)
+    return rows, rows_of_spark(spark.read.parquet(f"{out}/rejects"))
+
+
+def assert_whole(spark, table, out, whole, label):
+    assert_same_rows(rows_of_spark(table, COLUMNS), whole[0], label)
+    assert_same_rows(rows_of_spark(BJ.committed_rows(spark, out, "rejects", REJECTS)), whole[1], f"{label} rejects")
+    assert table.select("id").distinct().count() == table.count()
+
+
+def test_incremental(spark, whole, tmp_path):
+    out = str(tmp_path / "inc")
+    assert_whole(spark, BJ.incremental_bundle_ingest(spark, data_dir("sf0.01"), out), out, whole, "incremental")
+
+
+@pytest.mark.parametrize("stop_before", ["log_table", "rejects", "ledger"])
+def test_resume_after_a_stop_between_two_writes(spark, whole, tmp_path, monkeypatch, stop_before):
+    """A batch is cut short before each of its writes; then a file arrives and the number of chunks changes."""
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    out, early = str(tmp_path / "out"), str(tmp_path / "early")
     root = data_dir("sf0.01")
-    cols = ["ts", "level", "contest", "event", "message", "hash", "is_vote", "source", "region", "round_no"]
-    whole = rows_of_spark(BJ.ingest_bundles(spark, root, str(tmp_path / "whole")), cols)
-    inc = BJ.incremental_bundle_ingest(spark, root, str(tmp_path / "inc"))
-    assert_same_rows(rows_of_spark(inc, cols), whole, "incremental")
-    assert inc.select("id").distinct().count() == inc.count()
-    out = str(tmp_path / "resume")
-    first = BJ.ingest_resume(spark, root, out, chunks=6, stop_after=2)
-    assert first.count() <= len(whole)
-    # A chunk that was cut short: rows written, commit not recorded.  The rows are made up for the test.
-    partial = spark.createDataFrame([(1, "XX", 1)], "id long, region string, round_no int")
-    partial.write.mode("overwrite").partitionBy("region", "round_no").parquet(f"{out}/log_table/chunk=5")
-    again = BJ.ingest_resume(spark, root, out, chunks=6, stop_after=1)
-    final = BJ.ingest_resume(spark, root, out, chunks=6)
-    assert_same_rows(rows_of_spark(final, cols), whole, "resume")
-    assert final.select("id").distinct().count() == final.count()
-    assert again.count() <= len(whole)
+    members = spark.read.parquet(f"{root}/bundle_members.parquet")
+    last = members.agg({"received_at": "max"}).first()[0]
+    members.where(members.received_at < last).write.parquet(f"{early}/bundle_members.parquet")
+    spark.read.parquet(f"{root}/election_rounds.parquet").write.parquet(f"{early}/election_rounds.parquet")
+    BJ.ingest_resume(spark, early, out, chunks=3, stop_after=1)
+
+    write = DataFrameWriter.parquet
+
+    def stopping(self, path, *args, **kwargs):
+        if f"{out}/{stop_before}/" in path:
+            raise KeyboardInterrupt
+        return write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            BJ.ingest_resume(spark, early, out, chunks=3)
+    assert BJ.committed_batches(spark, out) == [0]
+    assert_whole(spark, BJ.ingest_resume(spark, root, out, chunks=2), out, whole, f"stopped before {stop_before}")
 
 
 def test_region_round_rerun_empties_partition(spark, tmp_path):

@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from votetrail.operators.sequence import (SEGMENT, split_ordered, with_carried, with_previous,
                                           with_row_numbers, with_running_sums)
 
@@ -109,3 +110,22 @@ def test_hot_key_is_split_evenly(spark):
     gaps = G.with_gaps(votes)
     hist = {r["gap_s"]: r["frequency"] for r in G.gap_histogram(gaps).collect()}
     assert hist == {-1: 1, 1: n - 1}
+
+
+def test_votes_are_shuffled_once(spark):
+    """Without any broadcast, joining the segments' summaries moves no row of the data again."""
+    from votetrail.operators import gaps as G
+    from votetrail.sources.tables import machine_log
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        gaps = G.with_gaps(G.votes_only(machine_log(spark, data_dir("sf0.001"))))
+        plan = gaps._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    assert "SortMergeJoin" in plan
+    data_side = plan.split("SortMergeJoin")[1].split("FileScan")[0]
+    assert data_side.count("Exchange") == 1

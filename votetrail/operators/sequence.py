@@ -13,9 +13,8 @@ segments instead:
    The tagged rows are written to the shared folder once, so that everything
    derived from them sees the same segments, also after an executor is lost.
 2. Windows run per segment: every task sees a bounded slice.
-3. The last row of every segment is its summary (one row per key and
-   segment, far smaller than the data); it carries the values of earlier
-   segments into the next ones.  Windows and joins use the tag alone, which
+3. Every segment is summed up in one row, combined before the shuffle; it
+   carries the values of earlier segments into the next ones.  Windows and joins use the tag alone, which
    is never null, so the rows are shuffled once even if the summary is too
    large for adaptive execution to broadcast it.
 
@@ -78,12 +77,10 @@ def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str],
     """
     window = _segment_window(order)
     packed = F.struct(*[F.col(c).alias(c) for c in columns])
-    local = (df.withColumn("_packed", packed)
-             .withColumn("_prev_local", F.lag(F.col("_packed")).over(window))
-             .withColumn("_is_last", F.lead(F.lit(1)).over(window).isNull()))
+    local = df.withColumn("_prev_local", F.lag(packed).over(window))
 
-    # The last row of every segment is its summary; earlier segments pass it on.
-    last = local.where(F.col("_is_last")).select(*by, SEGMENT, F.col("_packed").alias("_last"))
+    # The first row of a segment follows the last row of the segment before.
+    last = df.groupBy(*by, SEGMENT).agg(F.max_by(packed, F.struct(*order)).alias("_last"))
     carry = (last
              .withColumn("_carry", F.lag(F.col("_last")).over(Window.partitionBy(*by).orderBy(SEGMENT)))
              .select(SEGMENT, "_carry"))
@@ -106,13 +103,15 @@ def with_carried(df: DataFrame, by: Sequence[str], order: Sequence[str],
     """
     window = _segment_window(order)
     running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_is_last", F.lead(F.lit(1)).over(window).isNull())
+    local, newest = df, []
     for name, (mark, value) in targets.items():
-        local = local.withColumn(f"_l_{name}", F.last(F.when(mark, value), ignorenulls=True).over(running))
+        marked = F.when(mark, value)
+        local = local.withColumn(f"_l_{name}", F.last(marked, ignorenulls=True).over(running))
+        newest.append(F.max_by(marked, F.when(marked.isNotNull(), F.struct(*order))).alias(f"_l_{name}"))
 
-    # A segment's last row holds its last marked value; later segments take the newest one before them.
+    # Later segments take the newest marked value before them.
     before = Window.partitionBy(*by).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    summary = local.where(F.col("_is_last")).select(SEGMENT, *[
+    summary = df.groupBy(*by, SEGMENT).agg(*newest).select(SEGMENT, *[
         F.last(F.col(f"_l_{name}"), ignorenulls=True).over(before).alias(f"_c_{name}") for name in targets])
 
     joined = local.join(summary, SEGMENT, "left")
@@ -124,19 +123,19 @@ def with_running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str],
                       sums: Mapping[str, Column]) -> DataFrame:
     """Add running totals: for each name, the sum of its expression over rows up to and including this one.
 
-    ``df`` must come from :func:`split_ordered`.  Each segment sums locally;
-    the running total at a segment's last row is the segment's total, and
+    ``df`` must come from :func:`split_ordered`.  Each segment sums locally, and
     the totals of earlier segments give the offsets.  Rows that tie on the
     whole ordering key fall in one segment and are summed in either order.
     """
     window = _segment_window(order)
     running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_is_last", F.lead(F.lit(1)).over(window).isNull())
+    local = df
     for name, expr in sums.items():
         local = local.withColumn(f"_r_{name}", F.coalesce(F.sum(expr.cast("long")).over(running), F.lit(0)))
     before = Window.partitionBy(*by).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = local.where(F.col("_is_last")).select(SEGMENT, *[
-        F.coalesce(F.sum(f"_r_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums])
+    totals = df.groupBy(*by, SEGMENT).agg(*[F.sum(expr.cast("long")).alias(f"_t_{n}") for n, expr in sums.items()])
+    offsets = totals.select(SEGMENT, *[
+        F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums])
     joined = local.join(offsets, SEGMENT, "left")
     return joined.select(*df.columns, *[
         (F.col(f"_o_{n}") + F.col(f"_r_{n}")).cast("long").alias(n) for n in sums])

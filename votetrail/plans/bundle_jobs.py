@@ -23,21 +23,30 @@ ACTION_ARCHIVE = "archive"
 ACTION_REJECT = "reject"
 
 
+COPY_KEYS = ["region", "member", "received_at", "size_bytes"]
+
+
+def first_copies(members: DataFrame) -> DataFrame:
+    """Keys of the earliest copy of each ``(region, member)``, read without any payload; ``n`` counts rows that share them."""
+    return (members.groupBy(*COPY_KEYS).agg(F.count("*").alias("n"))
+            .groupBy("region", "member").agg(F.min(F.struct("received_at", "size_bytes", "n")).alias("_k"))
+            .select("region", "member", "_k.*"))
+
+
 def distinct_members(members: DataFrame) -> DataFrame:
     """One copy of each ``(region, member)``: later deliveries of the same file are copies.
 
-    The earliest copy is chosen on keys alone (arrival, size and a payload
-    hash break ties), and the payload rows are filtered against that small
-    key table with a semi join, which adaptive execution broadcasts when its
-    measured size allows; payload bytes move only if it does not.
+    The earliest copy is chosen on keys alone, and the payload rows are filtered
+    against that small key table with a semi join, which adaptive execution
+    broadcasts when its measured size allows; payload bytes move only if it does
+    not.  Only if copies agree in arrival and size are payloads hashed to choose.
     """
-    keyed = members.withColumn("_h", F.xxhash64("payload"))
-    first = (keyed.groupBy("region", "member")
-             .agg(F.min(F.struct("received_at", "size_bytes", "_h")).alias("_k"))
-             .select("region", "member", F.col("_k.received_at").alias("received_at"),
-                     F.col("_k.size_bytes").alias("size_bytes"), F.col("_k._h").alias("_h")))
-    keys = ["region", "member", "received_at", "size_bytes", "_h"]
-    return keyed.join(first, on=keys, how="left_semi").drop("_h")
+    first = first_copies(members)
+    chosen = members.join(first, COPY_KEYS, "left_semi")
+    if first.where("n > 1").isEmpty():
+        return chosen
+    hashed = chosen.withColumn("_h", F.xxhash64("payload"))
+    return hashed.join(hashed.groupBy("region", "member").agg(F.min("_h").alias("_h")), ["region", "member", "_h"], "left_semi").drop("_h")
 
 
 def member_listing(members: DataFrame) -> DataFrame:
@@ -207,11 +216,12 @@ def ingest_then_analyse(spark: SparkSession, root: str, out_dir: str | None = No
     return rows
 
 
-# Ids of rows loaded in chunks or batches: the chunk or batch number above bit 40.
-CHUNK_ID_SHIFT = 40
+# Ids of rows loaded in batches: the batch number above bit 40.
+BATCH_ID_SHIFT = 40
 
 LOG_TABLE_DDL = ("id long, ts timestamp_ntz, level string, contest string, event string, message string, "
                  "hash string, is_vote boolean, source string, region string, round_no int")
+LEDGER_SCHEMA = "region string, member string, received_at timestamp_ntz, batch long"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -223,19 +233,49 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-LEDGER_SCHEMA = "region string, member string, received_at timestamp_ntz, batch long"
+def load_batch(members: DataFrame, cal: dict, out_dir: str, batch: int) -> None:
+    """Load ``members`` (one copy of each) as one batch of a restartable import.
+
+    Table rows and rejects go to the batch's own folders.  Writing its members to
+    the ledger comes last and is the commit: rows of a batch that isn't in the
+    ledger don't count, and the next attempt at that number replaces them.
+    """
+    spark = members.sparkSession
+    expansion = stage(spark, A.expand_members(members), f"{out_dir}/expanded/batch={batch}")
+    table, rejects, _ = bundle_outputs(expansion, cal, f"{out_dir}/classified/batch={batch}")
+    (table.withColumn("id", F.col("id") + F.lit(batch << BATCH_ID_SHIFT))
+     .write.mode("overwrite").partitionBy("region", "round_no").parquet(f"{out_dir}/log_table/batch={batch}"))
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch}")
+    # One file, so that the commit is there or not; it has a short row for each member.
+    (members.select("region", "member", "received_at").repartition(1)
+     .write.mode("overwrite").parquet(f"{out_dir}/ledger/batch={batch}"))
+
+
+def committed_batches(spark: SparkSession, out_dir: str) -> list[int]:
+    ledger = _read_or_empty(spark, f"{out_dir}/ledger", LEDGER_SCHEMA)
+    return sorted(r["batch"] for r in ledger.select("batch").distinct().collect())
+
+
+def pending_members(members: DataFrame, out_dir: str) -> DataFrame:
+    """One copy of each member that no committed batch holds."""
+    ledger = _read_or_empty(members.sparkSession, f"{out_dir}/ledger", LEDGER_SCHEMA)
+    return distinct_members(members.join(ledger.select("region", "member"), ["region", "member"], "left_anti"))
+
+
+def committed_rows(spark: SparkSession, out_dir: str, name: str = "log_table", schema: str = LOG_TABLE_DDL) -> DataFrame:
+    """Rows of all committed batches of ``log_table`` or ``rejects``."""
+    stored = _read_or_empty(spark, f"{out_dir}/{name}", f"{schema}, batch long")
+    return stored.where(F.col("batch").isin(committed_batches(spark, out_dir))).drop("batch")
 
 
 def incremental_bundle_ingest(spark: SparkSession, root: str, out_dir: str | None = None,
                               cutoffs: list | None = None) -> DataFrame:
-    """Load bundle files in batches of arrival time, appending to the log table.
+    """Load bundle files in batches of arrival time, adding to the log table.
 
     Batch ``i`` takes the files received up to ``cutoffs[i]`` (by default the
-    end of each day on which files arrived) that are newer than the latest
-    arrival already loaded and not loaded before under the same name.  Each
-    batch appends its rows, rejects and ledger entries; ids continue after the
-    largest id in the table.  The ledger records every loaded file with its
-    arrival time, so a later call resumes after the last batch.
+    end of each day on which files arrived) that no earlier batch has loaded.  The
+    ledger records every loaded file with its arrival time, so a later call goes
+    on after the last batch, also if that one was cut short.
     """
     out_dir = out_dir or shared_dir(spark, "incremental_bundle_ingest")
     members = bundle_members(spark, root)
@@ -245,66 +285,39 @@ def incremental_bundle_ingest(spark: SparkSession, root: str, out_dir: str | Non
         cutoffs = [F.lit(d).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY") for d in days]
     else:
         cutoffs = [F.lit(c).cast("timestamp_ntz") for c in cutoffs]
-    table_dir, ledger_dir = f"{out_dir}/log_table", f"{out_dir}/ledger"
     for cutoff in cutoffs:
-        ledger = _read_or_empty(spark, ledger_dir, LEDGER_SCHEMA)
-        state = ledger.agg(F.max("received_at").alias("mark"), F.max("batch").alias("batch")).collect()[0]
-        batch_no = 0 if state["batch"] is None else state["batch"] + 1
-        todo = members.where(F.col("received_at") < cutoff)
+        ledger = _read_or_empty(spark, f"{out_dir}/ledger", LEDGER_SCHEMA)
+        state = ledger.agg(F.max("received_at").alias("mark"), F.max("batch").alias("batch")).first()
+        arrived = members.where(F.col("received_at") < cutoff)
         if state["mark"] is not None:
-            todo = todo.where(F.col("received_at") >= F.lit(state["mark"]))
-        todo = distinct_members(todo.join(ledger.select("region", "member"), ["region", "member"], "left_anti"))
-        if todo.limit(1).count() == 0:
-            continue
-        stage = f"{out_dir}/expanded/batch={batch_no}"
-        A.expand_members(todo).write.mode("overwrite").parquet(stage)
-        table, rejects, _ = bundle_outputs(spark.read.schema(A.EXPANDED_SCHEMA).parquet(stage), cal)
-        offset = _read_or_empty(spark, table_dir, "id long").agg(F.max("id")).collect()[0][0] or 0
-        (table.withColumn("id", F.col("id") + F.lit(offset))
-         .write.mode("append").partitionBy("region", "round_no").parquet(table_dir))
-        rejects.write.mode("append").parquet(f"{out_dir}/rejects")
-        (todo.select("region", "member", "received_at", F.lit(batch_no).cast("long").alias("batch"))
-         .write.mode("append").parquet(ledger_dir))
-    return _read_or_empty(spark, table_dir, LOG_TABLE_DDL).select(*LOG_TABLE_COLUMNS)
+            arrived = arrived.where(F.col("received_at") >= F.lit(state["mark"]))
+        todo = pending_members(arrived, out_dir)
+        if not todo.isEmpty():
+            load_batch(todo, cal, out_dir, 0 if state["batch"] is None else state["batch"] + 1)
+    return committed_rows(spark, out_dir).select(*LOG_TABLE_COLUMNS)
 
 
 def ingest_resume(spark: SparkSession, root: str, out_dir: str | None = None, chunks: int = 16,
                   stop_after: int | None = None) -> DataFrame:
     """The bundle import in restartable chunks of files.
 
-    Files are assigned to ``chunks`` chunks by a hash of region and name.  A
-    chunk's table rows (``log_table/chunk=K/region=../round_no=..``) and
-    rejects (``rejects/chunk=K``) are written by overwriting the chunk's own
-    folders, and only then is the chunk recorded in ``commits``.  A rerun
-    skips recorded chunks and redoes any other chunk whole, so a stop at any
-    point (``stop_after`` stops after that many chunks, as a stop would) and a
-    restart give exactly the rows of one uninterrupted run; the returned table
-    holds committed chunks only.
+    Files that aren't committed yet are dealt to ``chunks`` folders by a hash of
+    region and name, which reads their payloads once; each folder is then loaded
+    as a batch.  A stop at any point (``stop_after`` stops after that many chunks)
+    and a restart, also with another number of chunks or with new files, give
+    exactly the rows of one uninterrupted run; the returned table holds committed
+    files only.
     """
     out_dir = out_dir or shared_dir(spark, "ingest_resume")
     cal = calendar(spark, root)
-    members = distinct_members(bundle_members(spark, root)).withColumn(
-        "_chunk", F.pmod(F.xxhash64("region", "member"), F.lit(chunks)))
-    commits = f"{out_dir}/commits"
-    done = {r["chunk"] for r in _read_or_empty(spark, commits, "members long, chunk int").select("chunk")
-            .distinct().collect()}
-    processed = 0
-    for chunk in range(chunks):
-        if chunk in done:
-            continue
-        if stop_after is not None and processed >= stop_after:
-            break
-        part = members.where(F.col("_chunk") == chunk).drop("_chunk")
-        stage = f"{out_dir}/expanded/chunk={chunk}"
-        A.expand_members(part).write.mode("overwrite").parquet(stage)
-        table, rejects, _ = bundle_outputs(spark.read.schema(A.EXPANDED_SCHEMA).parquet(stage), cal)
-        (table.withColumn("id", F.col("id") + F.lit(chunk << CHUNK_ID_SHIFT))
-         .write.mode("overwrite").partitionBy("region", "round_no").parquet(f"{out_dir}/log_table/chunk={chunk}"))
-        rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/chunk={chunk}")
-        (part.agg(F.count(F.lit(1)).alias("members"))
-         .write.mode("overwrite").parquet(f"{commits}/chunk={chunk}"))
-        done.add(chunk)
-        processed += 1
-    stored = _read_or_empty(spark, f"{out_dir}/log_table", LOG_TABLE_DDL + ", chunk int")
-    committed = F.col("chunk").isin(*sorted(done)) if done else F.lit(False)
-    return stored.where(committed).select(*LOG_TABLE_COLUMNS)
+    todo = pending_members(bundle_members(spark, root), out_dir)
+    dealt = shared_dir(spark, "ingest_resume", "chunks")
+    schema = todo.schema
+    (todo.where(~A.is_skipped("member")).withColumn("chunk", F.pmod(F.xxhash64("region", "member"), F.lit(chunks)))
+     .write.mode("overwrite").partitionBy("chunk").parquet(dealt))
+    pending = _read_or_empty(spark, dealt, f"{schema.toDDL()}, chunk long")
+    waiting = sorted(r["chunk"] for r in pending.select("chunk").distinct().collect())
+    batch = max(committed_batches(spark, out_dir), default=-1) + 1
+    for number, chunk in enumerate(waiting[:stop_after], batch):
+        load_batch(pending.where(F.col("chunk") == chunk).drop("chunk"), cal, out_dir, number)
+    return committed_rows(spark, out_dir).select(*LOG_TABLE_COLUMNS)
