@@ -206,21 +206,33 @@ def test_region_round_rerun_empties_partition(spark, tmp_path):
         BJ.ingest_region_round(spark, root, "SP", 3, out)
 
 
+def bursts_of(votes, seconds=10, min_run=5):
+    """Burst rows by walking each machine's votes in order."""
+    machines, out = {}, []
+    for v in sorted(votes, key=lambda v: (v["ts"], v["id"])):
+        machines.setdefault((v["region"], v["round_no"], v["source"]), []).append(v)
+    for (region, round_no, source), log in machines.items():
+        run = []
+        for before, vote in zip([None, *log], [*log, None]):
+            gap = None if before is None or vote is None else int((vote["ts"] - before["ts"]).total_seconds())
+            if gap is not None and gap <= seconds:
+                run.append((region, round_no, vote["id"], source, vote["ts"], gap if run else -1))
+                continue
+            out += run if len(run) > min_run else []
+            run = []
+    return out
+
+
 def test_ingest_then_analyse(spark, tmp_path):
-    """Burst rows equal the burst job over the imported table; reports exist per region-round."""
+    """Burst rows equal those found in plain Python in the imported table; reports exist per region-round."""
     import glob
 
-    from votetrail.operators import bursts as B
-    from votetrail.operators import gaps as G
-
     root = data_dir("sf0.01")
     out = str(tmp_path / "e2e")
     rows = BJ.ingest_then_analyse(spark, root, out)
     table = BJ.read_log_table(spark, f"{out}/log_table")
-    cands = B.candidate_runs(G.votes_only(table), 10)
-    expected = B.burst_rows(cands, B.run_summary(cands, 5))
-    cols = ["region", "round_no", "id", "source", "ts", "gap_s", "run_no"]
-    assert_same_rows(rows_of_spark(rows, cols), rows_of_spark(expected, cols), "e2e bursts")
+    expected = bursts_of(table.where("is_vote").select("region", "round_no", "id", "source", "ts").collect())
+    assert_same_rows(rows_of_spark(rows, ["region", "round_no", "id", "source", "ts", "gap_s"]), expected, "e2e bursts")
     region_rounds = table.select("region", "round_no").distinct().count()
     assert len(glob.glob(f"{out}/histograms/region=*/round_no=*")) == region_rounds
     assert len(glob.glob(f"{out}/bursts/s=10/q=5/region=*/round_no=*")) == region_rounds

@@ -81,14 +81,35 @@ def test_clusters(spark, scale):
     assert len(got) == len(feats)
 
 
+def _middle(values):
+    """The lower median: an element of the values."""
+    return np.sort(values, axis=0)[(len(values) + 1) // 2 - 1]
+
+
 def test_anomaly_scores(spark):
-    df = models.machine_anomaly_scores(spark, data_dir("sf0.01"))
-    rows = df.collect()
-    assert rows and all(r["score"] >= 0 for r in rows)
-    ranks = {}
-    for r in rows:
-        ranks.setdefault((r["region"], r["round_no"]), []).append(r["rank"])
-    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
+    """Scores equal the stated model computed with numpy; ranks follow them without gaps."""
+    machines = {}
+    for region, round_no, source, gap in duck("sf0.01").sql(
+            f"SELECT region, round_no, source, gap_s FROM ({GAPS_SQL}) WHERE gap_s IS NOT NULL").fetchall():
+        machines.setdefault((region, round_no), {}).setdefault(source, []).append(gap)
+    expected = {}
+    for key, sources in machines.items():
+        gaps = {source: np.array(g) for source, g in sources.items() if len(g) >= 5}
+        if gaps:
+            x = np.array([[np.log1p(_middle(g)), (g <= 10).mean(), (g == 0).mean(), np.log1p(len(g))] for g in gaps.values()])
+            apart = x - _middle(x)
+            z = apart / np.maximum(_middle(np.abs(apart)) * 1.4826, 1e-6)
+            expected |= {(*key, source): score for source, score in zip(gaps, np.sqrt((z ** 2).mean(axis=1)))}
+    rows = models.machine_anomaly_scores(spark, data_dir("sf0.01")).collect()
+    found = {(r["region"], r["round_no"], r["source"]): r["score"] for r in rows}
+    assert found.keys() == expected.keys() and found
+    assert all(math.isclose(found[k], expected[k], rel_tol=1e-6, abs_tol=1e-6) for k in found)
+    ranked = {}
+    for r in sorted(rows, key=lambda r: r["rank"]):
+        ranked.setdefault((r["region"], r["round_no"]), []).append((r["rank"], -r["score"]))
+    for pairs in ranked.values():
+        assert [rank for rank, _ in pairs] == list(range(1, len(pairs) + 1))
+        assert [score for _, score in pairs] == sorted(score for _, score in pairs)
 
 
 def test_untangle(spark):
