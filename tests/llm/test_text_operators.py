@@ -205,5 +205,28 @@ def test_resampling_and_domain_scores(spark, docs, empty):
     assert domain_score.score_documents(empty, labels).count() == 0
 
 
+def test_domain_scores_against_plain_counts(spark, docs):
+    """Every word and pair has its own count, and every good document teaches the target model, in any number of blocks."""
+    texts = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
+    good = {*range(0, 120, 2), 204}
+    labels = spark.createDataFrame([(i, 1) for i in good] + [(1, 0), (None, 1)], "doc_id long, quality int")
+    split = [(doc, re.findall(r"[^\x20\x09-\x0D]+", text or "")) for doc, text in texts]
+    models = []
+    for rows in ([w for d, w in split if d in good], [w for _, w in split]):
+        models.append((Counter(w for words in rows for w in words), Counter(p for words in rows for p in zip([None, *words], words)), sum(map(bool, rows))))
+    vocabulary = len(models[1][0])
+
+    def loss(model, words):
+        single, pairs, begun = model
+        chance = lambda a, b: 0.7 * pairs[a, b] / max(single[a] if a else begun, 1) + 0.3 * (single[b] + 0.5) / (single.total() + 0.5 * vocabulary)
+        return sum(-np.log(chance(a, b)) for a, b in zip([None, *words], words)) / len(words)
+
+    expected = sorted((d, len(w), *(round(loss(m, w), 6) for m in models)) for d, w in split if w)
+    for block_bytes in (1 << 24, 20_000):
+        rows = domain_score.score_documents(docs, labels, block_bytes=block_bytes).collect()
+        assert sorted((r.doc_id, r.n_words, round(r.target_loss, 6), round(r.background_loss, 6)) for r in rows if r.n_words) == expected
+        assert len(rows) == len(texts)
+
+
 def test_tokenizer_folder_is_a_setting():
     assert tokenizer_json(folder=os.environ["TOKENIZER_DIR"]).startswith("{")

@@ -1,31 +1,43 @@
 """Score documents by the difference of two language models' losses.
 
 A target model (texts labelled good) and a background model (all texts) are
-bigram models of the same form over one shared vocabulary of hashed words.  The
-mean over a document's words of target loss minus background loss is low for
-texts that are more typical of the target than of the whole.
+bigram models of the same form over one shared vocabulary.  The mean over a
+document's words of target loss minus background loss is low for texts that are
+more typical of the target than of the whole.
+
+Every distinct word and word pair has a count of its own, under a 64-bit key.
+Documents are dealt into blocks.  A block sends the distinct keys of its texts,
+with their counts, to the ranges of keys they belong to; each range adds up what
+all blocks sent and answers every block with the sums for its keys.  So a very
+common word is one entry a block, and no task holds the whole vocabulary.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votetrail.llm.quality_resample import good_examples
 from votetrail.llm.text_blocks import row_sums, text_blocks
 
-WORD_BITS = 18
-PAIR_BITS = 20
-WORDS, PAIRS = 1 << WORD_BITS, 1 << PAIR_BITS
 PAIR_SHARE = 0.7  # weight of the bigram estimate against the word's own frequency
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-POWERS = np.cumprod(np.full(64, 0x01000193, np.uint32), dtype=np.uint32)
+BASE = np.uint64(0x9E3779B97F4A7C15)
+START = np.uint64(0)  # stands before the first word of a text; words have odd keys, all others even ones
 
 
-def words_and_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Vocabulary number of each word, of the word before (``WORDS``: none), the pair's number, and rows' word offsets."""
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """The keys with every bit depending on all bits, so that ranges of them are about equally full."""
+    for shift, factor in ((32, 0xD6E8FEB86659FD93), (29, 0xBF58476D1CE4E5B9)):
+        keys = (keys ^ (keys >> np.uint64(shift))) * np.uint64(factor)
+    return keys ^ (keys >> np.uint64(32))
+
+
+def word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each word, and the number of words of each row."""
     inside = ~IS_SPACE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -33,81 +45,103 @@ def words_and_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     first[begins] = inside[begins]
     starts = np.flatnonzero(first)
     if not len(starts):
-        return *[np.zeros(0, np.int64)] * 3, np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
     place = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(data)]])))
-    mixed = (data.astype(np.uint32) + np.uint32(1)) * POWERS[place & 63]
-    mixed[~inside] = 0
-    hashed = np.add.reduceat(mixed, starts, dtype=np.uint32) * np.uint32(0x9E3779B1)
-    word = (hashed >> np.uint32(32 - WORD_BITS)).astype(np.int64)
-    rows = np.searchsorted(starts, offsets)
-    before = np.append(WORDS, word[:-1])
-    before[rows[:-1][rows[:-1] < len(word)]] = WORDS
-    pair = ((before * 0x9E3779B1 + word) * 0x9E3779B97F4A7C1 >> 20) & (PAIRS - 1)
-    return word, before, pair, rows
-
-
-def count_models(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
-    """Counts of words, words with a successor and pairs: one row for the background, one for the target.
-
-    Every document counts for the background.  Each task sends its own sums, so
-    what is gathered grows with the corpus, while the result has a fixed size.
+    letters = (data.astype(np.uint64) + np.uint64(1)) * np.cumprod(np.full(place.max() + 1, BASE))[place]
+    letters[~inside] = 0
+    return mixed(np.add.reduceat(letters, starts)) | np.uint64(1), np.diff(np.searchsorted(starts, offsets))
+
+
+def keyed_texts(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order; for each word the places of its own key, of the one before and of the pair; words of each text."""
+    found = [word_keys(data, offsets) for chunk in texts.chunks for _, offsets, data in text_blocks(chunk)]
+    word = np.concatenate([np.zeros(0, np.uint64), *(w for w, _ in found)])
+    sizes = np.concatenate([np.zeros(0, np.int64), *(n for _, n in found)])
+    first = (np.cumsum(sizes) - sizes)[sizes > 0]
+    before = np.roll(word, 1)
+    before[first] = START
+    pair = mixed(before * BASE + word) & ~np.uint64(1)
+    keys, place = np.unique(np.concatenate([word, pair, [START]]), return_inverse=True)
+    at_word, at_pair = place[:len(word)], place[len(word):-1]
+    at_before = np.roll(at_word, 1)
+    at_before[first] = place[-1]
+    return keys, at_word, at_before, at_pair, sizes
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second bytes and so on, which compresses well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(columns: pa.ChunkedArray, kind: type = np.int64) -> list[np.ndarray]:
+    return [np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(8, -1).T).view(kind)[:, 0] for b in columns.to_pylist()]
+
+
+def losses(counts: np.ndarray, words: int, vocabulary: int, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """Negative log probability of each word after the one before, by one model.
+
+    The end of a text counts as one of the things that can follow a word.
     """
-    width = WORDS + (WORDS + 1) + PAIRS
-
-    def count(batches):
-        sums = np.zeros((2, width), np.int64)
-        for batch in batches:
-            target = batch.column("target").to_numpy(zero_copy_only=False).astype(bool)
-            for row, offsets, data in text_blocks(batch.column("text")):
-                word, before, pair, rows = words_and_pairs(data, offsets)
-                chosen = np.repeat(target[row:row + len(offsets) - 1], np.diff(rows))
-                for k, part in enumerate((slice(None), chosen)):
-                    sums[k] += np.bincount(np.concatenate([word[part], WORDS + before[part], 2 * WORDS + 1 + pair[part]]), minlength=width)
-        used = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[0, used]), pa.array(sums[1, used])],
-                                         names=["slot", "background", "target"])
-
-    marked = (docs.select("doc_id", F.col("text").cast("string").alias("text"))
-              .join(F.broadcast(target_ids), F.col("doc_id") == F.col("good_id"), "left")
-              .select("text", F.col("good_id").isNotNull().alias("target")))
-    sums = (marked.mapInArrow(count, "slot long, background long, target long")
-            .groupBy("slot").agg(F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow())
-    counts = np.zeros((2, width), np.float32)
-    for k, name in enumerate(("background", "target")):
-        counts[k, sums["slot"].to_numpy()] = sums[name].to_numpy()
-    return counts
-
-
-def losses(counts: np.ndarray, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """Negative log probability of each word after the one before, by one model."""
-    frequency = (counts[word] + 0.5) / (counts[:WORDS].sum(dtype=np.float64) + 0.5 * WORDS)
-    followed = counts[WORDS + before]
-    after = np.minimum(counts[2 * WORDS + 1 + pair], followed) / np.maximum(followed, 1)
-    return -np.log(PAIR_SHARE * after + (1 - PAIR_SHARE) * frequency)
-
-
-def score_documents(docs: DataFrame, labels: DataFrame, most_examples: int = 50_000) -> DataFrame:
+    frequency = (counts[word] + 0.5) / (words + 0.5 * vocabulary)
+    return -np.log(PAIR_SHARE * counts[pair] / np.maximum(counts[before], 1) + (1 - PAIR_SHARE) * frequency)
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 16 << 20, most_examples: int = 50_000) -> DataFrame:
     """(``doc_id``, ``n_words``, ``target_loss``, ``background_loss``, ``score``) of every row of ``docs``.
 
     Losses are means over the document's words; ``score`` is their difference.
     They are null for a null text or one without words.  ``most_examples`` bounds
-    the documents labelled good that teach the target model.  Repeated rows are
-    scored each; other columns are ignored.
+    the documents labelled good that teach the target model.  Repeated rows are scored each; other columns
+    are ignored.  ``block_bytes`` is the text that a task works on at once.
     """
-    counts = count_models(docs, good_examples(labels, most_examples)[0])
-    shared = docs.sparkSession.sparkContext.broadcast(counts)  # 2 x 1.6 million numbers, whatever the input
-
-    def score(batches):
-        for batch in batches:
-            for row, offsets, data in text_blocks(batch.column("text")):
-                word, before, pair, rows = words_and_pairs(data, offsets)
-                n = np.diff(rows)
-                background, target = (row_sums(losses(c, word, before, pair), rows) / np.maximum(n, 1) for c in shared.value)
-                none = n == 0
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(n)), pa.array(n), *(
-                        pa.array(v, mask=none) for v in (target, background, target - background))],
-                    names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    ranges = max(1, -(-(texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // block_bytes))
+    block = lambda key: F.pmod(F.xxhash64(key), F.lit(ranges)).alias("block")
+    # A row without an id has no label, so its text may choose the block.
+    texts = texts.select(block(F.coalesce("doc_id", F.xxhash64("text"))), "doc_id", "text").groupBy("block")
+    good = (good_examples(labels, most_examples)[0].select(F.col("good_id").cast("long"))
+            .select(block(F.col("good_id")), "good_id").groupBy("block"))
+
+    def count(key: tuple, docs: pa.Table, good: pa.Table) -> pa.Table:
+        keys, word, before, pair, sizes = keyed_texts(docs["text"])
+        is_good = pc.is_in(docs["doc_id"], value_set=good["good_id"].combine_chunks()).to_numpy().astype(bool)
+        chosen = np.repeat(is_good, sizes)
+        sums = []
+        for rows, part in ((sizes > 0, slice(None)), ((sizes > 0) & is_good, chosen)):
+            sums.append(np.bincount(np.concatenate([word[part], pair[part]]), minlength=len(keys)))
+            sums[-1][np.searchsorted(keys, START)] += rows.sum()
+        # Every range gets a row, so that every block hears the totals of all ranges.
+        number = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+        cuts = np.searchsorted(number, np.arange(ranges + 1, dtype=np.uint64))
+        part = lambda numbers: pa.array([packed(numbers[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
+        return pa.table({"block": pa.array([key[0].as_py()] * ranges, pa.int64()), "range": pa.array(np.arange(ranges)),
+                         "keys": part(keys), "background": part(sums[0]), "target": part(sums[1])})
+
+    def add_up(sent: pa.Table) -> pa.Table:
+        each = unpacked(sent["keys"], np.uint64)
+        keys, place = np.unique(np.concatenate(each), return_inverse=True)
+        is_word = (keys & np.uint64(1)).astype(bool)
+        cuts = np.cumsum([len(k) for k in each])[:-1]
+        answer = {"block": sent["block"], "range": sent["range"], "vocabulary": pa.array(np.full(len(each), is_word.sum()))}
+        for name in ("background", "target"):
+            sums = np.bincount(place, np.concatenate(unpacked(sent[name])), len(keys)).astype(np.int64)
+            answer[name] = pa.array([packed(part) for part in np.split(sums[place], cuts)], pa.binary())
+            answer[f"{name}_words"] = pa.array(np.full(len(each), sums[is_word].sum()))
+        return pa.table(answer)
+
+    def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        _, *places, sizes = keyed_texts(docs["text"])
+        answers = answers.sort_by("range")
+        total = lambda name: pc.sum(answers[name]).as_py() or 0
+        offsets = np.append(0, np.cumsum(sizes))
+        background, target = (
+            row_sums(losses(np.concatenate([np.zeros(0, np.int64), *unpacked(answers[name])]), total(f"{name}_words"), total("vocabulary"), *places),
+                     offsets) / np.maximum(sizes, 1) for name in ("background", "target"))
+        values = {"target_loss": target, "background_loss": background, "score": target - background}
+        return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array(sizes)} | {k: pa.array(v, mask=sizes == 0) for k, v in values.items()})
+
+    sent = texts.cogroup(good).applyInArrow(count, "block long, range long, keys binary, background binary, target binary")
+    answers = sent.groupBy("range").applyInArrow(
+        add_up, "block long, range long, vocabulary long, background binary, background_words long, target binary, target_words long")
+    return texts.cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
