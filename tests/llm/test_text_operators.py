@@ -228,5 +228,11 @@ def test_domain_scores_against_plain_counts(spark, docs):
         assert len(rows) == len(texts)
 
 
+def test_every_good_document_teaches_the_target_model(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "concat('w', id) AS text", "1 AS quality")
+    least, most = domain_score.score_documents(docs, docs).selectExpr("min(target_loss)", "max(target_loss)").first()
+    assert most - least < 1e-9  # a document left out would have a higher loss
+
+
 def test_tokenizer_folder_is_a_setting():
     assert tokenizer_json(folder=os.environ["TOKENIZER_DIR"]).startswith("{")

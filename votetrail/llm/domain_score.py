@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votetrail.llm.quality_resample import good_examples
 from votetrail.llm.text_blocks import row_sums, text_blocks
 
 PAIR_SHARE = 0.7  # weight of the bigram estimate against the word's own frequency
@@ -86,12 +85,12 @@ def losses(counts: np.ndarray, words: int, vocabulary: int, word: np.ndarray, be
     return -np.log(PAIR_SHARE * counts[pair] / np.maximum(counts[before], 1) + (1 - PAIR_SHARE) * frequency)
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 16 << 20, most_examples: int = 50_000) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 16 << 20) -> DataFrame:
     """(``doc_id``, ``n_words``, ``target_loss``, ``background_loss``, ``score``) of every row of ``docs``.
 
     Losses are means over the document's words; ``score`` is their difference.
-    They are null for a null text or one without words.  ``most_examples`` bounds
-    the documents labelled good that teach the target model.  Repeated rows are scored each; other columns
+    They are null for a null text or one without words.  Every document labelled
+    good teaches the target model.  Repeated rows are scored each; other columns
     are ignored.  ``block_bytes`` is the text that a task works on at once.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -99,7 +98,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 16 <<
     block = lambda key: F.pmod(F.xxhash64(key), F.lit(ranges)).alias("block")
     # A row without an id has no label, so its text may choose the block.
     texts = texts.select(block(F.coalesce("doc_id", F.xxhash64("text"))), "doc_id", "text").groupBy("block")
-    good = (good_examples(labels, most_examples)[0].select(F.col("good_id").cast("long"))
+    good = (labels.where(F.col("quality") == 1).select(F.col("doc_id").cast("long").alias("good_id")).distinct()
             .select(block(F.col("good_id")), "good_id").groupBy("block"))
 
     def count(key: tuple, docs: pa.Table, good: pa.Table) -> pa.Table:
