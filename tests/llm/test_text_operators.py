@@ -134,6 +134,14 @@ def test_benchmark_leaks(spark, docs, empty):
     assert benchmark_leaks.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_and_valued_questions_inside_documents(spark):
+    items = spark.createDataFrame([(1, "Who built the old lighthouse?"), (2, "12 7 99 4 1,024 63 5 8 41 17"), (3, "Add 3 and 4")], "item_id long, text string")
+    texts = ["Some words first. Who built the old lighthouse? Nobody knew.", "The row 12 7 99 4 1024 63 5 8 41 17 goes on.",
+             "Please add 3 and 4 now.", "Who built the lighthouse? 13 7 99 4 1,024 and 3 and 4"]
+    rows = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.benchmark_leaks(rows, items).collect()} == {(1, 1), (2, 2), (3, 3)}
+
+
 def test_nearest_vectors_against_all_products(spark):
     rng = np.random.default_rng(0)
     vectors = np.round(rng.normal(size=(400, 8)), 1)
