@@ -142,6 +142,14 @@ def test_short_and_valued_questions_inside_documents(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks.benchmark_leaks(rows, items).collect()} == {(1, 1), (2, 2), (3, 3)}
 
 
+def test_literal_copies_count_whatever_their_values(spark):
+    question = "The baker puts 3 loaves on the long wooden table near the door and later sells 3 loaves to the man from the village"
+    german = "Der Bauer trug am Morgen den Korb mit Brot und Wein durch den Wald zur Hütte am See"
+    items = spark.createDataFrame([(1, question), (2, german)], "item_id long, text string")
+    rows = spark.createDataFrame([(1, question.replace("sells 3", "sells 5")), (2, german.lower())], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.share) for r in benchmark_leaks.benchmark_leaks(rows, items).collect()} == {(1, 1, 1.0), (2, 2, 1.0)}
+
+
 def test_nearest_vectors_against_all_products(spark):
     rng = np.random.default_rng(0)
     vectors = np.round(rng.normal(size=(400, 8)), 1)

@@ -114,6 +114,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     if not templates.isEmpty():  # else no question has values that could be changed
         slots = F.filter(F.arrays_zip("item_values", "values"), lambda p: p["item_values"].isNotNull())
         aligned = (template_windows(docs, "doc_id", "text", widths).join(templates, "hash")
+                   .where(~F.col("item_values").eqNullSafe(F.col("values")))  # the others match literally
                    .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
                    .agg(F.collect_set("item_at").alias("places"), F.collect_set(slots).alias("slots"))
                    .withColumn("slots", F.array_distinct(F.flatten("slots"))))
