@@ -108,6 +108,18 @@ def test_licence_phrases_against_word_lists(spark):
             assert (r.places[label] and tuple(r.places[label])) == ((len(at), at[0], at[-1]) if at else None)
 
 
+def test_standard_file_headers_have_labels(spark):
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, {}version {} of the License{}."""
+    later = ", or\n# (at your option) any later version"
+    cases = [("gpl-2", "", "either ", 2, later), ("gpl-3", "", "either ", 3, later), ("lgpl-3", "Lesser ", "either ", 3, later),
+             ("agpl-3", "Affero ", "either ", 3, later), ("gpl-2", "", "", 2, ""), ("agpl-3", "Affero ", "", 3, "")]
+    rows = [(label, f"x = 1\n{header.format(*rest)}\ny = 2") for label, *rest in cases]
+    for r in license_scan.scan(spark.createDataFrame(rows, "label string, text string")).collect():
+        assert r.noticed == [r.label] and r.score > 0.99
+
+
 def test_languages_held_out(docs, empty):
     syllables = {"en": "the ing and er th", "de": "der ung sch ein ich", "fr": "les eau que ou tion", "es": "ción los ado que rra"}
     rng = random.Random(1)

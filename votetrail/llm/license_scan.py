@@ -1,6 +1,6 @@
 """Find licence notices in texts with a positional index of rare words.
 
-Each licence has a notice as its template.  The index holds the words of a
+Each licence has one or more notices as its templates.  The index holds the words of a
 template that occur in the fewest templates (the highest inverse document
 frequency) with their positions.  Where a text has such words, each gives the
 places at which the template could start; places on which two of them agree are
@@ -39,15 +39,29 @@ NOTICES = {
     "cc-by-sa": ("licensed under a creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike 4 0"),
     "cc-by-nc": ("licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial 4 0"),
 }
+#: Licences whose usual file header names the version only after the publisher: (family, version).
+HEADERS = {"gpl-2": ("", 2), "gpl-3": ("", 3), "lgpl-3": ("lesser ", 3), "agpl-3": ("affero ", 3)}
+
+
+def header_notices(family: str, version: int) -> list[tuple[str, str]]:
+    """The file headers for "this version or any later" and for this version only."""
+    published = f"gnu {family}general public license as published by the free software foundation"
+    return [(f"under the terms of the {key}", key) for key in (
+        f"{published} either version {version} of the license", f"{published} version {version}")]
+
+
+#: (label, notice, key phrase) of every template; a label can have several.
+TEMPLATES = [(label, *notice) for label, notice in NOTICES.items()]
+TEMPLATES += [(label, *notice) for label, header in HEADERS.items() for notice in header_notices(*header)]
 INDEXED_WORDS = 3
 
 
-def position_index(notices: dict = NOTICES, words: int = INDEXED_WORDS) -> dict[str, list[tuple[str, int, float]]]:
+def position_index(notices: list[str], words: int = INDEXED_WORDS) -> list[list[tuple[str, int, float]]]:
     """(word, position, inverse document frequency) of each notice's rarest words that occur in it once."""
-    split = {label: notice.split() for label, (notice, _) in notices.items()}
-    rarity = {w: math.log(1 + len(split) / sum(w in other for other in split.values())) for text in split.values() for w in text}
-    return {label: sorted(((w, i, rarity[w]) for i, w in enumerate(text) if text.count(w) == 1), key=lambda e: (-e[2], -len(e[0]), e[1]))[:words]
-            for label, text in split.items()}
+    split = [notice.split() for notice in notices]
+    rarity = {w: math.log(1 + len(split) / sum(w in other for other in split)) for text in split for w in text}
+    return [sorted(((w, i, rarity[w]) for i, w in enumerate(text) if text.count(w) == 1), key=lambda e: (-e[2], -len(e[0]), e[1]))[:words]
+            for text in split]
 
 
 def spaced_words(text: Column) -> Column:
@@ -116,10 +130,12 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     Other columns pass through.
     """
     words = F.col("spaced_words")
-    index = position_index()
+    index = position_index([notice for _, notice, _ in TEMPLATES])
     places = F.struct(*[phrase_places(words, phrase).alias(label) for label, phrase in PHRASES.items()])
-    notices = F.struct(*[notice_score(words, index[label], key, len(notice.split(key)[0].split())).alias(label)
-                         for label, (notice, key) in NOTICES.items()])
+    scores = {label: [] for label in NOTICES}
+    for (label, notice, key), entries in zip(TEMPLATES, index):
+        scores[label].append(notice_score(words, entries, key, len(notice.split(key)[0].split())))
+    notices = F.struct(*[(F.greatest(*each) if len(each) > 1 else each[0]).alias(label) for label, each in scores.items()])
     labels = lambda group, names: F.array_compact(F.array(*[F.when(F.col(group)[n].isNotNull(), n) for n in names]))
     return (docs.withColumn("spaced_words", spaced_words(F.col(text)))
             .withColumn("found", F.explode(F.array(F.struct((spaces(words) - 1).alias("n_words"), places.alias("places"), notices.alias("notices")))))
