@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votetrail.llm import (
-    benchmark_leaks, domain_score, language_id, license_scan, nearest_vectors, quality_resample, secret_scan, simhash_groups,
-    source_mix, token_store)
+    benchmark_leaks, domain_score, language_id, license_scan, line_runs, nearest_vectors, quality_resample, secret_scan,
+    simhash_groups, source_mix, token_store)
 from votetrail.session import shared_dir
 
 
@@ -91,3 +93,19 @@ def nearest_vectors_of_every_20th(spark: SparkSession, root: str) -> DataFrame:
 def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint every document and group those that are near duplicates of one another."""
     return simhash_groups.near_duplicates(table(spark, root, "documents"))
+
+
+def file_batches(docs: DataFrame, batches: int = 4) -> Iterator[DataFrame]:
+    """A table's files in ``batches`` groups, as if they had arrived one group after the other."""
+    files = [unquote(path) for path in docs.inputFiles()]
+    for k in range(min(batches, len(files))):
+        yield docs.sparkSession.read.schema(docs.schema).parquet(*files[k::batches])
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Drop the lines that ten documents or more share from every document."""
+    docs = table(spark, root, "documents")
+    runs = line_runs.LineRuns(spark, shared_dir(spark, "line-runs"))
+    for batch in file_batches(docs):
+        runs.add(batch)
+    return runs.drop_shared_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
