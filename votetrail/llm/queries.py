@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from votetrail.llm import (
     benchmark_leaks, domain_score, language_id, license_scan, line_runs, nearest_vectors, quality_resample, secret_scan,
-    simhash_groups, source_mix, token_store)
+    simhash_groups, source_mix, token_alignment, token_store)
 from votetrail.session import shared_dir
 
 
@@ -109,3 +109,13 @@ def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
     for batch in file_batches(docs):
         runs.add(batch)
     return runs.drop_shared_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_links(spark: SparkSession, root: str) -> DataFrame:
+    """Align the tokens of a byte-level and a piece tokenizer over all documents and count their links."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    found = token_alignment.align_documents(table(spark, root, "documents"), tokenizer_json("byte_bpe_50k.json"), model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return (token_alignment.score_links(found.withColumn("groups_sha256", digest).drop("groups"))
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
