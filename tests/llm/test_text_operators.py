@@ -190,6 +190,20 @@ def test_simhash_components_against_all_pairs(docs, empty, monkeypatch):
         a, b = np.nonzero(simhash_groups.distance(prints[:, None], prints[None]) <= 3)
         assert found == {(x, y) for x, y in zip(a.tolist(), b.tolist()) if x < y}
 
+    # One tree for each quarter of the bits; in the last one, a quarter value with far more fingerprints than a leaf holds.
+    crowd = np.array(sorted({rng.choice(base) >> 16 << 16 ^ 1 << rng.randrange(16, 64) for _ in range(400)}), np.uint64)
+    for some in (prints, np.unique(np.append(prints, crowd))):
+        found, visits = set(), 0
+        for number, mask in enumerate(simhash_groups.bit_parts(3), 4):
+            tree = simhash_groups.build_tree(some, 1, mask, leaf=60)
+            for _, rows, home in simhash_groups.route(tree, some, np.ones(len(some), bool), np.arange(len(some)), 3, number):
+                visits += len(rows)
+                a, b = np.nonzero((simhash_groups.distance(some[rows, None], some[None, rows]) <= 3) & home[:, None])
+                found |= {tuple(sorted(p)) for p in zip(rows[a].tolist(), rows[b].tolist()) if p[0] != p[1]}
+        a, b = np.nonzero(simhash_groups.distance(some[:, None], some[None]) <= 3)
+        assert found == {(x, y) for x, y in zip(a.tolist(), b.tolist()) if x < y}
+        assert visits == 4 * len(some) or some is not prints
+
     def plain(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(max(1, len(words) - 2))] if words else []

@@ -8,8 +8,9 @@ more typical of the target than of the whole.
 Every distinct word and word pair has a count of its own, under a 64-bit key.
 Documents are dealt into blocks.  A block sends the distinct keys of its texts,
 with their counts, to the ranges of keys they belong to; each range adds up what
-all blocks sent and answers every block with the sums for its keys.  So a very
-common word is one entry a block, and no task holds the whole vocabulary.
+all blocks sent and answers them with the sums for their keys.  So a very common
+word is one entry a block, and no task holds the whole vocabulary.  Blocks and
+ranges have sizes of their own, and empty parts aren't sent.
 """
 
 from __future__ import annotations
@@ -20,11 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from votetrail.llm.budget_thresholds import writer
 from votetrail.llm.text_blocks import row_sums, text_blocks
+from votetrail.session import shared_dir
 
 PAIR_SHARE = 0.7  # weight of the bigram estimate against the word's own frequency
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 BASE = np.uint64(0x9E3779B97F4A7C15)
+TURNS = 4
 START = np.uint64(0)  # stands before the first word of a text; words have odd keys, all others even ones
 
 
@@ -51,20 +55,33 @@ def word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return mixed(np.add.reduceat(letters, starts)) | np.uint64(1), np.diff(np.searchsorted(starts, offsets))
 
 
-def keyed_texts(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order; for each word the places of its own key, of the one before and of the pair; words of each text."""
-    found = [word_keys(data, offsets) for chunk in texts.chunks for _, offsets, data in text_blocks(chunk)]
-    word = np.concatenate([np.zeros(0, np.uint64), *(w for w, _ in found)])
-    sizes = np.concatenate([np.zeros(0, np.int64), *(n for _, n in found)])
-    first = (np.cumsum(sizes) - sizes)[sizes > 0]
-    before = np.roll(word, 1)
-    before[first] = START
-    pair = mixed(before * BASE + word) & ~np.uint64(1)
-    keys, place = np.unique(np.concatenate([word, pair, [START]]), return_inverse=True)
-    at_word, at_pair = place[:len(word)], place[len(word):-1]
-    at_before = np.roll(at_word, 1)
-    at_before[first] = place[-1]
-    return keys, at_word, at_before, at_pair, sizes
+class KeyedTexts:
+    """The keys of the words, the words before them and the pairs of both, for runs of whole texts of a few megabytes each."""
+
+    def __init__(self, texts: pa.ChunkedArray):
+        self.runs, keys = [], [np.array([START])]
+        for chunk in texts.chunks:
+            for _, offsets, data in text_blocks(chunk):
+                word, sizes = word_keys(data, offsets)
+                before = np.roll(word, 1)
+                before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+                pair = mixed(before * BASE + word) & ~np.uint64(1)
+                self.runs.append((word, before, pair, sizes))
+                keys.append(np.unique(np.concatenate([word, pair])))
+        self.keys = np.unique(np.concatenate(keys))  # distinct and in order
+        self.sizes = np.concatenate([np.zeros(0, np.int64), *(sizes for *_, sizes in self.runs)])
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the chosen texts; START counts once for each text with words."""
+        total, row = np.zeros(len(self.keys), np.int64), 0
+        for word, _, pair, sizes in self.runs:
+            words = np.repeat(chosen[row:row + len(sizes)], sizes)
+            for keys in (word[words], pair[words]):
+                keys, n = np.unique(keys, return_counts=True)
+                total[np.searchsorted(self.keys, keys)] += n
+            row += len(sizes)
+        total[np.searchsorted(self.keys, START)] += ((self.sizes > 0) & chosen).sum()
+        return total
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -85,62 +102,69 @@ def losses(counts: np.ndarray, words: int, vocabulary: int, word: np.ndarray, be
     return -np.log(PAIR_SHARE * counts[pair] / np.maximum(counts[before], 1) + (1 - PAIR_SHARE) * frequency)
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 16 << 20) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 12 << 20, range_bytes: int = 48 << 20) -> DataFrame:
     """(``doc_id``, ``n_words``, ``target_loss``, ``background_loss``, ``score``) of every row of ``docs``.
 
     Losses are means over the document's words; ``score`` is their difference.
     They are null for a null text or one without words.  Every document labelled
     good teaches the target model.  Repeated rows are scored each; other columns
-    are ignored.  ``block_bytes`` is the text that a task works on at once.
+    are ignored.  ``block_bytes`` is the text that a task works on at once, and
+    ``range_bytes`` the text whose distinct keys make up a range.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ranges = max(1, -(-(texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // block_bytes))
-    block = lambda key: F.pmod(F.xxhash64(key), F.lit(ranges)).alias("block")
-    # A row without an id has no label, so its text may choose the block.
-    texts = texts.select(block(F.coalesce("doc_id", F.xxhash64("text"))), "doc_id", "text").groupBy("block")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    blocks, ranges = (max(1, -(-size // each)) for each in (block_bytes, range_bytes))
+    block = lambda *keys: F.pmod(F.xxhash64(*keys), F.lit(blocks)).alias("block")
+    # Each id spreads over a few blocks by its text, so that many rows that repeat one id don't all meet in one task.
+    turn = F.pmod(F.xxhash64("text"), F.lit(TURNS))
+    texts = docs.select(block(F.coalesce("doc_id", F.xxhash64("text")), turn.cast("int")), "doc_id", "text").groupBy("block")
     good = (labels.where(F.col("quality") == 1).select(F.col("doc_id").cast("long").alias("good_id")).distinct()
-            .select(block(F.col("good_id")), "good_id").groupBy("block"))
+            .select("good_id", F.explode(F.sequence(F.lit(0), F.lit(TURNS - 1))).alias("turn"))
+            .select(block("good_id", "turn"), "good_id").groupBy("block"))
 
     def count(key: tuple, docs: pa.Table, good: pa.Table) -> pa.Table:
-        keys, word, before, pair, sizes = keyed_texts(docs["text"])
+        texts = KeyedTexts(docs["text"])
         is_good = pc.is_in(docs["doc_id"], value_set=good["good_id"].combine_chunks()).to_numpy().astype(bool)
-        chosen = np.repeat(is_good, sizes)
-        sums = []
-        for rows, part in ((sizes > 0, slice(None)), ((sizes > 0) & is_good, chosen)):
-            sums.append(np.bincount(np.concatenate([word[part], pair[part]]), minlength=len(keys)))
-            sums[-1][np.searchsorted(keys, START)] += rows.sum()
-        # Every range gets a row, so that every block hears the totals of all ranges.
-        number = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+        sums = {"background": texts.counts(np.ones(len(docs), bool)), "target": texts.counts(is_good)}
+        number = (texts.keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
         cuts = np.searchsorted(number, np.arange(ranges + 1, dtype=np.uint64))
-        part = lambda numbers: pa.array([packed(numbers[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
-        return pa.table({"block": pa.array([key[0].as_py()] * ranges, pa.int64()), "range": pa.array(np.arange(ranges)),
-                         "keys": part(keys), "background": part(sums[0]), "target": part(sums[1])})
+        filled = np.flatnonzero(np.diff(cuts))
+        part = lambda numbers: pa.array([packed(numbers[cuts[r]:cuts[r + 1]]) for r in filled], pa.binary())
+        return pa.table({"block": pa.array([key[0].as_py()] * len(filled), pa.int64()), "range": pa.array(filled),
+                         "keys": part(texts.keys)} | {name: part(values) for name, values in sums.items()})
 
     def add_up(sent: pa.Table) -> pa.Table:
         each = unpacked(sent["keys"], np.uint64)
-        keys, place = np.unique(np.concatenate(each), return_inverse=True)
+        keys = np.unique(np.concatenate(each))
         is_word = (keys & np.uint64(1)).astype(bool)
-        cuts = np.cumsum([len(k) for k in each])[:-1]
-        answer = {"block": sent["block"], "range": sent["range"], "vocabulary": pa.array(np.full(len(each), is_word.sum()))}
+        answer = {"block": sent["block"], "range": sent["range"]}
+        first = np.arange(len(each)) == 0  # one row a range carries its totals
+        totals = {"vocabulary": is_word.sum()}
         for name in ("background", "target"):
-            sums = np.bincount(place, np.concatenate(unpacked(sent[name])), len(keys)).astype(np.int64)
-            answer[name] = pa.array([packed(part) for part in np.split(sums[place], cuts)], pa.binary())
-            answer[f"{name}_words"] = pa.array(np.full(len(each), sums[is_word].sum()))
-        return pa.table(answer)
+            sums = np.zeros(len(keys), np.int64)
+            for held, counts in zip(each, unpacked(sent[name])):
+                sums[np.searchsorted(keys, held)] += counts
+            answer[name] = pa.array([packed(sums[np.searchsorted(keys, held)]) for held in each], pa.binary())
+            totals[f"{name}_words"] = sums[is_word].sum()
+        return pa.table(answer | {name: pa.array(np.where(first, total, 0)) for name, total in totals.items()})
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        _, *places, sizes = keyed_texts(docs["text"])
-        answers = answers.sort_by("range")
-        total = lambda name: pc.sum(answers[name]).as_py() or 0
-        offsets = np.append(0, np.cumsum(sizes))
-        background, target = (
-            row_sums(losses(np.concatenate([np.zeros(0, np.int64), *unpacked(answers[name])]), total(f"{name}_words"), total("vocabulary"), *places),
-                     offsets) / np.maximum(sizes, 1) for name in ("background", "target"))
+        texts, answers = KeyedTexts(docs["text"]), answers.sort_by("range")
+        sums = {name: np.concatenate(unpacked(answers[name])) for name in ("background", "target")}
+        loss = {name: [np.zeros(0)] for name in sums}
+        for *keys, sizes in texts.runs:
+            word, before, pair = (np.searchsorted(texts.keys, part) for part in keys)
+            for name, counts in sums.items():
+                each = losses(counts, totals[f"{name}_words"], totals["vocabulary"], word, before, pair)
+                loss[name].append(row_sums(each, np.append(0, np.cumsum(sizes))) / np.maximum(sizes, 1))
+        background, target = (np.concatenate(loss[name]) for name in ("background", "target"))
         values = {"target_loss": target, "background_loss": background, "score": target - background}
-        return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array(sizes)} | {k: pa.array(v, mask=sizes == 0) for k, v in values.items()})
+        return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array(texts.sizes)}
+                        | {k: pa.array(v, mask=texts.sizes == 0) for k, v in values.items()})
 
     sent = texts.cogroup(good).applyInArrow(count, "block long, range long, keys binary, background binary, target binary")
-    answers = sent.groupBy("range").applyInArrow(
-        add_up, "block long, range long, vocabulary long, background binary, background_words long, target binary, target_words long")
-    return texts.cogroup(answers.groupBy("block")).applyInArrow(
+    answers = writer(docs.sparkSession, shared_dir(docs.sparkSession, "domain-score"))(sent.groupBy("range").applyInArrow(
+        add_up, "block long, range long, background binary, target binary, vocabulary long, background_words long, target_words long"), "answers")
+    totals = answers.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("vocabulary", "background_words", "target_words"))).first().asDict()
+    return texts.cogroup(answers.select("block", "range", "background", "target").groupBy("block")).applyInArrow(
         score, "doc_id long, n_words long, target_loss double, background_loss double, score double")

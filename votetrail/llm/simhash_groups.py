@@ -1,10 +1,13 @@
-"""Group near-duplicate documents by SimHash, with a vantage-point tree over Hamming distances.
-
-A small tree is built from a sample of fingerprints.  Each node splits the rest
-by their distance to a vantage point.  A fingerprint belongs to one leaf, its
-home.  By the triangle inequality a linked fingerprint can only lie across a
-boundary if this one is near that boundary; then it also visits the other side.
-Leaves are searched on their own, in parallel, and find every pair exactly.
+"""Group near-duplicate documents by SimHash, with vantage-point trees over Hamming distances.
+
+Fingerprints that differ in few bits agree in one of several equal parts of their
+bits.  Each part has a small tree, built from a sample of fingerprints, whose nodes
+split the rest by the distance of that part to a vantage point; what agrees there
+takes the same way to one leaf, its home.  Where very many fingerprints agree in a
+part, nodes go on with the distance of all bits.  By the triangle inequality a
+linked fingerprint can then only lie across a boundary if this one is near it, and it
+also visits the other side.  Leaves are searched on their own, in parallel, and find
+every pair exactly.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from votetrail.llm.budget_thresholds import writer
 from votetrail.session import shared_dir
 
 SAMPLE = 20_000
-LEAF = 8_192
+LEAF = 4_096
+ALL_BITS = (1 << 64) - 1
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -49,32 +53,41 @@ def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(a ^ b)
 
 
-def build_tree(sample: np.ndarray, scale: float, leaf: int = LEAF) -> tuple:
-    """A node: (vantage point, radius, inner, outer), a leaf's number of slots, or 1 for a plain leaf.
+def bit_parts(bits: int) -> list[int]:
+    """Masks of ``bits + 1`` parts of 64 bits: of two fingerprints that differ in ``bits`` bits, one part is equal."""
+    cuts = [64 * k // (bits + 1) for k in range(bits + 2)]
+    return [(1 << end) - (1 << begin) for begin, end in zip(cuts, cuts[1:])]
+
+
+def build_tree(sample: np.ndarray, scale: float, mask: int = ALL_BITS, leaf: int = LEAF) -> tuple | int:
+    """A node: (mask, vantage point, radius, inner, outer), a leaf's number of slots, or 1 for a plain leaf.
 
     ``scale`` is how many fingerprints each one of the sample stands for.  Of a
-    few candidates, the vantage point with the widest spread of distances is
-    taken.  Fingerprints that no distance parts are dealt to slots by hash.
+    few candidates, the vantage point with the widest spread of distances, which
+    count the bits of ``mask``, is taken.  Where they don't part the fingerprints,
+    all bits count; those that no distance parts are dealt to slots by hash.
     """
     if len(sample) * scale <= leaf or len(sample) < 2:
         return 1
-    spread = [(distance(sample, v).std(), int(v)) for v in sample[np.linspace(0, len(sample) - 1, 8).astype(int)]]
+    part = sample & np.uint64(mask)
+    spread = [(distance(part, v).std(), int(v)) for v in part[np.linspace(0, len(part) - 1, 8).astype(int)]]
     point = max(spread)[1]
-    far = distance(sample, np.uint64(point))
+    far = distance(part, np.uint64(point))
     radius = int(np.median(far))
     if (far <= radius).all():
         radius -= 1
     inner = far <= radius
     if not inner.any() or max(inner.mean(), 1 - inner.mean()) > 0.95:
-        return -int(-(-len(sample) * scale // leaf))
-    return point, radius, build_tree(sample[inner], scale, leaf), build_tree(sample[~inner], scale, leaf)
+        return build_tree(sample, scale, ALL_BITS, leaf) if mask != ALL_BITS else -int(-(-len(sample) * scale // leaf))
+    return mask, point, radius, build_tree(sample[inner], scale, mask, leaf), build_tree(sample[~inner], scale, mask, leaf)
 
 
 def route(tree, prints: np.ndarray, home: np.ndarray, rows: np.ndarray, bits: int, name: int = 1) -> Iterator[tuple]:
     """(leaf, rows, whether it is their home) for all leaves that the fingerprints live in or must visit.
 
-    Of two linked fingerprints on both sides of a boundary, the inner one visits,
-    so each pair meets in one leaf.
+    Where only a part of the bits counts, nothing visits: what is linked by that
+    part has the same distances.  Otherwise, of two linked fingerprints on both
+    sides of a boundary, the inner one visits, so each pair meets in one leaf.
     """
     if not len(rows):
         return
@@ -88,9 +101,10 @@ def route(tree, prints: np.ndarray, home: np.ndarray, rows: np.ndarray, bits: in
             here = ~home | (slot <= k)
             yield (name << 20) + k, rows[here], (home & (slot == k))[here]
         return
-    point, radius, inner, outer = tree
-    far = distance(prints, np.uint64(point)).astype(int)
-    inside, near_inside, near_outside = far <= radius, far <= radius + bits, far > radius - bits
+    mask, point, radius, inner, outer = tree
+    reach = bits if mask == ALL_BITS else 0
+    far = distance(prints & np.uint64(mask), np.uint64(point)).astype(int)
+    inside, near_inside, near_outside = far <= radius, far <= radius + reach, far > radius - reach
     go = np.where(home, inside, near_inside)
     yield from route(inner, prints[go], home[go], rows[go], bits, 2 * name)
     go = np.where(home & ~inside, True, near_outside)
@@ -180,15 +194,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, bits: int = 3) -> D
     rate = min(1.0, SAMPLE / max(count, 1))
     sample = (distinct.where(F.pmod(F.xxhash64("print"), F.lit(1 << 40)) < int(rate * (1 << 40)))
               .limit(2 * SAMPLE).select("print").toArrow()["print"].to_numpy())
-    tree = build_tree(np.sort(sample).view(np.uint64), count / max(1, len(sample)))
+    parts = bit_parts(bits)
+    trees = [build_tree(np.sort(sample).view(np.uint64), count / max(1, len(sample)), mask) for mask in parts]
 
     def deal(batches):
         for batch in batches:
             found, nodes = batch.column("print").to_numpy(), batch.column("node").to_numpy()
             rows = np.arange(len(found))
-            for leaf, at, home in route(tree, found.view(np.uint64), np.ones(len(found), bool), rows, bits):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), leaf)), pa.array(found[at]), pa.array(nodes[at]), pa.array(home)],
-                                                 names=["leaf", "print", "node", "home"])
+            for number, tree in enumerate(trees, len(trees)):  # a name of its own for each tree's root
+                for leaf, at, home in route(tree, found.view(np.uint64), np.ones(len(found), bool), rows, bits, number):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), leaf)), pa.array(found[at]), pa.array(nodes[at]), pa.array(home)],
+                                                     names=["leaf", "print", "node", "home"])
 
     def search(group: pa.Table) -> pa.Table:
         found, nodes, home = (group[name].to_numpy() for name in ("print", "node", "home"))
