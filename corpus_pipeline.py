@@ -1,7 +1,7 @@
 """Turn raw documents into training data: five stages, each written as Parquet and read by the next.
 
 1. quality    -- importance resampling towards documents labelled good; the rest go.
-2. duplicates -- one document of each group of near duplicates stays, the one with the smallest id.
+2. duplicates -- one row of each group of near duplicates stays, whatever their ids.
 3. benchmarks -- documents that hold a benchmark question go.
 4. mixing     -- sources are brought to their target weights; a document taken twice is there twice.
 5. tokens     -- token files, listed with each document's place in them.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votetrail.llm.benchmark_leaks import benchmark_leaks
+from votetrail.llm.budget_thresholds import writer
 from votetrail.llm.quality_resample import resample
 from votetrail.llm.queries import table, tokenizer_json
 from votetrail.llm.simhash_groups import near_duplicates
@@ -30,8 +31,10 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Rows may share an id or have none, so each gets a number of its own, written down to keep it.
+    rows = writer(spark, shared_dir(spark, "corpus-rows"))(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    copies = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).where("doc_id != component_id")
+    return rows.join(copies.select(F.col("doc_id").alias("__row")), "__row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
