@@ -28,6 +28,7 @@ from votetrail.session import shared_dir
 PAIR_SHARE = 0.7  # weight of the bigram estimate against the word's own frequency
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 BASE = np.uint64(0x9E3779B97F4A7C15)
+RUN_BYTES = 1 << 19
 TURNS = 4
 START = np.uint64(0)  # stands before the first word of a text; words have odd keys, all others even ones
 
@@ -56,31 +57,40 @@ def word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 class KeyedTexts:
-    """The keys of the words, the words before them and the pairs of both, for runs of whole texts of a few megabytes each."""
+    """The distinct keys of texts, and for each word the places of its own key, of the one before and of the pair.
+
+    Texts are worked on in short runs, each with a small list of its own keys.
+    """
 
     def __init__(self, texts: pa.ChunkedArray):
-        self.runs, keys = [], [np.array([START])]
+        self.runs, lists = [], [np.array([START])]
         for chunk in texts.chunks:
-            for _, offsets, data in text_blocks(chunk):
+            for _, offsets, data in text_blocks(chunk, RUN_BYTES):
                 word, sizes = word_keys(data, offsets)
+                first = (np.cumsum(sizes) - sizes)[sizes > 0]
                 before = np.roll(word, 1)
-                before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+                before[first] = START
                 pair = mixed(before * BASE + word) & ~np.uint64(1)
-                self.runs.append((word, before, pair, sizes))
-                keys.append(np.unique(np.concatenate([word, pair])))
-        self.keys = np.unique(np.concatenate(keys))  # distinct and in order
+                keys, place = np.unique(np.concatenate([[START], word, pair]), return_inverse=True)
+                place = place.astype(np.int32)
+                at_word, at_pair = place[1:len(word) + 1], place[len(word) + 1:]
+                at_before = np.roll(at_word, 1)
+                at_before[first] = place[0]
+                self.runs.append((at_word, at_before, at_pair, sizes))
+                lists.append(keys)
+        self.keys, place = np.unique(np.concatenate(lists), return_inverse=True)
+        self.start, *self.places = np.split(place, np.cumsum([len(keys) for keys in lists])[:-1])  # of each run's keys
         self.sizes = np.concatenate([np.zeros(0, np.int64), *(sizes for *_, sizes in self.runs)])
 
     def counts(self, chosen: np.ndarray) -> np.ndarray:
         """How often each key occurs in the chosen texts; START counts once for each text with words."""
         total, row = np.zeros(len(self.keys), np.int64), 0
-        for word, _, pair, sizes in self.runs:
+        for (word, _, pair, sizes), place in zip(self.runs, self.places):
             words = np.repeat(chosen[row:row + len(sizes)], sizes)
-            for keys in (word[words], pair[words]):
-                keys, n = np.unique(keys, return_counts=True)
-                total[np.searchsorted(self.keys, keys)] += n
+            for keys in (word, pair):
+                total[place] += np.bincount(keys[words], minlength=len(place))
             row += len(sizes)
-        total[np.searchsorted(self.keys, START)] += ((self.sizes > 0) & chosen).sum()
+        total[self.start] += ((self.sizes > 0) & chosen).sum()
         return total
 
 
@@ -102,7 +112,7 @@ def losses(counts: np.ndarray, words: int, vocabulary: int, word: np.ndarray, be
     return -np.log(PAIR_SHARE * counts[pair] / np.maximum(counts[before], 1) + (1 - PAIR_SHARE) * frequency)
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 12 << 20, range_bytes: int = 48 << 20) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 8 << 20, range_bytes: int = 24 << 20) -> DataFrame:
     """(``doc_id``, ``n_words``, ``target_loss``, ``background_loss``, ``score``) of every row of ``docs``.
 
     Losses are means over the document's words; ``score`` is their difference.
@@ -152,8 +162,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 12 <<
         texts, answers = KeyedTexts(docs["text"]), answers.sort_by("range")
         sums = {name: np.concatenate(unpacked(answers[name])) for name in ("background", "target")}
         loss = {name: [np.zeros(0)] for name in sums}
-        for *keys, sizes in texts.runs:
-            word, before, pair = (np.searchsorted(texts.keys, part) for part in keys)
+        for (*keys, sizes), place in zip(texts.runs, texts.places):
+            word, before, pair = (place[part] for part in keys)
             for name, counts in sums.items():
                 each = losses(counts, totals[f"{name}_words"], totals["vocabulary"], word, before, pair)
                 loss[name].append(row_sums(each, np.append(0, np.cumsum(sizes))) / np.maximum(sizes, 1))
