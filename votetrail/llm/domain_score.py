@@ -112,7 +112,7 @@ def losses(counts: np.ndarray, words: int, vocabulary: int, word: np.ndarray, be
     return -np.log(PAIR_SHARE * counts[pair] / np.maximum(counts[before], 1) + (1 - PAIR_SHARE) * frequency)
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 8 << 20, range_bytes: int = 24 << 20) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 3 << 20, range_bytes: int = 16 << 20) -> DataFrame:
     """(``doc_id``, ``n_words``, ``target_loss``, ``background_loss``, ``score``) of every row of ``docs``.
 
     Losses are means over the document's words; ``score`` is their difference.
