@@ -9,8 +9,7 @@ Every distinct word and word pair has a count of its own, under a 64-bit key.
 Documents are dealt into blocks.  A block sends the distinct keys of its texts,
 with their counts, to the ranges of keys they belong to; each range adds up what
 all blocks sent and answers them with the sums for their keys.  So a very common
-word is one entry a block, and no task holds the whole vocabulary.  Blocks and
-ranges have sizes of their own, and empty parts aren't sent.
+word is one entry a block, and no task holds the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -21,9 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votetrail.llm.budget_thresholds import writer
 from votetrail.llm.text_blocks import row_sums, text_blocks
-from votetrail.session import shared_dir
 
 PAIR_SHARE = 0.7  # weight of the bigram estimate against the word's own frequency
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -112,7 +109,7 @@ def losses(counts: np.ndarray, words: int, vocabulary: int, word: np.ndarray, be
     return -np.log(PAIR_SHARE * counts[pair] / np.maximum(counts[before], 1) + (1 - PAIR_SHARE) * frequency)
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 3 << 20, range_bytes: int = 16 << 20) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 4 << 20, range_bytes: int = 6 << 20) -> DataFrame:
     """(``doc_id``, ``n_words``, ``target_loss``, ``background_loss``, ``score``) of every row of ``docs``.
 
     Losses are means over the document's words; ``score`` is their difference.
@@ -138,9 +135,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 3 <<
         sums = {"background": texts.counts(np.ones(len(docs), bool)), "target": texts.counts(is_good)}
         number = (texts.keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
         cuts = np.searchsorted(number, np.arange(ranges + 1, dtype=np.uint64))
-        filled = np.flatnonzero(np.diff(cuts))
-        part = lambda numbers: pa.array([packed(numbers[cuts[r]:cuts[r + 1]]) for r in filled], pa.binary())
-        return pa.table({"block": pa.array([key[0].as_py()] * len(filled), pa.int64()), "range": pa.array(filled),
+        # Every range gets a row, so that every block hears the totals of all ranges.
+        part = lambda numbers: pa.array([packed(numbers[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
+        return pa.table({"block": pa.array([key[0].as_py()] * ranges, pa.int64()), "range": pa.array(np.arange(ranges)),
                          "keys": part(texts.keys)} | {name: part(values) for name, values in sums.items()})
 
     def add_up(sent: pa.Table) -> pa.Table:
@@ -148,7 +145,6 @@ def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 3 <<
         keys = np.unique(np.concatenate(each))
         is_word = (keys & np.uint64(1)).astype(bool)
         answer = {"block": sent["block"], "range": sent["range"]}
-        first = np.arange(len(each)) == 0  # one row a range carries its totals
         totals = {"vocabulary": is_word.sum()}
         for name in ("background", "target"):
             sums = np.zeros(len(keys), np.int64)
@@ -156,11 +152,12 @@ def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 3 <<
                 sums[np.searchsorted(keys, held)] += counts
             answer[name] = pa.array([packed(sums[np.searchsorted(keys, held)]) for held in each], pa.binary())
             totals[f"{name}_words"] = sums[is_word].sum()
-        return pa.table(answer | {name: pa.array(np.where(first, total, 0)) for name, total in totals.items()})
+        return pa.table(answer | {name: pa.array(np.full(len(each), total)) for name, total in totals.items()})
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         texts, answers = KeyedTexts(docs["text"]), answers.sort_by("range")
-        sums = {name: np.concatenate(unpacked(answers[name])) for name in ("background", "target")}
+        totals = {name: pc.sum(answers[name]).as_py() or 0 for name in ("vocabulary", "background_words", "target_words")}
+        sums = {name: np.concatenate([np.zeros(0, np.int64), *unpacked(answers[name])]) for name in ("background", "target")}
         loss = {name: [np.zeros(0)] for name in sums}
         for (*keys, sizes), place in zip(texts.runs, texts.places):
             word, before, pair = (place[part] for part in keys)
@@ -173,8 +170,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, block_bytes: int = 3 <<
                         | {k: pa.array(v, mask=texts.sizes == 0) for k, v in values.items()})
 
     sent = texts.cogroup(good).applyInArrow(count, "block long, range long, keys binary, background binary, target binary")
-    answers = writer(docs.sparkSession, shared_dir(docs.sparkSession, "domain-score"))(sent.groupBy("range").applyInArrow(
-        add_up, "block long, range long, background binary, target binary, vocabulary long, background_words long, target_words long"), "answers")
-    totals = answers.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("vocabulary", "background_words", "target_words"))).first().asDict()
-    return texts.cogroup(answers.select("block", "range", "background", "target").groupBy("block")).applyInArrow(
+    answers = sent.groupBy("range").applyInArrow(
+        add_up, "block long, range long, background binary, target binary, vocabulary long, background_words long, target_words long")
+    return texts.cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
