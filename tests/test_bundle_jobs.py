@@ -9,6 +9,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, rows_of_spark
 from line_rules import judge
@@ -163,6 +164,54 @@ def test_incremental(spark, whole, tmp_path):
     assert_whole(spark, BJ.incremental_bundle_ingest(spark, data_dir("sf0.01"), out), out, whole, "incremental")
 
 
+def test_files_that_show_up_late(spark, whole, tmp_path):
+    """Some files become visible after newer ones were loaded, and one has no arrival time."""
+    root, out, tables = data_dir("sf0.01"), str(tmp_path / "out"), [str(tmp_path / "early"), str(tmp_path / "late")]
+    members = spark.read.parquet(f"{root}/bundle_members.parquet")
+    name = members.where("member like '%.logjez'").agg({"member": "min"}).first()[0]
+    members = members.withColumn("received_at", F.when(F.col("member") != name, F.col("received_at")))
+    hidden = F.pmod(F.crc32(F.col("member").cast("binary")), F.lit(3)) == 0
+    for table, rows in zip(tables, (members.where(~hidden), members)):
+        rows.write.parquet(f"{table}/bundle_members.parquet")
+        spark.read.parquet(f"{root}/election_rounds.parquet").write.parquet(f"{table}/election_rounds.parquet")
+        loaded = BJ.incremental_bundle_ingest(spark, table, out)
+    assert_whole(spark, loaded, out, whole, "late files")
+
+
+def _7z(spark, entries):
+    """A 7z archive, written by the codec that Spark ships with."""
+    java = spark.sparkContext._jvm.org.apache.commons.compress
+    channel = java.utils.SeekableInMemoryByteChannel()
+    archive = java.archivers.sevenz.SevenZOutputFile(channel)
+    for name, data in entries:
+        entry = java.archivers.sevenz.SevenZArchiveEntry()
+        entry.setName(name)
+        archive.putArchiveEntry(entry)
+        archive.write(data)
+        archive.closeArchiveEntry()
+    archive.close()
+    return bytes(channel.array())[:channel.size()]
+
+
+def test_7z_archives(spark, tmp_path):
+    """7z in ZIP in 7z, companions, an archive of no logs and damaged ones.  All content is made up."""
+    inner = _7z(spark, [("c.dat", b"ccc"), ("note.txt", b"no archive")])
+    outer = _7z(spark, [("a.dat", b"aaa\n"), ("skip.bu", b"x"), ("deep.jez", _zip([("b.dat", b"b"), ("inner.jez", inner)])), ("e.dat", b"")])
+    damaged = bytearray(_7z(spark, [("d.dat", bytes(range(256)) * 40)]))
+    damaged[40] ^= 255  # in the packed data
+    rows = [("SP", "a.logjez", outer), ("SP", "cut.logjez", outer[:-9]), ("SP", "d.logjez", bytes(damaged)), ("SP", "none.logjez", _7z(spark, []))]
+    members = spark.createDataFrame([(*row, None) for row in rows], "region string, member string, payload binary, received_at timestamp_ntz")
+    found = BJ.whole_expansion(A.expand_members(members), str(tmp_path / "x"))
+    got = sorted((r.kind, r.member, r.source, r.log_file or "", r.depth, bytes(r.content or b"")) for r in found.collect())
+    assert got == [
+        ("log", "a.logjez", "a.logjez", "a.dat", 0, b"aaa\n"), ("log", "a.logjez", "a.logjez", "e.dat", 0, b""),
+        ("log", "a.logjez/deep.jez", "deep.jez", "b.dat", 1, b"b"),
+        ("log", "a.logjez/deep.jez/inner.jez", "inner.jez", "c.dat", 2, b"ccc"),
+        ("reject", "a.logjez/deep.jez/inner.jez/note.txt", "note.txt", "", 3, b""),
+        ("reject", "cut.logjez", "cut.logjez", "", 0, b""),
+        ("unreadable log", "d.logjez", "d.logjez", "d.dat", 0, b"")]
+
+
 @pytest.mark.parametrize("stop_before", ["log_table", "rejects", "ledger"])
 def test_resume_after_a_stop_between_two_writes(spark, whole, tmp_path, monkeypatch, stop_before):
     """A batch is cut short before each of its writes; then a file arrives and the number of chunks changes."""

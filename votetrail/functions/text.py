@@ -22,8 +22,8 @@ FIELD_TRIM_CHARS = " \t\n\r\x00\x0b"
 # or any run of characters other than tab.  The line is matched with one tab
 # put in front, so every field, the first included, starts at a consumed tab.
 # Possessive repetition keeps the stack flat for quoted fields of any length.
-_FIELD_PATTERN = r'\t("[^"]*+(?:""[^"]*+)*+"(?=\t|$)|[^\t]*)'
-_QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
+_FIELD_PATTERN = r'\t("[^"]*+(?:""[^"]*+)*+"(?=\t|\r?\z)|[^\t]*)'
+_QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 # Record time: day/month/year hour:minute:second; day, month and hour may have one digit.
 # \z, unlike $, does not accept a line terminator (CR or byte 85) after the seconds.

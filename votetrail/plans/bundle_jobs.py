@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votetrail.constants import (DEFAULT_BURST_MIN_RUN, DEFAULT_BURST_SECONDS, REASON_ARCHIVE, validate_region,
@@ -16,6 +18,7 @@ from votetrail.session import shared_dir
 from votetrail.sources import archives as A
 from votetrail.sources import sinks
 from votetrail.plans.line_reports import stage
+from votetrail.sources.seven_zip import open_entries
 from votetrail.sources.tables import LOG_TABLE_COLUMNS, bundle_members, calendar, read_log_table, spread_for_cpu
 
 ACTION_SKIP = "skip"
@@ -27,10 +30,14 @@ COPY_KEYS = ["region", "member", "received_at", "size_bytes"]
 
 
 def first_copies(members: DataFrame) -> DataFrame:
-    """Keys of the earliest copy of each ``(region, member)``, read without any payload; ``n`` counts rows that share them."""
+    """Keys of the earliest copy of each ``(region, member)``, read without any payload; ``n`` counts rows that share them.
+
+    A copy without an arrival time comes after those that have one.
+    """
     return (members.groupBy(*COPY_KEYS).agg(F.count("*").alias("n"))
-            .groupBy("region", "member").agg(F.min(F.struct("received_at", "size_bytes", "n")).alias("_k"))
-            .select("region", "member", "_k.*"))
+            .groupBy("region", "member")
+            .agg(F.min(F.struct(F.col("received_at").isNull().alias("late"), "received_at", "size_bytes", "n")).alias("_k"))
+            .select("region", "member", "_k.*").drop("late"))
 
 
 def distinct_members(members: DataFrame) -> DataFrame:
@@ -42,7 +49,8 @@ def distinct_members(members: DataFrame) -> DataFrame:
     not.  Only if copies agree in arrival and size are payloads hashed to choose.
     """
     first = first_copies(members)
-    chosen = members.join(first, COPY_KEYS, "left_semi")
+    keys = first.select(*(F.col(k).alias(f"_{k}") for k in COPY_KEYS))
+    chosen = members.join(keys, reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in COPY_KEYS)), "left_semi")
     if first.where("n > 1").isEmpty():
         return chosen
     hashed = chosen.withColumn("_h", F.xxhash64("payload"))
@@ -65,11 +73,17 @@ def bundle_member_listing(spark: SparkSession, root: str) -> DataFrame:
     return member_listing(bundle_members(spark, root))
 
 
-def expanded(spark: SparkSession, root: str, region: str | None = None) -> DataFrame:
+def members_of(spark: SparkSession, root: str, region: str | None = None) -> DataFrame:
     members = bundle_members(spark, root)
     if region is not None:
         members = members.where(F.col("region") == validate_region(region))
-    return A.expand_members(distinct_members(members))
+    return distinct_members(members)
+
+
+def expanded(spark: SparkSession, root: str) -> DataFrame:
+    """The expansion of all ZIP archives; jobs that only list what they hold take a 7z archive for a reject."""
+    exp = A.expand_members(members_of(spark, root))
+    return exp.withColumn("kind", F.when(F.col("kind") == A.KIND_7Z, A.KIND_REJECT).otherwise(F.col("kind")))
 
 
 def logs_of(exp: DataFrame) -> DataFrame:
@@ -122,11 +136,20 @@ def staged_expansion(spark: SparkSession, root: str, out_dir: str, region: str |
 
     The expansion is the only Python step of the import; writing its output to
     the shared folder lets the table, the rejects and the counts read it
-    instead of opening every archive again, and cuts the lineage there.
+    instead of opening every archive again, and cuts the lineage there.  7z
+    archives, told by their content, are opened too.
     """
-    path = f"{out_dir}/expanded"
-    expanded(spark, root, region).write.mode("overwrite").parquet(path)
-    return spark.read.schema(A.EXPANDED_SCHEMA).parquet(path)
+    return whole_expansion(A.expand_members(members_of(spark, root, region)), f"{out_dir}/expanded")
+
+
+def whole_expansion(exp: DataFrame, path: str) -> DataFrame:
+    """Write an expansion below ``path`` and go on with the 7z archives in it, one level of them after the other."""
+    levels = []
+    while not levels or not levels[-1].where(F.col("kind") == A.KIND_7Z).isEmpty():
+        if levels:
+            exp = open_entries(levels[-1].where(F.col("kind") == A.KIND_7Z))
+        levels.append(stage(exp.sparkSession, exp, f"{path}/level-{len(levels)}"))
+    return reduce(DataFrame.union, levels).where(F.col("kind") != A.KIND_7Z)
 
 
 def bundle_outputs(exp: DataFrame, cal: dict, stage_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -155,20 +178,24 @@ def bundle_outputs(exp: DataFrame, cal: dict, stage_dir: str | None = None) -> t
 
 
 def ingest_bundles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Expand every region's bundle and load all logs into the partitioned log table.
+    """Expand every region's bundle and load all logs into the partitioned log table."""
+    return import_members(bundle_members(spark, root), calendar(spark, root), out_dir or shared_dir(spark, "ingest_bundles"))
+
+
+def import_members(members: DataFrame, cal: dict, out_dir: str) -> DataFrame:
+    """Import bundle files, whose archives are ZIP or 7z files, into the log table.
 
     Writes ``log_table`` (partitioned by region and round, each written
     partition replaced whole), ``rejects`` (reasons archive, arity, timestamp,
     width) and ``log_counts`` (accepted, rejected and other-day lines per log)
     below ``out_dir``, and returns the log table.
     """
-    out_dir = out_dir or shared_dir(spark, "ingest_bundles")
-    table, rejects, counts = bundle_outputs(staged_expansion(spark, root, out_dir), calendar(spark, root),
-                                            f"{out_dir}/classified")
+    exp = whole_expansion(A.expand_members(distinct_members(members)), f"{out_dir}/expanded")
+    table, rejects, counts = bundle_outputs(exp, cal, f"{out_dir}/classified")
     sinks.write_partitioned(table, f"{out_dir}/log_table", sort_cols=("is_vote", "source", "ts"), clustered=True)
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
     counts.write.mode("overwrite").parquet(f"{out_dir}/log_counts")
-    return read_log_table(spark, f"{out_dir}/log_table")
+    return read_log_table(members.sparkSession, f"{out_dir}/log_table")
 
 
 def ingest_region_round(spark: SparkSession, root: str, region: str = "SP", round_no: int = 2,
@@ -241,7 +268,7 @@ def load_batch(members: DataFrame, cal: dict, out_dir: str, batch: int) -> None:
     ledger don't count, and the next attempt at that number replaces them.
     """
     spark = members.sparkSession
-    expansion = stage(spark, A.expand_members(members), f"{out_dir}/expanded/batch={batch}")
+    expansion = whole_expansion(A.expand_members(members), f"{out_dir}/expanded/batch={batch}")
     table, rejects, _ = bundle_outputs(expansion, cal, f"{out_dir}/classified/batch={batch}")
     (table.withColumn("id", F.col("id") + F.lit(batch << BATCH_ID_SHIFT))
      .write.mode("overwrite").partitionBy("region", "round_no").parquet(f"{out_dir}/log_table/batch={batch}"))
@@ -274,8 +301,9 @@ def incremental_bundle_ingest(spark: SparkSession, root: str, out_dir: str | Non
 
     Batch ``i`` takes the files received up to ``cutoffs[i]`` (by default the
     end of each day on which files arrived) that no earlier batch has loaded.  The
-    ledger records every loaded file with its arrival time, so a later call goes
-    on after the last batch, also if that one was cut short.
+    ledger names every loaded file, so a later call loads all others, also those
+    that arrived before the last batch but became visible after it, and those of a
+    batch that was cut short.  Files without an arrival time go with the first batch.
     """
     out_dir = out_dir or shared_dir(spark, "incremental_bundle_ingest")
     members = bundle_members(spark, root)
@@ -287,13 +315,10 @@ def incremental_bundle_ingest(spark: SparkSession, root: str, out_dir: str | Non
         cutoffs = [F.lit(c).cast("timestamp_ntz") for c in cutoffs]
     for cutoff in cutoffs:
         ledger = _read_or_empty(spark, f"{out_dir}/ledger", LEDGER_SCHEMA)
-        state = ledger.agg(F.max("received_at").alias("mark"), F.max("batch").alias("batch")).first()
-        arrived = members.where(F.col("received_at") < cutoff)
-        if state["mark"] is not None:
-            arrived = arrived.where(F.col("received_at") >= F.lit(state["mark"]))
-        todo = pending_members(arrived, out_dir)
+        last = ledger.agg(F.max("batch")).first()[0]
+        todo = pending_members(members.where((F.col("received_at") < cutoff) | F.col("received_at").isNull()), out_dir)
         if not todo.isEmpty():
-            load_batch(todo, cal, out_dir, 0 if state["batch"] is None else state["batch"] + 1)
+            load_batch(todo, cal, out_dir, 0 if last is None else last + 1)
     return committed_rows(spark, out_dir).select(*LOG_TABLE_COLUMNS)
 
 

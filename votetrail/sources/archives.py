@@ -8,7 +8,8 @@ and judging the lines happens afterwards in Spark SQL.
 
 Members whose names end in a companion suffix are filtered out before any
 payload is opened.  Whatever cannot be opened as a ZIP archive whose central
-directory reads completely yields no log and one ``archive`` reject row.
+directory reads completely yields no log and one ``archive`` reject row; a 7z
+archive yields a row with its bytes instead, for ``sources.seven_zip`` to open.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ BROKEN = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError,
 KIND_LOG = "log"
 KIND_REJECT = "reject"
 KIND_UNREADABLE = "unreadable log"
+KIND_7Z = "7z"
+SIGNATURE_7Z = b"7z\xbc\xaf\x27\x1c"
 
 EXPANDED_SCHEMA = T.StructType([
     T.StructField("region", T.StringType()),
@@ -124,19 +127,20 @@ def walk_archive(chain: list[str], data: bytes):
 
     ``chain`` names the archive itself, from the bundle member down.  Logs are
     yielded with the chain of the archive that holds them; archives that do
-    not open are yielded once as rejects, and logs that cannot be decompressed
-    as unreadable logs without content.
+    not open are yielded once as rejects, or with their bytes if they are 7z
+    files, and logs that cannot be decompressed as unreadable logs without content.
     """
     archive = _open_zip(data)
     if archive is None:
-        yield KIND_REJECT, chain, None, None, 0
+        yield (KIND_7Z, chain, None, data, 0) if data.startswith(SIGNATURE_7Z) else (KIND_REJECT, chain, None, None, 0)
         return
     for holder, info, content, opens in archive_entries(chain, archive):
         depth = len(holder) - len(chain)
         if info.filename.endswith(LOG_SUFFIX):
             yield KIND_LOG if content is not None else KIND_UNREADABLE, holder, info.filename, content, depth
         elif not opens:
-            yield KIND_REJECT, [*holder, info.filename], None, None, depth + 1
+            is_7z = (content or b"").startswith(SIGNATURE_7Z)
+            yield KIND_7Z if is_7z else KIND_REJECT, [*holder, info.filename], None, content if is_7z else None, depth + 1
 
 
 # Expanded logs are handed back to Spark in chunks of about this many bytes.
@@ -172,6 +176,20 @@ def expand_members(members: DataFrame) -> DataFrame:
     return spread_for_cpu(todo).mapInPandas(_expand_batches, EXPANDED_SCHEMA)
 
 
+def expand_inner(entries: DataFrame) -> DataFrame:
+    """Walk entries of opened archives (``member`` is their chain, ``source`` their own name) like bundle members."""
+    def run(batches):
+        for pdf in batches:
+            for row in pdf.itertuples():
+                payload = b"" if row.payload is None else bytes(row.payload)
+                part = pd.DataFrame({"region": [row.region], "member": [row.source], "payload": [payload], "received_at": [row.received_at]})
+                outer = row.member[:len(row.member) - len(row.source)]
+                for found in _expand_batches(iter([part])):
+                    yield found.assign(member=outer + found["member"], depth=found["depth"] + row.depth)
+
+    return entries.mapInPandas(run, EXPANDED_SCHEMA)
+
+
 CHECKED_SCHEMA = "region string, member string, entry string, bytes long, whole boolean"
 
 
