@@ -8,7 +8,7 @@ from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spa
 from votetrail.operators import gaps as G
 from votetrail.plans import gap_reports
 from votetrail.plans.sql import load
-from votetrail.plans.vote_order import gaps_in_order, store_in_order, vote_order_index, votes_of_machine
+from votetrail.plans.vote_order import gaps_in_order, machine_burst_profile, store_in_order, vote_order_index, votes_of_machine
 from votetrail.sources.tables import machine_log
 
 
@@ -35,3 +35,13 @@ def test_one_machine_and_no_votes(spark, tmp_path):
     assert votes_of_machine(stored, index, "SP", 1, "no such machine").count() == 0
     stored, index = store_in_order(G.votes_only(log.where("false")), str(tmp_path / "b"))
     assert index.count() == gaps_in_order(stored).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bursts_from_stored_order(spark, scale, tmp_path):
+    root, out = data_dir(scale), str(tmp_path / "out")
+    profile = machine_burst_profile(spark, root, out_dir=out)
+    assert_same_rows(rows_of_spark(profile), rows_of_duck(duck(scale), load("machine_burst_profile"), profile.columns), "profile")
+    bursts = gap_reports.vote_bursts(spark, root)
+    assert_same_rows(rows_of_spark(spark.read.parquet(f"{out}/bursts"), bursts.columns), rows_of_spark(bursts), "bursts")
+    assert "rangepartitioning" not in gaps_in_order(spark.read.parquet(f"{out}/votes"))._jdf.queryExecution().toString()

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votetrail.constants import validate_region, validate_round
+from votetrail.constants import DEFAULT_BURST_MIN_RUN, DEFAULT_BURST_SECONDS, validate_positive_int, validate_region, validate_round
 from votetrail.functions.timecols import seconds_between
+from votetrail.operators import bursts as B
 from votetrail.operators import gaps as G
 from votetrail.operators.sequence import SEGMENT, split_ordered, with_previous, with_row_numbers
 from votetrail.plans.line_reports import stage
@@ -38,13 +39,22 @@ def store_in_order(votes: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def gaps_in_order(stored: DataFrame) -> DataFrame:
-    """Each stored vote with the seconds since its machine's previous vote, without another range split or copy."""
+    """Each stored vote with its place and the seconds since its machine's previous vote, without another range split or copy."""
     before = with_previous(stored, PLACE_GROUP, ("pos",), ("source", "ts", "id"))
     same = F.col("prev_source") == F.col("source")
-    return before.select(*G.MACHINE, *G.ORDER, F.when(same, F.col("prev_ts")).alias("prev_ts"), F.when(same, F.col("prev_id")).alias("prev_id"),
+    return before.select(SEGMENT, "pos", *G.MACHINE, *G.ORDER, F.when(same, F.col("prev_ts")).alias("prev_ts"), F.when(same, F.col("prev_id")).alias("prev_id"),
                          F.when(same, seconds_between(F.col("prev_ts"), F.col("ts"))).alias("gap_s"))
 
 
+def candidates_in_order(gaps: DataFrame, seconds: int) -> DataFrame:
+    """Votes of :func:`gaps_in_order` within ``seconds`` of the one before, with the anchor of their run.
+
+    A machine's first vote always breaks runs, so anchors carried along the
+    places of a region and round never pass from one machine to the next.
+    """
+    return B.candidates_of_gaps(gaps, seconds, PLACE_GROUP, ("pos",))
+
+
 def votes_of_machine(stored: DataFrame, index: DataFrame, region: str, round_no: int, source: str) -> DataFrame:
     """One machine's votes in order, found by the places that the index gives."""
     group = (F.col("region") == validate_region(region)) & (F.col("round_no") == validate_round(round_no))
@@ -66,3 +76,31 @@ def vote_order_index(spark: SparkSession, root: str, out_dir: str | None = None)
     if busiest:
         votes_of_machine(stored, index, *(busiest[c] for c in G.MACHINE)).write.mode("overwrite").parquet(f"{out_dir}/busiest_machine")
     return index
+
+
+def machine_burst_profile(spark: SparkSession, root: str, seconds: int = DEFAULT_BURST_SECONDS,
+                          min_run: int = DEFAULT_BURST_MIN_RUN, out_dir: str | None = None) -> DataFrame:
+    """Each machine's votes, fast votes, reported bursts, votes in them and longest run of fast votes.
+
+    The votes are put in order once.  The rows of the burst report and the gap
+    histogram come from the same stored order and are written to ``bursts`` and
+    ``gap_histogram``.  A machine without fast votes has zeros.
+    """
+    validate_positive_int("S", seconds)
+    validate_positive_int("Q", min_run)
+    out_dir = out_dir or shared_dir(spark, "machine_burst_profile")
+    stored, index = store_in_order(G.votes_only(machine_log(spark, root)), out_dir)
+    gaps = gaps_in_order(stored)
+    G.gap_histogram(gaps).write.mode("overwrite").parquet(f"{out_dir}/gap_histogram")
+    fast = stage(spark, candidates_in_order(gaps, seconds), f"{out_dir}/fast_votes")
+    B.burst_rows(fast, B.run_summary(fast, min_run)).write.mode("overwrite").parquet(f"{out_dir}/bursts")
+
+    reported = F.col("n") >= min_run + 1
+    runs = fast.groupBy(*G.MACHINE, "anchor_id").agg(F.count("*").alias("n"))
+    profile = runs.groupBy(*G.MACHINE).agg(
+        F.sum("n").alias("fast_votes"), F.count_if(reported).alias("bursts"), F.sum(F.when(reported, F.col("n"))).alias("burst_votes"),
+        F.max("n").alias("longest_run"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("fast_votes", "bursts", "burst_votes", "longest_run")]
+    machines = index.select(*G.MACHINE, (F.col("last_pos") - F.col("first_pos") + 1).alias("votes"))
+    same = [machines[c].eqNullSafe(profile[c]) for c in G.MACHINE]
+    return machines.join(profile, same, "left").select(*[machines[c] for c in G.MACHINE], "votes", *counts)
