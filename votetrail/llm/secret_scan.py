@@ -4,13 +4,15 @@ The patterns find assigned secrets, access keys and long hexadecimal strings.
 Beyond them, the value that follows a credential word is judged by what guessing
 it would cost: the cheapest way to write it as a row of common words, dates,
 repeats, keyboard walks and arbitrary characters, found by dynamic programming.
+Common words are those of usual passwords and the most frequent words of all texts.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from functools import lru_cache
+from collections.abc import Callable, Mapping
+from functools import lru_cache, partial
 from itertools import repeat
 
 import numpy as np
@@ -26,7 +28,7 @@ ASSIGN = re.compile(rf"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Words that announce a credential, with the wider set of characters that passwords use.
-CREDENTIAL = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|access_?key|credentials?|auth|pin)["']?\x20*[:=]\x20*["']?([^\s"',;<>]+)""", re.ASCII | re.IGNORECASE)
+CREDENTIAL = re.compile(r"""(?-i:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|access_?key|credentials?|auth|pin)["']?\x20*[:=]\x20*["']?([^\s"',;<>]+)""", re.ASCII | re.IGNORECASE)
 
 #: Every credential word contains one of these.
 STEMS = ("pass", "pwd", "secret", "token", "api", "access", "credential", "auth", "pin")
@@ -40,7 +42,9 @@ you the my is and null none true false your here insert""".split()
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-./_]?(?:0[1-9]|1[0-2])(?:[-./_]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-./_]?(?:0[1-9]|1[0-2])[-./_]?(?:19|20)\d\d")
 RANKS = {word: math.log10(rank + 1) for rank, word in enumerate(WORDS, 1)}
-LONGEST_WORD = max(map(len, WORDS))
+LONGEST_WORD = 20
+#: A whole word of a text that doesn't follow a colon or equals sign, where it could be a secret itself.
+CORPUS_WORD = rf"""(?<![\p{{L}}\p{{N}}_])(?<![:=]["' ]{{0,2}})\p{{L}}{{4,{LONGEST_WORD}}}+(?![\p{{L}}\p{{N}}_])"""
 NEXT_KEYS = {(a, b) for row in KEY_ROWS for pair in zip(row, row[1:]) for a, b in (pair, pair[::-1])}
 PART_COST = math.log10(2)  # the guesser must also find where a part ends
 
@@ -50,8 +54,18 @@ def character_cost(c: str) -> float:
     return math.log10(10 if c.isdigit() else 26 if c.isalpha() else 33)
 
 
-@lru_cache(maxsize=50_000)
-def guess_cost(value: str) -> float:
+def word_ranks(docs: DataFrame, text: str = "text", most: int = 20_000) -> dict[str, float]:
+    """Decimal logarithm of each common word's rank: the usual password words, then those of all texts by frequency.
+
+    ``most`` words of the texts at most are kept and sent to all tasks (about half a megabyte).
+    """
+    words = F.regexp_extract_all(F.col(text).cast("string"), F.lit(CORPUS_WORD), F.lit(0))
+    counts = docs.select(F.explode(words).alias("word")).groupBy(F.lower("word").alias("word")).count()
+    frequent = [r.word for r in counts.orderBy(F.desc("count"), "word").limit(most).collect()]
+    return {word: math.log10(rank + 1) for rank, word in enumerate(dict.fromkeys(WORDS + frequent), 1)}
+
+
+def guess_cost(value: str, ranks: Mapping[str, float] = RANKS) -> float:
     """Decimal logarithm of the guesses that the cheapest segmentation of ``value`` needs.
 
     Each end position keeps the least cost over the parts that can end there: one
@@ -72,7 +86,7 @@ def guess_cost(value: str) -> float:
             walk = walk if (low[end - 2], c) in NEXT_KEYS else end - 1
         cost = best[-1] + character_cost(value[end - 1])
         for begin in range(max(0, end - LONGEST_WORD), end - 1):
-            if (word := RANKS.get(low[begin:end])) is not None:
+            if (word := ranks.get(low[begin:end])) is not None:
                 capitals = 0 if value[begin:end] == low[begin:end] else PART_COST
                 cost = min(cost, best[begin] + word + capitals + PART_COST)
         for begin in dates.get(end, ()):
@@ -84,7 +98,8 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def find_secrets(text: str, least_cost: float = 10.0, long_hex: bool = True) -> list[tuple[str, int, int]]:
+def find_secrets(text: str, least_cost: float = 10.0, long_hex: bool = True,
+                 cost: Callable[[str], float] = guess_cost) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets by start, then kind.
 
     A ``guess`` span covers just a credential's value, from 8 characters and
@@ -99,7 +114,7 @@ def find_secrets(text: str, least_cost: float = 10.0, long_hex: bool = True) ->
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     for m in CREDENTIAL.finditer(text) if assigns else ():
         value = m[1].rstrip(".)]}")
-        if len(value) >= 8 and guess_cost(value) >= least_cost:
+        if len(value) >= 8 and cost(value) >= least_cost:
             spans.append((m.start(1), 3, m.start(1) + len(value)))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
@@ -118,13 +133,16 @@ def with_long_hex(texts: pa.Array) -> np.ndarray:
 def scan(docs: DataFrame, text: str = "text", least_cost: float = 10.0) -> DataFrame:
     """``docs`` with ``secrets``, an array of (``kind``, ``start``, ``end``) in code points, end exclusive.
 
-    A null or empty text has none.  Other columns pass through.
+    A null or empty text has none.  Other columns pass through, but a column
+    ``secrets`` is replaced.  Texts are read twice: first for the common words.
     """
+    ranks = word_ranks(docs, text)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     @F.arrow_udf("array<struct<kind string, start long, end long>>")
     def secrets(texts: pa.Array) -> pa.Array:
-        found = map(find_secrets, (t or "" for t in texts.to_pylist()), repeat(least_cost), with_long_hex(texts).tolist())
+        cost = lru_cache(maxsize=50_000)(partial(guess_cost, ranks=ranks))
+        found = map(find_secrets, (t or "" for t in texts.to_pylist()), repeat(least_cost), with_long_hex(texts).tolist(), repeat(cost))
         return pa.array([[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in found], kind)
 
     return docs.withColumn("secrets", secrets(F.col(text).cast("string")))
