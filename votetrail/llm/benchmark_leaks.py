@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from votetrail.llm.budget_thresholds import writer
+from votetrail.session import shared_dir
+
 WINDOW = 8
 NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"
 UNITS = ("percent|dollars?|euros?|cents?|kg|g|mg|km|cm|mm|m|miles?|feet|inch(?:es)?|litres?|liters?|ml|l|hours?|minutes?|seconds?|"
@@ -86,14 +89,25 @@ def template_windows(texts: DataFrame, key: str, text: str, widths: list[int] |
             .where(F.exists("values", lambda v: v.isNotNull())))
 
 
+def common_items(docs: DataFrame, short: DataFrame, widths: list[int], least_docs: int, least_share: float) -> DataFrame:
+    """Ids of the short items whose words more than ``least_docs`` rows and ``least_share`` of all rows hold."""
+    held = (docs.select(F.explode(F.array_distinct(literal_hashes("text", widths))).alias("hash"))
+            .join(short.select("hash").distinct(), "hash").groupBy("hash").count())
+    most = max(least_docs, least_share * docs.count())
+    return short.join(held.where(F.col("count") > most), "hash").select("item_id").distinct()
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5, least_windows: int = 6,
-                    least_literals: int = 4, broadcast_windows: int = 2_000_000) -> DataFrame:
+                    least_literals: int = 4, common_docs: int = 10, common_share: float = 0.001,
+                    broadcast_windows: int = 2_000_000) -> DataFrame:
     """(``doc_id``, ``item_id``, ``share``) of every document that holds a benchmark item.
 
     It does if ``least_share`` of the item's windows match, or ``least_windows`` of
     them (13 words in a row).  A window matches if its words are the same but for
     case, or if it has ``least_literals`` ordinary words and differs consistently in
-    its numbers, names and units.  An item shorter than a window is one window.  Null
+    its numbers, names and units.  An item shorter than a window is one window,
+    and counts only if its words aren't an everyday phrase: one that more than
+    ``common_docs`` documents and more than ``common_share`` of all hold.  Null
     and empty texts hold and match nothing; repeated rows count once.  Other columns
     are ignored.
     """
@@ -101,6 +115,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     width = F.least(F.size(split_words(F.col("text"), False)), F.lit(WINDOW)).alias("width")
     items = questions.select("item_id", width, F.posexplode(literal_hashes("text")).alias("item_at", "hash"))
     widths = sorted(r.width for r in items.select("width").distinct().collect()) or [WINDOW]
+    if widths[0] < WINDOW:
+        everyday = common_items(docs, items.where(F.col("width") < WINDOW), [w for w in widths if w < WINDOW], common_docs, common_share)
+        everyday = writer(docs.sparkSession, shared_dir(docs.sparkSession, "everyday-items"))(everyday, "ids")  # read several times
+        questions, items = (rows.join(everyday, "item_id", "left_anti") for rows in (questions, items))
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
     items = items.drop("width")
     templates = (template_windows(questions, "item_id", "text")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from votetrail.llm.text_blocks import ngram_buckets, row_sums, text_blocks
+from votetrail.llm.text_blocks import free_name, ngram_buckets, row_sums, text_blocks
 
 NGRAM = 3
 BITS = 11
@@ -143,7 +143,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1).
 
     Only the text is used.  A null text or one without letters, and any text when
-    the model has learned no language, gives ``und`` with score 0.
+    the model has learned no language, gives ``und`` with score 0.  Other columns
+    pass through; earlier ``lang_pred`` and ``score`` are replaced.
     """
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
@@ -152,6 +153,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     guess = predict(letters(F.col(text))) if model.langs else F.lit(None).cast("struct<lang:string,score:double>")
     known = F.coalesce(F.col(text).cast("string").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.langs))
-    return (docs.withColumn("guess", guess)
-            .withColumn("lang_pred", F.when(known, F.col("guess.lang")).otherwise("und"))
-            .withColumn("score", F.when(known, F.col("guess.score")).otherwise(0.0)).drop("guess"))
+    name = free_name(docs, "guess")
+    return (docs.withColumn(name, guess)
+            .withColumns({"lang_pred": F.when(known, F.col(name)["lang"]).otherwise("und"),
+                          "score": F.when(known, F.col(name)["score"]).otherwise(0.0)})
+            .drop(name))

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from votetrail.llm.text_blocks import free_name
+
 #: Phrases that name a licence by themselves.
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 
@@ -25,12 +27,15 @@ NOTICES = {
             "documentation files the software to deal in the software without restriction", "to deal in the software without restriction"),
     "isc": ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
             "for any purpose with or without fee is hereby granted"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "bsd-2": ("redistribution and use in source and binary forms with or without modification are permitted provided that the "
             "following conditions are met", "redistribution and use in source and binary forms"),
+    "bsd-3": ("nor the names of its contributors may be used to endorse or promote products derived from this software without "
+              "specific prior written permission", "may be used to endorse or promote products derived from this software"),
     "apache-2": ("you may not use this file except in compliance with the license you may obtain a copy of the license at",
                  "you may not use this file except in compliance with the license"),
     "gpl-2": ("licensed under the gnu general public license version 2", "gnu general public license version 2"),
     "gpl-3": ("licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    "lgpl-2.1": ("licensed under the gnu lesser general public license version 2 1", "gnu lesser general public license version 2 1"),
     "lgpl-3": ("licensed under the gnu lesser general public license version 3", "gnu lesser general public license version 3"),
     "agpl-3": ("licensed under the gnu affero general public license version 3", "gnu affero general public license version 3"),
     "mpl-2": ("this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
@@ -40,10 +45,14 @@ NOTICES = {
     "cc-by-nc": ("licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial 4 0"),
 }
 #: Licences whose usual file header names the version only after the publisher: (family, version).
-HEADERS = {"gpl-2": ("", 2), "gpl-3": ("", 3), "lgpl-3": ("lesser ", 3), "agpl-3": ("affero ", 3)}
+HEADERS = {"gpl-2": ("", "2"), "gpl-3": ("", "3"), "lgpl-2.1": ("lesser ", "2 1"), "lgpl-3": ("lesser ", "3"), "agpl-3": ("affero ", "3")}
+#: The licence's own title, as its full text has it.
+TITLES = {"mpl-2": "mozilla public license version 2 0"}
+#: Licences that hold another one's notice and a clause more: where they are found, the other isn't meant.
+EXTENDED = {"bsd-2": "bsd-3"}
 
 
-def header_notices(family: str, version: int) -> list[tuple[str, str]]:
+def header_notices(family: str, version: str) -> list[tuple[str, str]]:
     """The file headers for "this version or any later" and for this version only."""
     published = f"gnu {family}general public license as published by the free software foundation"
     return [(f"under the terms of the {key}", key) for key in (
@@ -53,6 +62,7 @@ def header_notices(family: str, version: int) -> list[tuple[str, str]]:
 #: (label, notice, key phrase) of every template; a label can have several.
 TEMPLATES = [(label, *notice) for label, notice in NOTICES.items()]
 TEMPLATES += [(label, *notice) for label, header in HEADERS.items() for notice in header_notices(*header)]
+TEMPLATES += [(label, title, title) for label, title in TITLES.items()]
 INDEXED_WORDS = 3
 
 
@@ -127,23 +137,24 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``score`` is 1 where a phrase names a licence, else the best notice's share of
     rare words in place, else 0.  A null or empty text has no words and no labels.
-    Other columns pass through.
+    Other columns pass through; earlier columns with these names are replaced.
     """
-    words = F.col("spaced_words")
+    spaced, found = free_name(docs, "spaced_words"), free_name(docs, "found")
+    words = F.col(spaced)
     index = position_index([notice for _, notice, _ in TEMPLATES])
     places = F.struct(*[phrase_places(words, phrase).alias(label) for label, phrase in PHRASES.items()])
     scores = {label: [] for label in NOTICES}
     for (label, notice, key), entries in zip(TEMPLATES, index):
         scores[label].append(notice_score(words, entries, key, len(notice.split(key)[0].split())))
     notices = F.struct(*[(F.greatest(*each) if len(each) > 1 else each[0]).alias(label) for label, each in scores.items()])
-    labels = lambda group, names: F.array_compact(F.array(*[F.when(F.col(group)[n].isNotNull(), n) for n in names]))
-    return (docs.withColumn("spaced_words", spaced_words(F.col(text)))
-            .withColumn("found", F.explode(F.array(F.struct((spaces(words) - 1).alias("n_words"), places.alias("places"), notices.alias("notices")))))
-            .drop("spaced_words")
-            .withColumn("places", F.col("found.places")).withColumn("notices", F.col("found.notices"))
-            .withColumn("n_words", F.col("found.n_words"))
-            .withColumn("named", F.array_sort(labels("places", PHRASES)))
-            .withColumn("noticed", F.array_sort(labels("notices", NOTICES)))
-            .withColumn("score", F.when(F.size("named") > 0, 1.0).otherwise(
-                F.coalesce(F.greatest(*[F.col("notices")[n] for n in NOTICES]), F.lit(0.0))))
-            .drop("found", "notices"))
+    groups = F.col(found)
+    labels = lambda group, names: F.array_sort(F.array_compact(F.array(*[F.when(
+        group[n].isNotNull() & (group[EXTENDED[n]].isNull() if n in EXTENDED else F.lit(True)), n) for n in names])))
+    named = labels(groups["places"], PHRASES)
+    return (docs.withColumn(spaced, spaced_words(F.col(text)))
+            .withColumn(found, F.explode(F.array(F.struct((spaces(words) - 1).alias("n_words"), places.alias("places"), notices.alias("notices")))))
+            .withColumns({"places": groups["places"], "n_words": groups["n_words"], "named": named,
+                          "noticed": labels(groups["notices"], NOTICES),
+                          "score": F.when(F.size(named) > 0, 1.0).otherwise(
+                              F.coalesce(F.greatest(*[groups["notices"][n] for n in NOTICES]), F.lit(0.0)))})
+            .drop(spaced, found))

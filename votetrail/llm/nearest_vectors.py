@@ -54,7 +54,7 @@ def nearest(vectors: DataFrame, is_query: Column | str, k: int = 20, block_rows:
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Score is the inner product in
     double precision; ties go to the smaller id.  A row is never its own
-    neighbour; rows that repeat an id are candidates each.  Vectors that are null, empty, zero or hold
+    neighbour; rows that repeat an id are candidates each, but a repeated query asks once.  Vectors that are null, empty, zero or hold
     null or non-finite components take no part, nor do rows without an id;
     vectors are only compared with those of the same length.
     """
@@ -64,15 +64,16 @@ def nearest(vectors: DataFrame, is_query: Column | str, k: int = 20, block_rows:
               .where(~odd & F.exists("embedding", lambda x: x != 0))
               .withColumn("length", F.size("embedding")))
 
-    def blocks(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
-        """Rows dealt evenly into blocks of about ``block_rows``, whatever their ids."""
+    def blocks(rows: DataFrame, name: str, deal_by: Column) -> tuple[DataFrame, int]:
+        """Rows dealt evenly into blocks of about ``block_rows``, by the hash of ``deal_by``."""
         count = max(1, -(-rows.count() // block_rows))
-        dealt = rows.withColumn(name, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count)))
+        dealt = rows.withColumn(name, F.pmod(F.xxhash64(deal_by), F.lit(count)))
         return dealt.groupBy("length", name).agg(
             F.collect_list("vec_id").alias(f"{name}_ids"), F.flatten(F.collect_list("embedding")).alias(f"{name}_values")), count
 
-    queries, n_queries = blocks(usable.where(is_query), "q")
-    candidates, n_candidates = blocks(usable, "c")
+    asked = usable.where(is_query).dropDuplicates(["vec_id", "embedding"])
+    queries, n_queries = blocks(asked, "q", F.struct("vec_id", "embedding"))
+    candidates, n_candidates = blocks(usable, "c", F.monotonically_increasing_id())
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     # Every query meets every candidate, as asked; a tile is the unit that tasks share.
     tiles = (queries.withColumn("c", each(n_candidates))

@@ -77,7 +77,10 @@ def log_ratios(docs: DataFrame, labels: DataFrame, most: int = 50_000, prior: fl
 
 
 def sampling_key(ratios: np.ndarray, text: Column, doc_id: Column) -> Column:
-    """Log importance weight plus Gumbel noise; the noise depends on the id alone, so reruns agree."""
+    """Log importance weight plus Gumbel noise; the noise depends on the id alone, so reruns agree.
+
+    A text without n-grams can't be weighed and has no key.
+    """
     shared = ratios.tobytes()
 
     @F.arrow_udf("double")
@@ -87,22 +90,26 @@ def sampling_key(ratios: np.ndarray, text: Column, doc_id: Column) -> Column:
             row_sums(table[ngram_buckets(data, offsets, NGRAM, BITS)], offsets) for _, offsets, data in text_blocks(texts)]))
 
     uniform = (F.pmod(F.xxhash64(doc_id, F.lit("gumbel")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    return log_weight(text.cast("string")) - F.log(-F.log(uniform))
+    judged = F.octet_length(text.cast("string")) >= NGRAM
+    return F.when(judged, log_weight(text.cast("string")) - F.log(-F.log(uniform)))
 
 
 def sampling_place(key: Column) -> Column:
     """Places that fall as keys rise, over the whole range of doubles that occur."""
-    return ((F.lit(64.0) - F.asinh(key)) * float(1 << (PLACE_BITS - 7))).cast("long")
+    size = F.asinh(F.abs(key))  # of a large negative number itself it would lose all digits
+    return ((F.lit(64.0) - F.when(key < 0, -size).otherwise(size)) * float(1 << (PLACE_BITS - 7))).cast("long")
 
 
 def resample(docs: DataFrame, labels: DataFrame, keep_share: float | None = None, **options) -> DataFrame:
     """The rows of ``docs`` that importance resampling draws, with ``sampling_key`` added.
 
     ``labels`` (``doc_id``, ``quality`` 1 or 0) says which documents are good.
-    ``keep_share`` of the rows are drawn, by default the share of good documents
-    among the labelled.  A null or empty text has weight 1.  Rows with the same id
-    and text are drawn together.  Without good labels all weights are equal, and
-    an empty table gives no rows.  Other columns pass through.
+    ``keep_share`` of the rows with n-grams are drawn, by default the share of good
+    documents among the labelled.  A null text or one shorter than an n-gram has a
+    null key and stays only where the share is 1, so that nothing is rejected.
+    Rows with the same id and text are drawn together.  Without good labels all
+    weights are equal, and an empty table gives no rows.  Other columns pass
+    through, but a column ``sampling_key`` is replaced.
     """
     ratios, share = log_ratios(docs, labels, **options)
     share = share if keep_share is None else keep_share
@@ -111,7 +118,8 @@ def resample(docs: DataFrame, labels: DataFrame, keep_share: float | None = None
         return keyed
     written = writer(docs.sparkSession, shared_dir(docs.sparkSession, "resample"))
     places = written(keyed.select(F.lit(0).alias("part"), F.lit(1).cast("long").alias("size"),
-                                  sampling_place(F.col("sampling_key")).alias("place")), "places")
+                                  sampling_place(F.col("sampling_key")).alias("place"))
+                     .where("place IS NOT NULL"), "places")
     budget = places.groupBy("part").agg((F.count("*") * share).alias("rest"))
     cut = fill_budgets(places, budget, written).first()
     return keyed.where(sampling_place(F.col("sampling_key")) < (cut.threshold if cut else 0))
