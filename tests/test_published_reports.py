@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import glob
 
+import pytest
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 from pyspark.sql import functions as F
 
 from votetrail.operators import bursts as B
 from votetrail.plans import published_reports
 from votetrail.plans.sql import load
+from votetrail.sources import sinks
 from votetrail.sources.tables import machine_log, read_log_table
 
 
@@ -45,3 +47,22 @@ def test_reports_follow_a_reload(spark, tmp_path):
     left = {r["report"]: (r["lines"], r["total"]) for r in published_reports.report_totals(spark, out).collect()}
     assert left["frequencias/SP-2t.csv"] == left["sequencias/SP-2t-10s-5q.csv"] == (0, 0)
     assert left["frequencias/SP-1t.csv"] == (found["frequencias/SP-1t.csv"]["lines"], found["frequencias/SP-1t.csv"]["total"])
+
+
+def test_a_stopped_write_leaves_the_old_reports(spark, tmp_path):
+    path, times = str(tmp_path / "reports"), "CAST('2022-10-02 08:00:00' AS timestamp_ntz) + make_dt_interval(0, 0, 0, id) AS ts"
+
+    def write(rows):
+        sinks.write_csv_report(rows, path, ("region",), ("id", "ts"), ("id",), ("number", "time"),
+                               expected_partitions=[{"region": r} for r in ("AC", "SP", "TO")])
+
+    def lines():
+        return {f.split("region=")[1][:2]: open(f, encoding="utf-8").read().splitlines() for f in glob.glob(f"{path}/*/*.csv")}
+
+    write(spark.range(20).selectExpr("IF(id < 15, 'SP', 'AC') AS region", "id", times))
+    row = lambda i: f"{i};2022-10-02 08:00:{i:02}"
+    old = {"AC": ["number;time", *map(row, range(15, 20))], "SP": ["number;time", *map(row, range(15))], "TO": ["number;time"]}
+    assert lines() == old
+    with pytest.raises(Exception, match="stopped here"):
+        write(spark.range(20).selectExpr("'SP' AS region", "IF(id = 19, raise_error('stopped here'), id) AS id", times))
+    assert lines() == old

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -48,24 +48,34 @@ def write_csv_report(df: DataFrame, path: str, partition_cols: Sequence[str], co
     """Write one ';'-separated CSV with a header per partition, rows sorted by ``sort_cols``.
 
     Each partition is written by one task (reports are small per partition),
-    so its rows come out in one sorted file.  Partitions listed in
-    ``expected_partitions`` that have no rows still get a header-only file.
-    A rerun replaces exactly the partitions it writes.
+    so its rows come out in one sorted file.  ``expected_partitions`` lists all
+    partitions to write; those without rows get a header-only file.  Everything is
+    written at once, headers included: until the new reports are complete, the old
+    ones stay as they are.  A rerun replaces exactly the partitions it writes.
     """
-    renamed = df.select(*partition_cols, *[F.col(c).alias(h) for c, h in zip(columns, header_names)],
-                        *[F.col(c).alias(f"_sort{i}") for i, c in enumerate(sort_cols)])
-    out = (renamed.repartition(*[F.col(c) for c in partition_cols])
-           .sortWithinPartitions(*partition_cols, *[f"_sort{i}" for i in range(len(sort_cols))])
-           .drop(*[f"_sort{i}" for i in range(len(sort_cols))]))
-    if expected_partitions:
-        # Every expected report is reduced to its header first; those with rows are then replaced.
-        titles = [(*[p[c] for c in partition_cols], *header_names) for p in expected_partitions]
-        (df.sparkSession.createDataFrame(titles, [*partition_cols, *header_names]).coalesce(1)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("sep", ";").partitionBy(*partition_cols).csv(path))
-    (out.write.mode("overwrite")
+    sorts = [f"_sort{i}" for i in range(len(sort_cols))]
+    expected = [(*[p[c] for c in partition_cols], *header_names) for p in expected_partitions]
+
+    def value(column: str) -> Column:
+        if not expected:
+            return F.col(column)
+        if dict(df.dtypes)[column] != "timestamp_ntz":
+            return F.col(column).cast("string")
+        return F.when(F.col(column).isNotNull(), F.to_csv(F.struct(column), {"timestampNTZFormat": timestamp_format}))
+
+    out = df.select(*partition_cols, *[value(c).alias(h) for c, h in zip(columns, header_names)],
+                    *[F.col(c).alias(name) for c, name in zip(sort_cols, sorts)], F.lit(1).alias("_line"))
+    if expected:  # the header is a row that comes first
+        titles = df.sparkSession.createDataFrame(expected, [*partition_cols, *header_names]).withColumn("_line", F.lit(0))
+        out = out.unionByName(titles, allowMissingColumns=True)
+    # Spark would sort again, by the partitions alone, if their names could be null.
+    out = out.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in partition_cols})
+    (out.repartition(*partition_cols)
+     .sortWithinPartitions(*partition_cols, "_line", *sorts)
+     .drop("_line", *sorts)
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .option("header", True)
+     .option("header", not expected)
      .option("sep", ";")
      .option("timestampNTZFormat", timestamp_format)
      .partitionBy(*partition_cols)
