@@ -105,3 +105,16 @@ def test_spelling_variants(spark, monkeypatch, block_letters):
 def test_no_words(spark):
     assert spelling_variants.spelling_variants(frame(spark, [])).collect() == []
     assert spelling_variants.spelling_variants(frame(spark, [(1, None), (2, "a b")])).collect() == []
+
+
+def test_tables_of_words_are_not_gathered_in_the_driver(spark, monkeypatch):
+    writes, plans = spelling_variants.writer, []
+
+    def recorded(*args):
+        written = writes(*args)
+        return lambda rows, name: plans.append(rows) or written(rows, name)
+
+    monkeypatch.setattr(spelling_variants, "writer", recorded)
+    plans.append(spelling_variants.spelling_variants(frame(spark, [(1, "letter letter letter lettr")]), 3, 1, 2))
+    assert sorted(plans[-1].select("word", "root").collect()) == [("letter", "letter"), ("lettr", "letter")]
+    assert not [plan for rows in plans if "Broadcast" in (plan := rows._jdf.queryExecution().executedPlan().toString())]

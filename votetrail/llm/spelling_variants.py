@@ -5,6 +5,9 @@ its length by one at most.  Words are dealt into blocks by length and by how man
 of their letters fall into each of a few groups of letters; an edit leads to few
 other blocks.  A matrix product of two blocks' letter counts gives all squared distances
 at once, and the few pairs that remain are compared letter by letter.
+
+Tables of words grow with the corpus, so they are joined by a shuffle: a broadcast
+would gather each of them in the driver.
 """
 
 from __future__ import annotations
@@ -131,7 +134,7 @@ def nearest_forms(words: DataFrame, block_letters: int = 1 << 19) -> DataFrame:
              .select("length", "block", parts(F.col("own_rows")).alias("own_parts"), parts(F.col("rows")).alias("guest_parts")))
     each = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
     one = lambda count: F.array(F.pmod(F.xxhash64("word"), F.col(count)))
-    rows = placed.join(sizes, ["length", "block"])
+    rows = placed.join(sizes.hint("shuffle_merge"), ["length", "block"])
     hosts = rows.where("own").select("*", F.lit(True).alias("host"), one("own_parts").alias("x"), each("guest_parts").alias("y"))
     guests = rows.select("*", F.lit(False).alias("host"), each("own_parts").alias("x"), one("guest_parts").alias("y"))
     pairs = (hosts.union(guests).withColumn("x", F.explode("x")).withColumn("y", F.explode("y"))
@@ -172,15 +175,15 @@ def spelling_variants(docs: DataFrame, min_chars: int = 6, min_count: int = 5, r
     """
     written = writer(docs.sparkSession, shared_dir(docs.sparkSession, "spelling"))
     words = written(count_words(docs, min_chars, min_count), "words")
-    near = written(words.join(nearest_forms(words), "word", "left").select(
+    near = written(words.join(nearest_forms(words).hint("shuffle_merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         *(F.when(F.col("form_n") >= ratio * F.col("n"), F.col(name)).alias(name) for name in ("form", "form_n"))), "near")
     roots, k = near.where("form is not null").select("word", F.col("form").alias("root"), F.lit(True).alias("moved")), 0
     # Each step doubles how far a word looks; counts grow along the way, so it is short.
     while k == 0 or roots.where("moved").limit(1).count():
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = written(roots.join(ahead, "root", "left").select(
+        roots = written(roots.join(ahead.hint("shuffle_merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), f"roots-{k}")
         k += 1
-    return (near.join(roots.select("word", "root"), "word", "left")
+    return (near.join(roots.select("word", "root").hint("shuffle_merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
