@@ -220,3 +220,10 @@ def test_ingest_and_replace_match_sql(spark, tmp_path):
     for name, df in (("ingest_log_lines", L.ingest_log_lines(spark, root, str(tmp_path / "t"), str(tmp_path / "r"))),
                      ("partition_replace", L.partition_replace(spark, root, "SP", 2, str(tmp_path / "p")))):
         assert_same_rows(rows_of_spark(df), rows_of_duck(duck("sf0.01"), load(name), df.columns), name)
+
+
+def test_a_long_region_round_is_stored_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(L, "shuffle_parts", lambda rows: 40)
+    L.partition_replace(spark, data_dir("sf0.01"), "SP", 2, str(tmp_path))
+    files = Counter(path.parent for path in tmp_path.glob("region=*/round_no=*/part-*.parquet"))
+    assert max(files.values()) > 2

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from votetrail.constants import VOTE_EVENT, VOTE_MESSAGE, validate_region, validate_round
 from votetrail.functions.text import latin9_decode
 from votetrail.operators import records as R
-from votetrail.session import shared_dir
+from votetrail.session import shared_dir, shuffle_parts
 from votetrail.sources import sinks
 from votetrail.sources.tables import (LOG_TABLE_COLUMNS, calendar, log_lines, machine_log, read_log_table,
                                       spread_for_cpu)
@@ -189,7 +189,9 @@ def partition_replace(spark: SparkSession, root: str, region: str = "SP", round_
     validate_region(region)
     validate_round(round_no)
     table_dir = table_dir or shared_dir(spark, "partition_replace", "log_table")
-    sinks.write_partitioned(machine_log(spark, root).select(*LOG_TABLE_COLUMNS), table_dir)
+    log = machine_log(spark, root).select(*LOG_TABLE_COLUMNS)
+    # Ids cut a region and round that is too long for one task.
+    sinks.write_partitioned(log, table_dir, sort_cols=("id",), parts=shuffle_parts(log.count()))
     fresh = log_table_from_lines(spark, root, region, round_no)
     sinks.replace_partition(fresh, table_dir, {"region": region, "round_no": round_no})
     return read_log_table(spark, table_dir)

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] = ("region", "round_no"),
-                      sort_cols: Sequence[str] = (), clustered: bool = False) -> None:
+                      sort_cols: Sequence[str] = (), clustered: bool = False, parts: int | None = None) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Dynamic overwrite swaps each written partition whole and leaves the others.
     Unless ``df`` is already clustered by the partition columns (``clustered``),
     rows are range-partitioned on them first, so each task writes few files
-    while a large region is still split over many tasks.  Within each task
-    rows are sorted by ``sort_cols`` so readers can skip row groups.
+    while a large region is still split over many tasks, if ``sort_cols`` tell its rows
+    apart.  Within each task rows are sorted by ``sort_cols`` so readers can skip row
+    groups.  ``parts`` sets the number of tasks.
     """
     keys = [*partition_cols, *sort_cols]
-    out = df if clustered else df.repartitionByRange(*[F.col(c) for c in keys])
+    out = df if clustered else df.repartitionByRange(*[parts] * bool(parts), *[F.col(c) for c in keys])
     out = out.sortWithinPartitions(*keys)
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
