@@ -9,7 +9,7 @@ from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spa
 from pyspark.sql import functions as F
 
 from votetrail.operators import bursts as B
-from votetrail.plans import published_reports
+from votetrail.plans import line_reports, published_reports
 from votetrail.plans.sql import load
 from votetrail.sources import sinks
 from votetrail.sources.tables import machine_log, read_log_table
@@ -66,3 +66,10 @@ def test_a_stopped_write_leaves_the_old_reports(spark, tmp_path):
     with pytest.raises(Exception, match="stopped here"):
         write(spark.range(20).selectExpr("'SP' AS region", "IF(id = 19, raise_error('stopped here'), id) AS id", times))
     assert lines() == old
+
+
+def test_a_reload_stores_long_region_rounds_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_reports, "shuffle_parts", lambda rows: 40)
+    published_reports.refresh_reports(spark, data_dir("sf0.01"), out_dir=str(tmp_path))
+    stored = [len(glob.glob(f"{folder}/part-*.parquet")) for folder in glob.glob(f"{tmp_path}/log_table/region=*/round_no=*")]
+    assert max(stored) > 2
