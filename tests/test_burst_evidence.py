@@ -26,3 +26,13 @@ def test_every_enabling_opens_a_session(spark):
 def test_bad_margin_refused(spark):
     with pytest.raises(ValueError):
         burst_evidence.burst_log_context(spark, data_dir("sf0.001"), margin=-1)
+
+
+def test_sessions_of_a_long_log_are_rebuilt_by_as_many_tasks_as_asked(spark, monkeypatch):
+    root, seen = data_dir("sf0.01"), []
+    expected = rows_of_spark(burst_evidence.voter_sessions(spark, root))
+    split = burst_evidence.split_ordered
+    monkeypatch.setattr(burst_evidence, "shuffle_parts", lambda rows: 13)
+    monkeypatch.setattr(burst_evidence, "split_ordered", lambda *args: seen.append(split(*args)) or seen[-1])
+    assert_same_rows(rows_of_spark(burst_evidence.voter_sessions(spark, root)), expected, "voter_sessions")
+    assert seen[0].rdd.getNumPartitions() == 13

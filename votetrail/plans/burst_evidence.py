@@ -10,6 +10,7 @@ from votetrail.functions.timecols import epoch_seconds, seconds_between
 from votetrail.operators import bursts as B
 from votetrail.operators import gaps as G
 from votetrail.operators.sequence import split_ordered, with_carried, with_running_sums
+from votetrail.session import shuffle_parts
 from votetrail.sources.tables import machine_log
 
 MACHINE = list(G.MACHINE)
@@ -24,7 +25,7 @@ def voter_sessions(spark: SparkSession, root: str) -> DataFrame:
     gathered in one place.
     """
     log = machine_log(spark, root).select(*MACHINE, "ts", "id", "is_vote", "event")
-    rows = split_ordered(log, MACHINE, G.ORDER)
+    rows = split_ordered(log, MACHINE, G.ORDER, shuffle_parts(log.count()))
     rows = with_carried(rows, MACHINE, G.ORDER, {"opening": (F.col("event") == ENABLED, F.struct("id", "ts"))})
     rows = with_running_sums(rows, MACHINE, G.ORDER, {"confirmed": (F.col("event") == CONFIRMED).cast("int")})
 

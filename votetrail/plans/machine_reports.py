@@ -16,7 +16,7 @@ from votetrail.functions.timecols import epoch_seconds, seconds_between, truncat
 from votetrail.operators import gaps as G
 from votetrail.operators import profiles as P
 from votetrail.operators.sequence import SEGMENT, segment_part, split_ordered, with_previous, with_running_sums
-from votetrail.session import shared_dir
+from votetrail.session import shared_dir, shuffle_parts
 from votetrail.sources import sinks
 from votetrail.sources.tables import calendar, machine_log, restrict, uf_codes
 
@@ -107,7 +107,7 @@ def lines_between_votes(spark: SparkSession, root: str) -> DataFrame:
     difference counts what lay between.
     """
     log = machine_log(spark, root).select(*MACHINE, "ts", "id", "is_vote", "event")
-    seg = split_ordered(log, MACHINE, ("ts", "id"))
+    seg = split_ordered(log, MACHINE, ("ts", "id"), shuffle_parts(log.count()))
     nonvote = ~F.col("is_vote")
     summed = with_running_sums(seg, MACHINE, ("ts", "id"), {
         "cum_other": nonvote.cast("int"),
@@ -125,7 +125,7 @@ def lines_between_votes(spark: SparkSession, root: str) -> DataFrame:
 def out_of_order_records(spark: SparkSession, root: str) -> DataFrame:
     """Rows dated earlier than the machine's previous row in load (id) order."""
     log = machine_log(spark, root).select(*MACHINE, "id", "ts")
-    seg = split_ordered(log, MACHINE, ("id",))
+    seg = split_ordered(log, MACHINE, ("id",), shuffle_parts(log.count()))
     prev = with_previous(seg, MACHINE, ("id",), ["id", "ts"])
     return (prev.where(F.col("ts") < F.col("prev_ts"))
             .select("id", *MACHINE, "ts", "prev_id", "prev_ts",
