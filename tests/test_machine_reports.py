@@ -87,3 +87,13 @@ def test_histogram_upsert_matches_sql(spark, tmp_path):
     df = M.histogram_table_upsert(spark, data_dir("sf0.01"), table_dir=str(tmp_path / "h"))
     assert_same_rows(rows_of_spark(df), rows_of_duck(duck("sf0.01"), load("histogram_table_upsert"), df.columns),
                      "upsert")
+
+
+def test_only_rows_that_can_have_copies_are_grouped_by_text(spark, tmp_path):
+    rows = [(i, "SP", 1, "i", "c", "e", text, hash_) for i, (text, hash_) in enumerate(
+        [("a", None), ("a", ""), ("a", None), ("A", None), ("b", "x"), ("b", "x"), ("b", "x"), ("b ", "x")])]
+    log = spark.createDataFrame(rows, "id long, region string, round_no int, level string, contest string, event string, message string, hash string")
+    log.selectExpr("*", "timestamp_ntz'2022-10-02 08:00:00' AS ts", "false AS is_vote", "'m' AS source").write.parquet(f"{tmp_path}/machine_log.parquet")
+    found = M.duplicate_records(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in found.select("first_id", "copies", "message").collect()) == [(0, 2, "a"), (4, 3, "b")]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()

@@ -16,6 +16,7 @@ from votetrail.functions.timecols import epoch_seconds, seconds_between, truncat
 from votetrail.operators import gaps as G
 from votetrail.operators import profiles as P
 from votetrail.operators.sequence import SEGMENT, segment_part, split_ordered, with_previous, with_running_sums
+from votetrail.plans.line_reports import stage
 from votetrail.session import shared_dir, shuffle_parts
 from votetrail.sources import sinks
 from votetrail.sources.tables import calendar, machine_log, restrict, uf_codes
@@ -133,9 +134,16 @@ def out_of_order_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of two or more rows identical in everything but id (null hashes agree)."""
+    """Groups of two or more rows identical in everything but id (null hashes agree).
+
+    Copies are rare, so a count of short row hashes first finds the rows that can
+    have any; only those are grouped by their whole text.
+    """
     keys = ["region", "round_no", "ts", "level", "contest", "event", "message", "hash", "source"]
-    return (machine_log(spark, root).groupBy(*keys)
+    log = machine_log(spark, root).withColumn("row_hash", F.xxhash64(*keys))
+    repeated = stage(spark, log.groupBy("row_hash").count().where("count > 1").select("row_hash"),
+                     shared_dir(spark, "duplicate_records"))
+    return (log.join(repeated, "row_hash", "left_semi").groupBy(*keys)
             .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("first_id", "copies", "region", "round_no", "source", "ts", "event", "message"))
