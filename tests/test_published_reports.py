@@ -73,3 +73,22 @@ def test_a_reload_stores_long_region_rounds_by_several_tasks(spark, tmp_path, mo
     published_reports.refresh_reports(spark, data_dir("sf0.01"), out_dir=str(tmp_path))
     stored = [len(glob.glob(f"{folder}/part-*.parquet")) for folder in glob.glob(f"{tmp_path}/log_table/region=*/round_no=*")]
     assert max(stored) > 2
+
+
+def test_reports_of_long_logs_come_from_several_tasks(spark, tmp_path, monkeypatch):
+    log, files = machine_log(spark, data_dir("sf0.001")), []
+    found = [tuple(r) for r in log.select("region", "round_no").distinct().collect()]
+
+    def staged(*args):
+        rows = line_reports.stage(*args)
+        files.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(published_reports, "stage", staged)
+    totals = []
+    for parts in (None, 20):
+        monkeypatch.setattr(published_reports, "shuffle_parts", lambda rows: parts)
+        published_reports.write_reports(log, str(tmp_path / str(parts)), 10, 5, found)
+        totals.append(sorted(map(tuple, published_reports.report_totals(spark, str(tmp_path / str(parts))).collect())))
+    assert totals[0] == totals[1] and len(totals[0]) == 2 * len(found)
+    assert files[1] > 10 > files[0]

@@ -27,13 +27,13 @@ def votes_only(log: DataFrame, columns: Sequence[str] = (*MACHINE, *ORDER)) -> D
 
 
 def with_gaps(votes: DataFrame, machine: Sequence[str] = MACHINE,
-              order: Sequence[str] = ORDER, keep_segment: bool = False) -> DataFrame:
+              order: Sequence[str] = ORDER, keep_segment: bool = False, partitions: int | None = None) -> DataFrame:
     """Add ``prev_ts``, ``prev_id`` and ``gap_s`` to one row per vote.
 
     ``order`` must end in a unique column.  The scan is skew-safe: see
-    :mod:`votetrail.operators.sequence`.
+    :mod:`votetrail.operators.sequence`; ``partitions`` sets its number of tasks.
     """
-    seg = split_ordered(votes, machine, order)
+    seg = split_ordered(votes, machine, order, partitions)
     carried = [c for c in dict.fromkeys(["ts", "id", *order])]
     out = with_previous(seg, machine, order, carried)
     out = out.withColumn("gap_s", seconds_between(F.col("prev_ts"), F.col("ts")))

@@ -13,9 +13,10 @@ from votetrail.constants import (DEFAULT_BURST_MIN_RUN, DEFAULT_BURST_SECONDS, v
                                  validate_round)
 from votetrail.operators import bursts as B
 from votetrail.operators import gaps as G
+from votetrail.operators.sequence import SEGMENT
 from votetrail.plans import gap_reports
 from votetrail.plans.line_reports import partition_replace, stage
-from votetrail.session import shared_dir
+from votetrail.session import shared_dir, shuffle_parts
 from votetrail.sources import sinks
 from votetrail.sources.tables import machine_log, read_log_table, restrict
 
@@ -44,8 +45,11 @@ def vote_bursts(spark: SparkSession, root: str, seconds: int = DEFAULT_BURST_SEC
 
 def write_reports(log: DataFrame, out_dir: str, seconds: int, min_run: int, region_rounds: list[tuple[str, int]]) -> None:
     """Write both reports of each of ``region_rounds``, replacing their earlier ones and no others."""
-    gaps = stage(log.sparkSession, G.with_gaps(G.votes_only(log), keep_segment=True), shared_dir(log.sparkSession, "gaps"))
-    candidates = B.candidates_of_gaps(gaps, seconds)
+    votes = G.votes_only(log)
+    parts = shuffle_parts(votes.count())
+    gaps = stage(log.sparkSession, G.with_gaps(votes, keep_segment=True, partitions=parts), shared_dir(log.sparkSession, "gaps"))
+    # Both scans sort a task's votes, so long logs are dealt to more tasks.
+    candidates = B.candidates_of_gaps(gaps.repartition(parts, SEGMENT) if parts else gaps, seconds)
     bursts = B.burst_rows(candidates, B.run_summary(candidates, min_run))
     endings = {FREQUENCIES: "t.csv", SEQUENCES: f"t-{seconds}s-{min_run}q.csv"}
 
