@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -276,5 +277,12 @@ def test_every_good_document_teaches_the_target_model(spark):
     assert most - least < 1e-9  # a document left out would have a higher loss
 
 
+def test_documents_are_encoded_in_small_parts():
+    batch, seen = pa.RecordBatch.from_pydict({"doc_id": list(range(25)), "text": [str(i) for i in range(25)]}), []
+    parts = token_store.encoded_parts(batch, lambda text: seen.append(text) or b"1234", bytes, size=10)
+    assert next(parts).num_rows == 10 == len(seen)
+    assert [part["doc_id"].to_pylist() for part in parts] == [list(range(10, 20)), list(range(20, 25))]
+
+
 def test_tokenizer_folder_is_a_setting():
     assert tokenizer_json(folder=os.environ["TOKENIZER_DIR"]).startswith("{")

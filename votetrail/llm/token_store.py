@@ -15,6 +15,7 @@ usable on any storage that Spark reads:
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
@@ -46,6 +47,16 @@ def dictionary_hash(dictionary: bytes) -> str:
     return hashlib.sha256(dictionary).hexdigest()
 
 
+def encoded_parts(batch: pa.RecordBatch, encode, pack, size: int = 512) -> Iterator[pa.RecordBatch]:
+    """Encode ``size`` documents at a time: their texts and ids take far more memory than their frames."""
+    for start in range(0, len(batch), size):
+        part = batch.slice(start, size)
+        ids = [encode(text) for text in part.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()),
+             pa.array([pack(x) for x in ids], pa.binary())], names=["doc_id", "n_tokens", "frame"])
+
+
 def encoded(docs: DataFrame, tokenizer_json: str, end_id: int | None, finish, schema: str) -> DataFrame:
     """Rows of ``finish(ids as bytes)`` for each document, with ``doc_id`` and ``n_tokens`` in front."""
     end = b"" if end_id is None else packed([end_id])
@@ -53,10 +64,7 @@ def encoded(docs: DataFrame, tokenizer_json: str, end_id: int | None, finish, sc
     def run(batches):
         encoder, out = word_encoder(tokenizer_json), finish()
         for batch in batches:
-            ids = [encoder.encode(text or "") + end for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                 pa.array([out(x) for x in ids], pa.binary())], names=["doc_id", "n_tokens", "frame"])
+            yield from encoded_parts(batch, lambda text: encoder.encode(text or "") + end, out)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 

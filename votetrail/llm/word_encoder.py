@@ -37,7 +37,7 @@ class WordEncoder:
     the memory starts anew, which costs time but changes no result.
     """
 
-    def __init__(self, tokenizer_json: str, cached_words: int = 600_000):
+    def __init__(self, tokenizer_json: str, cached_words: int = 250_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
