@@ -12,6 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from votetrail.llm import token_alignment
 from votetrail.llm.queries import tokenizer_json
 from votetrail.llm.token_alignment import TokenizerPair, align_documents, aligned, byte_letters, score_links
 
@@ -84,6 +85,25 @@ def test_small_cache(model):
         assert all((x == y).all() for x, y in zip(small.tokens(text), large.tokens(text)))
 
 
+def test_words_are_aligned_once(model, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(token_alignment, "aligned", lambda a, b: sizes.append(len(a)) or aligned(a, b))
+    pair = TokenizerPair(tokenizer_json("byte_bpe_50k.json"), model)
+    (first,) = pair.align(["one internationalisation three"])
+    for n_a, n_b, groups, pairs in pair.align(["three internationalisation one"] * 20):
+        assert (n_a, n_b, len(pairs)) == (first[0], first[1], len(first[3]))
+        assert sorted(groups.split(";")) == sorted(first[2].split(";"))
+    assert sum(sizes) == first[0]
+
+
+def test_small_cache_of_alignments(model):
+    small, large = (TokenizerPair(tokenizer_json("byte_bpe_50k.json"), model, chars) for chars in (3, 1000))
+    for text in ("one two three", "two", " two  three ", "▁ two", "four five"):
+        (x,), (y,) = small.align([text]), large.align([text])
+        assert (x is None) == (y is None) == (text == "▁ two")
+        assert x is None or x[:3] == y[:3] and (x[3] == y[3]).all()
+
+
 def test_no_documents(spark, model):
     empty = spark.createDataFrame([], SCHEMA)
     assert score_links(align_documents(empty, tokenizer_json("byte_bpe_50k.json"), model)).collect() == []

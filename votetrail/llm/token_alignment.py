@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -87,8 +87,9 @@ def aligned(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndar
 class TokenizerPair:
     """Encodes texts with a byte-level ``tokenizers`` file (A) and a ``sentencepiece`` model (B).
 
-    Each distinct piece of text is encoded once; ``cached_chars`` bounds the memory
-    for them, after which it starts anew.
+    No token and so no group crosses from one piece of text to the next.  Each distinct
+    piece is encoded and aligned once; ``cached_chars`` bounds the memory for them, after
+    which it starts anew.
     """
 
     def __init__(self, byte_json: str, piece_model: bytes, cached_chars: int = 4_000_000):
@@ -107,41 +108,87 @@ class TokenizerPair:
                                      for i, name in enumerate(names)))
         self.sizes_a, self.sizes_b = (np.array([len(texts.get(i, b"")) for i in range(max(texts) + 1)]) for texts in (self.text_a, self.text_b))
         label = lambda end: np.array([f"{i}{end}" for i in range(max(max(self.text_a), len(names)) + 1)], object)
-        self.labels = {end: label(end) for end in ",|;"}
-
-    def learn(self, pieces: list[str]) -> None:
-        """Remember the ids of the pieces' tokens by A and B; None if the tokens of either spell something else."""
-        spell_a, spell_b = self.text_a.__getitem__, self.text_b.__getitem__
-        found = self.a.encode_batch_fast(pieces, add_special_tokens=False), self.b.encode([p[1:] for p in pieces], num_threads=1)
-        for piece, a, b in zip(pieces, *found):
-            a = a.ids
-            right = b"".join(map(spell_a, a)) == piece.encode() == b"".join(map(spell_b, b))
-            self.known[piece] = (array("I", a).tobytes(), array("I", b).tobytes()) if right else None
-            self.chars += len(piece)
+        self.labels = {end: label(end) for end in ",|;\n"}
 
     def tokens(self, text: str) -> list[np.ndarray] | None:
         """Ids and ends of the tokens of a space and ``text`` by A and by B; None if they spell something else."""
-        if self.chars > self.cached_chars:
-            self.known, self.chars = {}, 0
-        pieces = PIECES.split(" " + text)
-        if new := set(pieces).difference(self.known):
-            self.learn(list(new))
-        found = [self.known[piece] for piece in pieces]
-        if None in found:
+        whole = " " + text
+        a, b = self.a.encode_batch_fast([whole], add_special_tokens=False)[0].ids, self.b.encode(text)
+        if not b"".join(map(self.text_a.__getitem__, a)) == whole.encode() == b"".join(map(self.text_b.__getitem__, b)):
             return None
-        ids_a, ids_b = (np.frombuffer(b"".join(part), np.uint32) for part in zip(*found))
+        ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
         return [ids_a, np.cumsum(self.sizes_a[ids_a]), ids_b, np.cumsum(self.sizes_b[ids_b])]
 
-    def listed(self, ids_a: np.ndarray, close_a: np.ndarray, ids_b: np.ndarray, close_b: np.ndarray) -> str:
-        """The groups as text: ids of A, a bar, ids of B; groups are parted by semicolons."""
+    def pieces(self, texts: list[str]) -> list[tuple[int, int, str, bytes]] | None:
+        """Align pieces as one text and part the result: see ``align``.  None if that can't be done."""
+        found = self.tokens(" ".join(texts))
+        if found is None:
+            return None
+        ids_a, ends_a, ids_b, ends_b = found
+        ends = np.cumsum([len(text.encode()) + 1 for text in texts])
+        last_a, last_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        if not (np.array_equal(ends_a[last_a], ends) and np.array_equal(ends_b[last_b], ends)):
+            return None
+        close_a, close_b, link_a, link_b = aligned(ends_a, ends_b)
+        order = np.argsort(link_a, kind="stable")
+        pairs = (ids_a[link_a] << 32 | ids_b[link_b])[order].tobytes()
+        upto = (np.searchsorted(link_a[order], last_a, side="right") * 8).tolist()
+        counts = (np.diff(last, prepend=-1).tolist() for last in (last_a, last_b))
+        groups = self.listed(ids_a, close_a, ids_b, close_b, last_b).split("\n")
+        return list(zip(*counts, groups, map(pairs.__getitem__, map(slice, [0, *upto], upto))))
+
+    def learn(self, keys: list[str]) -> None:
+        """Remember pieces, halving what can't be aligned as one text; None for one whose tokens spell something else."""
+        found = self.pieces([key.removeprefix(" ") for key in keys])
+        if found is None and len(keys) > 1:
+            self.learn(keys[::2])
+            self.learn(keys[1::2])
+        else:
+            self.known.update(zip(keys, found or [None]))
+
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, str, np.ndarray] | None]:
+        """For a space and each text: numbers of tokens by A and by B, their groups, and the ids of all pairs that share bytes.
+
+        Groups are listed as ids of A, a bar and ids of B, and parted by semicolons.  A pair
+        has A's id in the upper 32 bits.  None if the tokens of either spell something else.
+        """
+        if self.chars > self.cached_chars:
+            self.known, self.chars = {}, 0
+        rows = [text.split(" ") for text in texts]
+        new = set().union(*rows).difference(self.known)
+        if not all(map(is_word, new)):  # more than single spaces between words; such pieces keep their first space
+            rows = [[piece[1:] if is_word(piece[1:]) else piece for piece in PIECES.split(" " + text)] for text in texts]
+            new = set().union(*rows).difference(self.known)
+        self.chars += sum(map(len, new))
+        if words := [key for key in new if key[0] != " "]:
+            self.learn(words)
+        for key in new.difference(words):
+            self.learn([key])
+        for keys in rows:
+            found = [self.known[key] for key in keys]
+            if None in found:
+                yield None
+            else:
+                n_a, n_b, groups, pairs = zip(*found)
+                yield sum(n_a), sum(n_b), ";".join(groups), np.frombuffer(b"".join(pairs), np.int64)
+
+    def listed(self, ids_a: np.ndarray, close_a: np.ndarray, ids_b: np.ndarray, close_b: np.ndarray, last_b: np.ndarray) -> str:
+        """The groups as text: ids of A, a bar, ids of B; semicolons part groups, line ends those after ``last_b``."""
         group_a, group_b = np.cumsum(close_a) - close_a, np.cumsum(close_b) - close_b
         before_b, upto_a = np.append(0, np.flatnonzero(close_b) + 1), np.flatnonzero(close_a) + 1
         parts = np.empty(len(ids_a) + len(ids_b), object)
         parts[np.arange(len(ids_a)) + before_b[group_a]] = np.where(close_a, self.labels["|"][ids_a], self.labels[","][ids_a])
-        parts[np.arange(len(ids_b)) + upto_a[group_b]] = np.where(close_b, self.labels[";"][ids_b], self.labels[","][ids_b])
+        names_b = np.where(close_b, self.labels[";"][ids_b], self.labels[","][ids_b])
+        names_b[last_b] = self.labels["\n"][ids_b[last_b]]
+        parts[np.arange(len(ids_b)) + upto_a[group_b]] = names_b
         return "".join(parts.tolist())[:-1]
 
 
+def is_word(text: str) -> bool:
+    """Whether ``text`` neither is empty nor begins or ends with white space."""
+    return text != "" and not (text[0].isspace() or text[-1].isspace())
+
+
 def byte_letters() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for.
 
@@ -158,6 +205,15 @@ def tokenizer_pair(byte_json: str, piece_model: bytes) -> TokenizerPair:
     return TokenizerPair(byte_json, piece_model)
 
 
+def neighbours(tokenizers: TokenizerPair, batch: pa.RecordBatch, size: int = 16) -> Iterator[tuple]:
+    """Id, text and alignment of every row; ``size`` rows at a time share the work on their new words."""
+    for start in range(0, len(batch), size):
+        ids, texts = (batch.column(name).slice(start, size).to_pylist() for name in ("doc_id", "text"))
+        found = tokenizers.align([text for text in texts if text])
+        for doc_id, text in zip(ids, texts):
+            yield doc_id, text, next(found) if text else None
+
+
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
            "block long, pairs array<long>, times array<int>")
 
@@ -180,17 +236,13 @@ def align_documents(docs: DataFrame, byte_json: str, piece_model: bytes, block_c
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                text = text.as_py()
-                found = tokenizers.tokens(text) if text else None
+            for doc_id, text, found in neighbours(tokenizers, batch):
                 if found is None:
                     rows.append((doc_id, 0, 0, 0, 0, "", block, [], []))
                 else:
-                    ids_a, ends_a, ids_b, ends_b = found
-                    close_a, close_b, link_a, link_b = aligned(ends_a, ends_b)
-                    pairs, times = np.unique(ids_a[link_a].astype(np.int64) << 32 | ids_b[link_b], return_counts=True)
-                    rows.append((doc_id, len(ids_a), len(ids_b), close_a.sum(), len(link_a), tokenizers.listed(ids_a, close_a, ids_b, close_b),
-                                 block, pairs, times))
+                    n_a, n_b, groups, links = found
+                    pairs, times = np.unique(links, return_counts=True)
+                    rows.append((doc_id, n_a, n_b, groups.count("|"), len(links), groups, block, pairs, times))
                     chars += len(text)
                 if chars > block_chars or len(rows) >= 10_000:
                     yield part()
